@@ -163,10 +163,3 @@ SELECT CAST(date_update AS DATE) AS rate_date, currency_code, currency_code_with
 FROM currencies
 WHERE currency_code IS NOT NULL AND currency_code_with IS NOT NULL
 GROUP BY 1, 2, 3 HAVING COUNT(*) > 1"""
-
-STAGED_TRANSACTIONS_DAYS_SQL = "WITH " + STAGED_TRANSACTIONS_CTE + """
-SELECT *, CAST(transaction_dt AS DATE) AS day FROM staged"""
-
-STAGED_CURRENCIES_DAYS_SQL = """
-SELECT *, CAST(date_update AS DATE) AS day FROM currencies
-WHERE date_update IS NOT NULL AND currency_code IS NOT NULL AND currency_code_with IS NOT NULL"""
