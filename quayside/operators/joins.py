@@ -37,8 +37,12 @@ def lookup_join(fact: DataFrame, dim: DataFrame, on: Sequence[str], how: str = "
     """Join ``fact`` with a dimension, broadcasting it only when it is small.
 
     Counting the dimension is one cheap job; it proves the bound that makes
-    the broadcast safe. Larger dimensions go through :func:`salted_join`.
+    the broadcast safe. Larger dimensions go through :func:`salted_join`,
+    or, with ``salt_buckets=0`` (keys known not to be hot), through a plain
+    shuffle join that adaptive execution may still split when skewed.
     """
     if dim.count() <= max_broadcast_rows:
         return fact.join(F.broadcast(dim), list(on), how)
+    if not salt_buckets:
+        return fact.join(dim, list(on), how)
     return salted_join(fact, dim, on, how, salt_buckets)
