@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from quayside.operators.joins import lookup_join
 from quayside.plans import orders, vault
+from quayside.session import fresh_area
+from quayside.sinks.files import write_batch_once
 
 SEQ = vault.SEQ
 
@@ -141,28 +143,19 @@ def _stage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return orders.orders_stage(orders.build_stage(spark, tables_dir)).persist()
 
 
-def orders_vault_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Keyed order messages: hub keys in place of business ids, one per enriched message."""
-    return vault.keyed_orders(orders.orders_stage(orders.build_stage(spark, tables_dir)))
-
-
-def orders_marts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    stage = _stage(spark, tables_dir)
-    v = vault.Vault(stage)
-    lines = counter_lines(_stage_keyed(stage))
-    return product_counter_mart(product_deltas(lines), v.table("h_user"), v.table("h_product"))
-
-
 def _stage_keyed(stage: DataFrame) -> DataFrame:
     """Keyed messages that keep the arrival time, for ordering names."""
     return vault.keyed_orders(stage, keep=["timestamp"])
 
 
 def user_category_counters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all keyed messages' category deltas to a fresh mart as one batch and read the mart."""
     stage = _stage(spark, tables_dir)
     v = vault.Vault(stage)
-    lines = counter_lines(_stage_keyed(stage))
-    return category_counter_mart(category_deltas(lines), v.table("h_user"))
+    path = f"{fresh_area(spark, 'marts')}/user_category_counters"
+    write_batch_once(category_deltas(counter_lines(_stage_keyed(stage))), path, 0)
+    deltas = spark.read.parquet(path).drop("batch_id")
+    return category_counter_mart(deltas, v.table("h_user"))
 
 
 def product_counters_from_vault_job(spark: SparkSession, tables_dir: str) -> DataFrame:

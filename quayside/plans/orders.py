@@ -186,11 +186,15 @@ def enrichment_rejects(enriched_all: DataFrame) -> DataFrame:
     return enriched_all.where(F.col("reason").isNotNull()).select("partition", "offset", "object_id", "reason")
 
 
-def enriched_topic_messages(stage: DataFrame) -> DataFrame:
-    """Published form: key = order id as text; value = JSON with nulls written out."""
+def enriched_topic_messages(stage: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Published form: key = order id as text; value = JSON with nulls written out.
+
+    ``keep`` names extra columns to carry beside the message (for example
+    the source position, which a folder topic stores with each message).
+    """
     opts = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
     value = F.to_json(F.struct("object_id", "object_type", "payload"), opts)
-    return stage.select(F.col("object_id").cast("string").alias("key"), value.alias("value"))
+    return stage.select(F.col("object_id").cast("string").alias("key"), value.alias("value"), *(keep or []))
 
 
 def parse_enriched_topic(messages: DataFrame) -> DataFrame:
@@ -213,6 +217,10 @@ def build_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return enrich(decode_order_messages(messages), OrderDimensions(entries))
 
 
+def order_message_decode_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return decode_order_messages(read_table(spark, tables_dir, "order_messages"))
+
+
 def orders_stage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return orders_stage(build_stage(spark, tables_dir))
 

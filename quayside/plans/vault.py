@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from quayside.functions.keys import surrogate_key
 from quayside.operators.joins import lookup_join
 from quayside.plans import orders
-from quayside.sinks.files import path_exists
+from quayside.session import fresh_area
+from quayside.sinks.files import path_exists, write_batch_once
 
 SEQ = "_seq"
 
@@ -226,9 +227,10 @@ def keyed_orders(stage: DataFrame, keep: list[str] | None = None) -> DataFrame:
     return stage.select("partition", "offset", *(keep or []), "object_id", "object_type", payload.alias("payload"))
 
 
-def keyed_topic_messages(keyed: DataFrame) -> DataFrame:
+def keyed_topic_messages(keyed: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Keyed messages as JSON (nulls written out), keyed by the order id."""
     value = F.to_json(F.struct("object_id", "object_type", "payload"), {"ignoreNullFields": "false"})
-    return keyed.select(F.col("object_id").cast("string").alias("key"), value.alias("value"))
+    return keyed.select(F.col("object_id").cast("string").alias("key"), value.alias("value"), *(keep or []))
 
 
 KEYED_PAYLOAD = ("struct<order_id: string, user_id: string, products: array<struct<category_id: string, "
@@ -282,15 +284,32 @@ def orphan_links(tables: dict[str, DataFrame]) -> DataFrame:
 
 # ---------------------------------------------------------------- jobs over a data folder
 
-def _vault(spark: SparkSession, tables_dir: str) -> Vault:
-    return Vault(orders.orders_stage(orders.build_stage(spark, tables_dir)))
+def load_vault(stage: DataFrame, root: str, batch_id: int = 0) -> StoredVault:
+    """Upsert one load of enriched messages into the stored vault under ``root``.
+
+    Each table receives the load's rows reduced to one per key, as batch
+    folder ``batch_id``; the current tables fold all loads.
+    """
+    v = Vault(stage)
+    for name, spec in VAULT_TABLES.items():
+        write_batch_once(spec.reduce(spec.rows(v.messages, v.lines)), f"{root}/{name}", batch_id)
+    return StoredVault(stage.sparkSession, root)
+
+
+def _load_one_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    stage = orders.orders_stage(orders.build_stage(spark, tables_dir))
+    spec = VAULT_TABLES[name]
+    v = Vault(stage)
+    root = fresh_area(spark, "vault")
+    write_batch_once(spec.reduce(spec.rows(v.messages, v.lines)), f"{root}/{name}", 0)
+    return StoredVault(spark, root).table(name)
 
 
 def _vault_table_query(name: str):
     def job(spark: SparkSession, tables_dir: str) -> DataFrame:
-        return _vault(spark, tables_dir).table(name)
+        return _load_one_table(spark, tables_dir, name)
     job.__name__ = f"{name}_job"
-    job.__doc__ = f"The {name} vault table over all enriched order messages."
+    job.__doc__ = f"Upsert all enriched order messages into the {name} table and read it back."
     return job
 
 
@@ -330,6 +349,7 @@ def order_line_hub_keys_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def vault_orphan_links_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load all fourteen tables, then check every link and satellite key against its hub."""
     stage = orders.orders_stage(orders.build_stage(spark, tables_dir)).persist()
-    vault = Vault(stage)
-    return orphan_links({name: vault.table(name) for name in VAULT_TABLES})
+    stored = load_vault(stage, fresh_area(spark, "vault"))
+    return orphan_links({name: stored.table(name) for name in VAULT_TABLES})
