@@ -48,14 +48,31 @@ METRIC_COLUMNS = [
 
 # ---------------------------------------------------------------- staging checks
 
-def with_transaction_checks(transactions: DataFrame) -> DataFrame:
-    """Add ``bad_columns``: the columns of each row that break a staging constraint."""
+def _transaction_failures() -> dict[str, Column]:
     c = F.col
     failures = {name: c(name).isNull() for name in TRANSACTION_COLUMNS}
     failures["operation_id"] = c("operation_id").isNull() | ~c("operation_id").rlike(UUID_PATTERN)
     for name, limit in TEXT_LIMITS.items():
         failures[name] = c(name).isNull() | (F.length(c(name)) > limit)
-    return transactions.select(*TRANSACTION_COLUMNS, failing_columns(failures).alias("bad_columns"))
+    return failures
+
+
+def transaction_is_valid() -> Column:
+    """A row passes staging: no nulls, UUID text id, text within its declared length.
+
+    A plain conjunction, so Spark pushes the null tests into the Parquet scan.
+    """
+    ok = F.col("operation_id").rlike(UUID_PATTERN)
+    for name in TRANSACTION_COLUMNS:
+        ok = ok & F.col(name).isNotNull()
+    for name, limit in TEXT_LIMITS.items():
+        ok = ok & (F.length(F.col(name)) <= limit)
+    return ok
+
+
+def with_transaction_checks(transactions: DataFrame) -> DataFrame:
+    """Add ``bad_columns``: the columns of each row that break a staging constraint."""
+    return transactions.select(*TRANSACTION_COLUMNS, failing_columns(_transaction_failures()).alias("bad_columns"))
 
 
 def transaction_rejects(transactions: DataFrame) -> DataFrame:
@@ -65,7 +82,7 @@ def transaction_rejects(transactions: DataFrame) -> DataFrame:
 
 def staged_transactions(transactions: DataFrame) -> DataFrame:
     """Rows that pass the staging checks, with ``operation_id`` in lower case."""
-    checked = with_transaction_checks(transactions).where(F.size("bad_columns") == 0)
+    checked = transactions.where(transaction_is_valid())
     return checked.select(F.lower("operation_id").alias("operation_id"), *TRANSACTION_COLUMNS[1:])
 
 
@@ -80,7 +97,8 @@ def currency_rejects(currencies: DataFrame) -> DataFrame:
 
 
 def staged_currencies(currencies: DataFrame) -> DataFrame:
-    return with_currency_checks(currencies).where(F.size("bad_columns") == 0).select(*CURRENCY_COLUMNS)
+    valid = F.col("date_update").isNotNull() & F.col("currency_code").isNotNull() & F.col("currency_code_with").isNotNull()
+    return currencies.where(valid).select(*CURRENCY_COLUMNS)
 
 
 # ---------------------------------------------------------------- conversion
@@ -206,6 +224,23 @@ def global_metrics_for_day(transactions: DataFrame, currencies: DataFrame, run_d
     return daily_metrics(convert(eligible, rates, base))
 
 
+def global_metrics_load(spark: SparkSession, staged_transactions_path: str, staged_currencies_path: str,
+                        mart_path: str, rejects_path: str, run_date: dt.date,
+                        base: int = BASE_CURRENCY) -> DataFrame:
+    """The daily mart job over the day-partitioned staging tables.
+
+    Only the previous day's partition of each staging table is read
+    (partition pruning on ``day``), so the job's cost is one day of data
+    however long the history grows. The run date's mart partition is
+    overwritten; rows breaking the mart's constraints go to rejects.
+    """
+    day = F.lit(run_date - dt.timedelta(days=1))
+    tx = spark.read.parquet(staged_transactions_path).where(F.col("day") == day).drop("day")
+    rates = spark.read.parquet(staged_currencies_path).where(F.col("day") == day).drop("day")
+    metrics = daily_metrics(convert(eligible_transactions(tx), base_rates(rates, base), base))
+    return write_metrics(metrics, mart_path, rejects_path)
+
+
 def global_metrics_all_days(transactions: DataFrame, currencies: DataFrame, base: int = BASE_CURRENCY) -> DataFrame:
     """Metrics for every run date whose previous day has eligible transactions."""
     eligible = eligible_transactions(staged_transactions(transactions))

@@ -161,3 +161,24 @@ def test_quantiles_rank_within_one_percent(spark, sf001):
             target = math.ceil(p * r.n)
             ranks = [i + 1 for i, v in enumerate(a) if v == value]
             assert ranks and min(abs(k - target) for k in ranks) <= tol
+
+
+def test_daily_load_reads_one_day_of_staged_partitions(spark, sf001, tmp_path):
+    from pyspark.sql import functions as F
+
+    from quayside.sinks.files import write_day_partitions
+    t = spark.read.parquet(f"{sf001}/transactions.parquet")
+    c = spark.read.parquet(f"{sf001}/currencies.parquet")
+    tx_path, rate_path = str(tmp_path / "stg_tx"), str(tmp_path / "stg_rates")
+    write_day_partitions(banking.staged_transactions(t).withColumn("day", F.to_date("transaction_dt")), tx_path,
+                         "day", ["transaction_dt", "operation_id"])
+    write_day_partitions(banking.staged_currencies(c).withColumn("day", F.to_date("date_update")), rate_path,
+                         "day", ["date_update"])
+    run_date = dt.date(2023, 4, 16)
+    got = banking.global_metrics_load(spark, tx_path, rate_path, str(tmp_path / "mart"), str(tmp_path / "rej"),
+                                      run_date)
+    ok, why = rows_match(got.collect(), banking.global_metrics_for_day(t, c, run_date).collect())
+    assert ok, why
+    scan = spark.read.parquet(tx_path).where(F.col("day") == F.lit(dt.date(2023, 4, 15)))
+    plan = scan._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(day" in plan
