@@ -15,6 +15,8 @@ def _plain(v):
             pass
     if isinstance(v, decimal.Decimal):
         return float(v)
+    if isinstance(v, dict):
+        return tuple(_plain(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_plain(x) for x in v)
     if hasattr(v, "tolist"):
