@@ -24,7 +24,8 @@ rates AS (
 ),
 conv AS (
     SELECT t.*, CAST(t.transaction_dt AS DATE) AS tx_day, r.rate,
-           (CASE WHEN t.currency_code = 420 THEN t.amount ELSE t.amount * r.rate END)
+           (CASE WHEN t.currency_code = 420 THEN CAST(t.amount AS DECIMAL(19,0))
+                 ELSE CAST(t.amount AS DECIMAL(19,0)) * try_cast(r.rate AS DECIMAL(18,10)) END)
              * (CASE WHEN t.status = 'chargeback' THEN -1 ELSE 1 END) AS term
     FROM staged t
     LEFT JOIN rates r ON r.currency_code = t.currency_code AND r.rate_day = CAST(t.transaction_dt AS DATE)
