@@ -205,8 +205,8 @@ def write_metrics(metrics: DataFrame, mart_path: str, rejects_path: str) -> Data
     try:
         good = checked.where(F.size("bad_columns") == 0).select(*METRIC_COLUMNS)
         bad = checked.where(F.size("bad_columns") > 0)
-        write_day_partitions(good, mart_path, "date_update", ["date_update", "currency_from"])
-        write_day_partitions(bad, rejects_path, "date_update", ["date_update", "currency_from"])
+        write_day_partitions(good, mart_path, "date_update", ["date_update", "currency_from"], small=True)
+        write_day_partitions(bad, rejects_path, "date_update", ["date_update", "currency_from"], small=True)
     finally:
         checked.unpersist()
     spark = metrics.sparkSession

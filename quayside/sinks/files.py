@@ -32,15 +32,19 @@ def is_committed(spark: SparkSession, path: str) -> bool:
 
 
 def write_day_partitions(df: DataFrame, path: str, day_col: str, sort_cols: Sequence[str],
-                         num_partitions: int | None = None) -> None:
+                         num_partitions: int | None = None, small: bool = False) -> None:
     """Write ``df`` partitioned by ``day_col``, replacing only the days it holds.
 
     Range partitioning on (day, sort columns) spreads one large day over many
     tasks; sorting inside each task keeps every file ordered, and the file
-    ranges of a day do not overlap.
+    ranges of a day do not overlap. ``small`` outputs (a handful of rows per
+    day, such as a daily mart) are hashed by day instead, one file per day,
+    which saves the sampling pass of range partitioning.
     """
     order = [day_col, *[c for c in sort_cols if c != day_col]]
-    if num_partitions:
+    if small:
+        ranged = df.repartition(num_partitions, day_col) if num_partitions else df.repartition(day_col)
+    elif num_partitions:
         ranged = df.repartitionByRange(num_partitions, *order)
     else:
         ranged = df.repartitionByRange(*order)
