@@ -64,5 +64,11 @@ def test_salted_join_spreads_a_hot_key(spark):
     salted = lookup_join(fact, dim, ["k"], "left", max_broadcast_rows=1, salt_buckets=16)
     plain = fact.join(dim, "k", "left")
     assert sorted(salted.collect()) == sorted(plain.collect())
-    per_task = salted.groupBy(F.spark_partition_id()).count().collect()
-    assert len(per_task) > 2
+    plan = executed_plan(salted)
+    assert "_join_salt" in plan and "BroadcastHashJoin" not in plan
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        hot_tasks = salted.where("k = 0").groupBy(F.spark_partition_id()).count().count()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert hot_tasks > 1
