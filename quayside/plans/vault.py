@@ -171,6 +171,38 @@ HUB_REFERENCES = {
 }
 
 
+def reduction_groups() -> dict[tuple[str, tuple[str, ...]], list[VaultTable]]:
+    """Tables that read the same grain with the same business key.
+
+    Their reductions pick the same latest row per key, so one shuffle
+    serves them all (for example ``h_order``, ``s_order_cost`` and
+    ``s_order_status``): nine reductions instead of fourteen.
+    """
+    groups: dict[tuple[str, tuple[str, ...]], list[VaultTable]] = {}
+    for spec in VAULT_TABLES.values():
+        groups.setdefault((spec.grain, spec.business_keys), []).append(spec)
+    return groups
+
+
+def reduce_all(messages: DataFrame, lines: DataFrame):
+    """Yield (table spec, reduced rows) for all fourteen tables, one shuffle per group.
+
+    The caller consumes each pair before the next is produced; a shared
+    reduction is cached for its group's writes and released after them.
+    """
+    for (grain, keys), specs in reduction_groups().items():
+        attributes = tuple(dict.fromkeys(a for spec in specs for a in spec.attributes))
+        combined = VaultTable("_group", grain, keys, attributes)
+        reduced = combined.reduce(combined.rows(messages, lines))
+        shared = len(specs) > 1
+        if shared:
+            reduced = reduced.persist()
+        for spec in specs:
+            yield spec, reduced.select(*spec.business_keys, *spec.attributes, SEQ)
+        if shared:
+            reduced.unpersist()
+
+
 class Vault:
     """The fourteen tables over a set of enriched messages (batch form)."""
 
@@ -291,8 +323,8 @@ def load_vault(stage: DataFrame, root: str, batch_id: int = 0) -> StoredVault:
     folder ``batch_id``; the current tables fold all loads.
     """
     v = Vault(stage)
-    for name, spec in VAULT_TABLES.items():
-        write_batch_once(spec.reduce(spec.rows(v.messages, v.lines)), f"{root}/{name}", batch_id)
+    for spec, reduced in reduce_all(v.messages, v.lines):
+        write_batch_once(reduced, f"{root}/{spec.name}", batch_id)
     return StoredVault(stage.sparkSession, root)
 
 

@@ -110,10 +110,7 @@ def start_vault(spark: SparkSession, chain: OrderChain, available_now: bool = Tr
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         stage = orders.parse_enriched_topic(batch).persist()
         try:
-            v = vault.Vault(stage)
-            for name, spec in vault.VAULT_TABLES.items():
-                reduced = spec.reduce(spec.rows(v.messages, v.lines))
-                write_batch_once(reduced, f"{chain.path('vault')}/{name}", batch_id)
+            vault.load_vault(stage, chain.path("vault"), batch_id)
             keyed = vault.keyed_orders(stage, keep=["timestamp"])
             rows = vault.keyed_topic_messages(keyed, keep=list(orders.SEQUENCE))
             publish(rows, batch_id, chain.keyed_topic, topic_kafka)
