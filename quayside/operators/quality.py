@@ -1,0 +1,52 @@
+"""Typed loading of delimited text with rejects, instead of failing the batch.
+
+Each text line is split into fields and every field is converted with
+``try_cast`` to its declared type. A line whose fields do not all convert
+(or that misses a required value) goes to the rejects with the failing
+column names; the other lines come out typed. Accepted plus rejected lines
+are all the input lines.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from quayside.functions.checks import failing_columns
+
+
+def typed_rows(lines: DataFrame, columns: Sequence[tuple[str, str]], required: Sequence[str] = (),
+               text_column: str = "record", separator: str = ",") -> DataFrame:
+    """Parse ``text_column`` into typed ``columns``; adds ``bad_columns`` (empty when the line is good).
+
+    An empty field is a null; a non-empty field that does not convert is a
+    type failure; a null in a ``required`` column is a failure too.
+    """
+    fields = F.split(F.col(text_column), separator, -1)
+    raw = {name: F.nullif(F.get(fields, i), F.lit("")) for i, (name, _) in enumerate(columns)}
+    typed = {name: raw[name].try_cast(dtype) for name, dtype in columns}
+    failures = {}
+    for name, _ in columns:
+        bad_type = raw[name].isNotNull() & typed[name].isNull()
+        failures[name] = bad_type | (typed[name].isNull() if name in required else F.lit(False))
+    wrong_width = F.size(fields) != len(columns)
+    checks = failing_columns(failures)
+    bad = F.when(wrong_width, F.array_union(checks, F.array(F.lit(text_column)))).otherwise(checks)
+    return lines.select(F.col(text_column), *[typed[n].alias(n) for n, _ in columns], bad.alias("bad_columns"))
+
+
+def split_accepted(checked: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """(accepted typed rows, rejected lines with reasons) of a :func:`typed_rows` result."""
+    accepted = checked.where(F.size("bad_columns") == 0).select(*columns)
+    rejected = checked.where(F.size("bad_columns") > 0).select(
+        F.col(checked.columns[0]).alias("record"),
+        F.concat(F.lit("invalid: "), F.array_join("bad_columns", ", ")).alias("reason"))
+    return accepted, rejected
+
+
+def to_delimited(df: DataFrame, separator: str = ",") -> DataFrame:
+    """Rows as headerless delimited text in a ``record`` column (the inverse of :func:`typed_rows`)."""
+    return df.select(F.concat_ws(separator, *[F.coalesce(F.col(c).cast("string"), F.lit(""))
+                                              for c in df.columns]).alias("record"))

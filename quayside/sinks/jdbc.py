@@ -1,25 +1,10 @@
-"""Relational tables over JDBC: partitioned scans and appends.
-
-Connection settings (URL, driver, user, password) come from the caller.
-"""
+"""Appending to relational tables over JDBC; connection settings come from the caller."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
-
-
-def jdbc_table_scan(spark: SparkSession, options: Mapping[str, str], table: str,
-                    partition_column: str | None = None, lower: int | None = None,
-                    upper: int | None = None, num_partitions: int = 16) -> DataFrame:
-    """Read a table in parallel, split on a numeric column when one is given."""
-    reader = spark.read.format("jdbc").options(**dict(options)).option("dbtable", table)
-    if partition_column is not None:
-        reader = (reader.option("partitionColumn", partition_column)
-                  .option("lowerBound", str(lower)).option("upperBound", str(upper))
-                  .option("numPartitions", str(num_partitions)))
-    return reader.load()
+from pyspark.sql import DataFrame
 
 
 def jdbc_append(df: DataFrame, options: Mapping[str, str], table: str) -> None:

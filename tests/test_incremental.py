@@ -130,3 +130,20 @@ def test_matches_reference_sql(spark, sf001):
         got = job(spark, sf001)
         ok, why = rows_match(got.collect(), duck_rows(con, sql, got.columns))
         assert ok, f"{name}: {why}"
+
+
+def test_delimited_rate_lines_are_typed_or_rejected(spark):
+    from quayside.operators.quality import split_accepted, to_delimited, typed_rows
+    lines = spark.createDataFrame([("2022-10-01 00:00:00,430,420,0.9",), ("2022-10-01 00:00:00,440,420,1.7",),
+                                   ("2022-10-01 00:00:00,abc,420,0.9",), ("2022-10-01 00:00:00,,420,0.9",)],
+                                  "record string")
+    columns = [("date_update", "timestamp_ntz"), ("currency_code", "bigint"), ("currency_code_with", "bigint"),
+               ("currency_with_div", "double")]
+    checked = typed_rows(lines, columns, required=["date_update", "currency_code", "currency_code_with"])
+    accepted, rejected = split_accepted(checked, [c for c, _ in columns])
+    assert sorted(r.currency_code for r in accepted.collect()) == [430, 440]
+    reasons = sorted(r.reason for r in rejected.collect())
+    assert reasons == ["invalid: currency_code", "invalid: currency_code"]
+    round_trip = typed_rows(to_delimited(accepted), columns)
+    ok, why = rows_match(round_trip.select(*[c for c, _ in columns]).collect(), accepted.collect())
+    assert ok, why
