@@ -1,10 +1,12 @@
 """Daily metrics per currency kept current while transactions stream in.
 
 Exact distinct counts cannot be kept incrementally in bounded state, so
-the stream keeps HyperLogLog++ sketches per (run date, currency): an
-input row seen twice, or replayed after a failure, leaves a sketch
-unchanged. The converted total is an exact decimal sum. The rate table is
-static and broadcast after a size check.
+the stream keeps HLL sketches (Apache DataSketches, ``hll_sketch_agg``)
+per (run date, currency): an input row seen twice, or replayed after a
+failure, leaves a sketch unchanged. Small groups stay in the sketch's list
+mode, which counts them all but exactly; large ones use 2^LG_K buckets.
+The converted total is an exact decimal sum. The rate table is static and
+broadcast after a size check.
 
 The query runs in update mode: every micro-batch writes only the groups it
 changed to ``<out>/batch_id=<n>``; the current table is the latest row of
@@ -25,14 +27,14 @@ from quayside.sinks.files import path_exists, write_batch_once
 from quayside.sources.broker import read_topic_stream
 from quayside.sources.tables import read_table, table_path
 
-# Relative standard deviation of the sketches (HyperLogLog++ with 2^14 registers).
-SKETCH_RSD = 0.01
+# log2 of the sketch's bucket count: relative standard error about 1.04 / sqrt(2^16) = 0.4%.
+LG_K = 16
 
 OUTPUT_SCHEMA = ("date_update date, currency_from bigint, amount_total double, cnt_transactions double, "
                  "avg_transactions_per_account double, cnt_accounts_make_transactions double")
 
 
-def approx_daily_metrics(transactions: DataFrame, currencies: DataFrame, rsd: float = SKETCH_RSD) -> DataFrame:
+def approx_daily_metrics(transactions: DataFrame, currencies: DataFrame, lg_k: int = LG_K) -> DataFrame:
     """Streaming (or batch) aggregate of the four metrics with sketched distinct counts."""
     eligible = banking.eligible_transactions(banking.staged_transactions(transactions))
     rates = banking.base_rates(banking.staged_currencies(currencies))
@@ -41,8 +43,10 @@ def approx_daily_metrics(transactions: DataFrame, currencies: DataFrame, rsd: fl
                            F.col("currency_code").alias("currency_from"))
     return grouped.agg(
         F.sum("term").alias("_total"),
-        F.approx_count_distinct(banking._distinct_operation_key(), rsd).cast("double").alias("cnt_transactions"),
-        F.approx_count_distinct("account_number_from", rsd).cast("double").alias("cnt_accounts_make_transactions"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(banking._distinct_operation_key(), lg_k))
+        .cast("double").alias("cnt_transactions"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("account_number_from", lg_k))
+        .cast("double").alias("cnt_accounts_make_transactions"),
     )
 
 
