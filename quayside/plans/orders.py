@@ -251,3 +251,25 @@ def user_profiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def restaurant_menus_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return restaurant_menus(read_table(spark, tables_dir, "cache_entries"))
+
+
+def menu_conflicts(menus: DataFrame) -> DataFrame:
+    """Item ids listed more than once on one menu; orders take the first entry.
+
+    Reports how many entries share the id, how many names and categories
+    they carry, and the first entry's name and category.
+    """
+    rows = menus.where(F.col("item_id").isNotNull())
+    out = rows.groupBy("restaurant_id", "item_id").agg(
+        F.count(F.lit(1)).alias("entries"),
+        F.count_distinct("name").alias("distinct_names"),
+        F.count_distinct("category").alias("distinct_categories"),
+        F.min_by(F.struct("name", "category"), "position").alias("first"),
+    )
+    return out.where(F.col("entries") > 1).select(
+        "restaurant_id", "item_id", "entries", "distinct_names", "distinct_categories",
+        F.col("first.name").alias("first_name"), F.col("first.category").alias("first_category"))
+
+
+def restaurant_menu_conflicts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return menu_conflicts(restaurant_menus(read_table(spark, tables_dir, "cache_entries")))

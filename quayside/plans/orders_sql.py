@@ -339,3 +339,9 @@ SELECT "partition", "offset", "timestamp", object_id, object_type,
                    user := struct_pack(id := user_id, name := user_name, login := user_login),
                    products := products) AS payload
 FROM stage"""
+
+RESTAURANT_MENU_CONFLICTS_SQL = "WITH " + DOCUMENTS_CTE.lstrip() + """
+SELECT restaurant_id, item_id, COUNT(*) AS entries, COUNT(DISTINCT name) AS distinct_names,
+       COUNT(DISTINCT category) AS distinct_categories, arg_min(name, position) AS first_name,
+       arg_min(category, position) AS first_category
+FROM menus WHERE item_id IS NOT NULL GROUP BY 1, 2 HAVING COUNT(*) > 1"""

@@ -122,6 +122,22 @@ def campaign_reach(active: DataFrame, subscribers: DataFrame) -> DataFrame:
     return messages.join(clients, "adv_campaign_id", "inner")
 
 
+def campaign_revisions(decoded_with_time: DataFrame) -> DataFrame:
+    """Campaigns delivered with more than one end time, with the latest revision by arrival."""
+    rows = decoded_with_time.where(F.col("adv_campaign_id").isNotNull())
+    latest = F.max_by(F.struct("adv_campaign_datetime_start", "adv_campaign_datetime_end"),
+                      F.struct("timestamp", "partition", "offset"))
+    out = rows.groupBy("adv_campaign_id").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_distinct("adv_campaign_datetime_end").alias("distinct_ends"),
+        latest.alias("latest"),
+    )
+    return out.where(F.col("distinct_ends") > 1).select(
+        "adv_campaign_id", "messages", "distinct_ends",
+        F.col("latest.adv_campaign_datetime_start").alias("latest_start"),
+        F.col("latest.adv_campaign_datetime_end").alias("latest_end"))
+
+
 # ---------------------------------------------------------------- jobs over a data folder
 
 def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -148,6 +164,10 @@ def restaurant_subscriber_counts_job(spark: SparkSession, tables_dir: str) -> Da
     return restaurant_subscriber_counts(read_table(spark, tables_dir, "subscribers_restaurants"))
 
 
+def campaign_revisions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return campaign_revisions(decode_campaigns(_messages(spark, tables_dir), keep=["timestamp"]))
+
+
 def campaign_reach_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     active = active_campaigns(decode_campaigns(_messages(spark, tables_dir)))
     return campaign_reach(active, read_table(spark, tables_dir, "subscribers_restaurants"))

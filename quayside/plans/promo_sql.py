@@ -10,20 +10,21 @@ _TEXT_FIELD = "CASE WHEN ok THEN json_extract_string(j, '$.{f}') END AS {f}"
 
 DECODED_CTE = """
 raw AS (
-    SELECT "partition", "offset", decode(key) AS key, decode(value) AS v,
+    SELECT "partition", "offset", "timestamp", decode(key) AS key, decode(value) AS v,
            CASE WHEN json_valid(decode(value)) THEN json_type(decode(value)) = 'OBJECT' ELSE false END AS ok
     FROM campaign_messages
 ),
 parsed AS (SELECT *, CASE WHEN ok THEN CAST(v AS JSON) END AS j FROM raw),
-decoded AS (
-    SELECT "partition", "offset", key,
+decoded_all AS (
+    SELECT "partition", "offset", "timestamp", key,
            """ + ",\n           ".join(
     [_TEXT_FIELD.format(f=f) for f in ("restaurant_id", "adv_campaign_id", "adv_campaign_content",
                                        "adv_campaign_owner", "adv_campaign_owner_contact")]
     + [_INT_FIELD.format(f=f) for f in ("adv_campaign_datetime_start", "adv_campaign_datetime_end",
                                         "datetime_created")]) + """
     FROM parsed
-)"""
+),
+decoded AS (SELECT * EXCLUDE ("timestamp") FROM decoded_all)"""
 
 CAMPAIGN_DECODE_SQL = "WITH " + DECODED_CTE + "\nSELECT * FROM decoded"
 
@@ -61,3 +62,10 @@ CAMPAIGN_REACH_SQL = "WITH " + NOTIFICATIONS_CTE + """
 SELECT adv_campaign_id, COUNT(DISTINCT ("partition", "offset")) AS messages,
        COUNT(DISTINCT client_id) AS notified_clients
 FROM notes WHERE adv_campaign_id IS NOT NULL GROUP BY 1"""
+
+CAMPAIGN_REVISIONS_SQL = "WITH " + DECODED_CTE + """
+SELECT adv_campaign_id, COUNT(*) AS messages, COUNT(DISTINCT adv_campaign_datetime_end) AS distinct_ends,
+       arg_max(adv_campaign_datetime_start, ("timestamp", "partition", "offset")) AS latest_start,
+       arg_max(adv_campaign_datetime_end, ("timestamp", "partition", "offset")) AS latest_end
+FROM decoded_all WHERE adv_campaign_id IS NOT NULL
+GROUP BY 1 HAVING COUNT(DISTINCT adv_campaign_datetime_end) > 1"""

@@ -17,6 +17,7 @@ BATCH_CASES = {
     "stale_order_landings": orders.stale_order_landings_job,
     "user_profiles": orders.user_profiles_job,
     "restaurant_menus": orders.restaurant_menus_job,
+    "restaurant_menu_conflicts": orders.restaurant_menu_conflicts_job,
     "order_enrichment_rejects": orders.order_enrichment_rejects_job,
     "orders_stage": orders.orders_stage_job,
     "order_lines": vault.order_lines_job,

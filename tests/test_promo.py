@@ -83,6 +83,7 @@ SQL_CASES = {
     "restaurant_subscriber_counts": (promo.restaurant_subscriber_counts_job,
                                      promo_sql.RESTAURANT_SUBSCRIBER_COUNTS_SQL),
     "campaign_reach": (promo.campaign_reach_job, promo_sql.CAMPAIGN_REACH_SQL),
+    "campaign_revisions": (promo.campaign_revisions_job, promo_sql.CAMPAIGN_REVISIONS_SQL),
     "promo_notifications": (promo_stream.promo_notifications_job, promo_sql.PROMO_NOTIFICATIONS_SQL),
 }
 
