@@ -15,7 +15,7 @@ import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.plans import banking
@@ -91,16 +91,52 @@ def batch_folder(start: dt.datetime) -> str:
     return "start=" + re.sub(r"[^0-9]", "", start.isoformat(sep=" ", timespec="microseconds"))
 
 
+# Above this many candidate rows (limit x input partitions) the top-N merge
+# would gather too much into one task, and the histogram method is used.
+TOP_N_MERGE_ROWS = 5_000_000
+
+
 def high_water_mark(source: DataFrame, time_column: str, after: dt.datetime, limit: int) -> dt.datetime | None:
     """Timestamp of the ``limit``-th oldest row after ``after``; None when there is none.
 
-    Spark keeps the ``limit`` oldest rows per task and merges them
-    (TakeOrderedAndProject), so only one column of a bounded size moves.
+    For small limits Spark keeps the ``limit`` oldest timestamps per task and
+    merges them (TakeOrderedAndProject). When ``limit`` times the number of
+    input partitions is large, :func:`high_water_mark_by_histogram` finds the
+    same timestamp with two aggregations instead.
     """
     newer = source.where(F.col(time_column) > _ts_literal(after)).select(time_column)
+    if limit * newer.rdd.getNumPartitions() > TOP_N_MERGE_ROWS:
+        return high_water_mark_by_histogram(newer, time_column, limit)
     return newer.orderBy(time_column).limit(limit).agg(F.max(time_column)).first()[0]
 
 
+def high_water_mark_by_histogram(newer: DataFrame, time_column: str, limit: int) -> dt.datetime | None:
+    """The ``limit``-th oldest timestamp of ``newer``, exactly, without a global sort.
+
+    Rows are counted per hour; a running sum over the (few) hour buckets
+    finds the hour holding the ``limit``-th row and how many rows come
+    before it. Within that hour, rows are counted per distinct timestamp
+    and a running sum finds the answer. Only bucket counts move; no task
+    receives more than one hour's distinct timestamps.
+    """
+    ts = F.col(time_column)
+    hours = newer.groupBy(F.date_trunc("hour", ts).alias("bucket")).agg(F.count(F.lit(1)).alias("n"))
+    running = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    hours = hours.withColumn("through", F.sum("n").over(running))
+    total = hours.agg(F.max("through")).first()[0]
+    if total is None:
+        return None
+    if total <= limit:
+        return newer.agg(F.max(ts)).first()[0]
+    hit = hours.where(F.col("through") >= limit).orderBy("bucket").first()
+    before = hit["through"] - hit["n"]
+    in_hour = newer.where(F.date_trunc("hour", ts) == F.lit(hit["bucket"]))
+    stamps = in_hour.groupBy(ts.alias("t")).agg(F.count(F.lit(1)).alias("n"))
+    stamps = stamps.withColumn("through", F.sum("n").over(Window.orderBy("t").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)) + F.lit(before))
+    return stamps.where(F.col("through") >= limit).agg(F.min("t")).first()[0]
+
+
 def run_load(spark: SparkSession, source: DataFrame, load: StagingLoad, store: CursorStore,
              staged_path: str, rejects_path: str, limit: int | None = None,
              save_cursor: bool = True) -> DataFrame | None:

@@ -42,6 +42,8 @@ def write_day_partitions(df: DataFrame, path: str, day_col: str, sort_cols: Sequ
     which saves the sampling pass of range partitioning.
     """
     order = [day_col, *[c for c in sort_cols if c != day_col]]
+    if num_partitions is None and not small:
+        num_partitions = partitions_for(df)
     if small:
         ranged = df.repartition(num_partitions, day_col) if num_partitions else df.repartition(day_col)
     elif num_partitions:
@@ -55,6 +57,21 @@ def write_day_partitions(df: DataFrame, path: str, day_col: str, sort_cols: Sequ
      .parquet(path))
 
 
+TARGET_FILE_BYTES = 256 * 1024 * 1024
+
+
+def partitions_for(df: DataFrame, target_bytes: int = TARGET_FILE_BYTES) -> int:
+    """Write tasks for ``df``: its estimated size over the target file size.
+
+    The estimate is the optimizer's (from the input files), so it costs no
+    job; it never goes below the session's shuffle partitions.
+    """
+    spark = df.sparkSession
+    estimate = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    floor = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(floor, min(estimate // target_bytes + 1, 100_000))
+
+
 def write_batch_once(df: DataFrame, table_path: str, batch_id: int) -> str:
     """Write one micro-batch's rows to ``<table>/batch_id=<n>`` unless already committed.
 

@@ -73,8 +73,11 @@ def start_promo_stream(messages: DataFrame, subscribers: DataFrame, sinks: Promo
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         at: Column = promo.as_instant(now)
-        rows = batch if now is not None else promo.active_campaigns(batch, at)
-        deliver_batch(promo.notifications(rows, cached, at), batch_id, sinks)
+        rows = (batch if now is not None else promo.active_campaigns(batch, at)).persist()
+        try:
+            deliver_batch(promo.notifications(rows, cached, at), batch_id, sinks)
+        finally:
+            rows.unpersist()
 
     writer = active.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
     if available_now:

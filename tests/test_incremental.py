@@ -147,3 +147,16 @@ def test_delimited_rate_lines_are_typed_or_rejected(spark):
     round_trip = typed_rows(to_delimited(accepted), columns)
     ok, why = rows_match(round_trip.select(*[c for c, _ in columns]).collect(), accepted.collect())
     assert ok, why
+
+
+def test_histogram_high_water_mark_equals_top_n(spark, sf001):
+    source = spark.read.parquet(f"{sf001}/transactions.parquet").repartition(7)
+    after = dt.datetime(2023, 4, 20, 12)
+    newer = source.where(F.col("transaction_dt") > F.lit("2023-04-20 12:00:00").cast("timestamp_ntz"))
+    stamps = sorted(r[0] for r in newer.select("transaction_dt").collect())
+    for limit in (1, 2, 999, 5000, 14_000, 10**9):
+        top_n = stamps[min(limit, len(stamps)) - 1]
+        assert incremental.high_water_mark_by_histogram(newer.select("transaction_dt"), "transaction_dt",
+                                                        limit) == top_n
+    assert incremental.high_water_mark(source, "transaction_dt", after, 10**9) == \
+        newer.agg(F.max("transaction_dt")).first()[0]
