@@ -23,7 +23,7 @@ from quayside.functions.keys import surrogate_key
 from quayside.operators.joins import lookup_join
 from quayside.plans import orders
 from quayside.session import fresh_area
-from quayside.sinks.files import path_exists, write_batch_once
+from quayside.sinks.files import materialize, path_exists, write_batch_once
 
 SEQ = "_seq"
 
@@ -374,14 +374,18 @@ def order_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return order_lines(orders.orders_stage(orders.build_stage(spark, tables_dir)))
 
 
+def _written_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    stage = orders.orders_stage(orders.build_stage(spark, tables_dir))
+    return materialize(stage, f"{fresh_area(spark, 'orders_stage')}/orders_stage")
+
+
 def order_line_hub_keys_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    stage = orders.orders_stage(orders.build_stage(spark, tables_dir)).persist()
+    stage = _written_stage(spark, tables_dir)
     vault = Vault(stage)
     return order_line_hub_keys(stage, {h: vault.table(h) for h in HUBS})
 
 
 def vault_orphan_links_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load all fourteen tables, then check every link and satellite key against its hub."""
-    stage = orders.orders_stage(orders.build_stage(spark, tables_dir)).persist()
-    stored = load_vault(stage, fresh_area(spark, "vault"))
+    stored = load_vault(_written_stage(spark, tables_dir), fresh_area(spark, "vault"))
     return orphan_links({name: stored.table(name) for name in VAULT_TABLES})

@@ -95,6 +95,18 @@ def read_batches(spark: SparkSession, table_path: str, schema: str | None = None
     return reader.parquet(table_path)
 
 
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` and read it back, cutting its lineage.
+
+    Used where one result feeds several branches of a job: each branch
+    reads the files instead of recomputing the whole plan, a lost executor
+    costs a file re-read rather than a recomputation, and no cache outlives
+    the job.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def empty_like(spark: SparkSession, schema) -> DataFrame:
     return spark.createDataFrame([], schema)
 

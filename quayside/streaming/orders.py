@@ -95,7 +95,18 @@ def start_staging(spark: SparkSession, raw: DataFrame, entries: DataFrame, chain
         finally:
             batch.unpersist()
 
-    return _start(raw, on_batch, chain.checkpoint("staging"), available_now, processing_time)
+    query = _start(raw, on_batch, chain.checkpoint("staging"), available_now, processing_time)
+    # The cached documents belong to this query; release_static frees them once it ends.
+    query.static_side = dims
+    return query
+
+
+def release_static(query) -> None:
+    """Free the documents a stopped or finished staging stream kept cached."""
+    dims = getattr(query, "static_side", None)
+    if dims is not None:
+        for df in (dims.users, dims.restaurants, dims.menu):
+            df.unpersist()
 
 
 def start_vault(spark: SparkSession, chain: OrderChain, available_now: bool = True,
@@ -138,7 +149,11 @@ def start_marts(spark: SparkSession, chain: OrderChain, available_now: bool = Tr
 def run_chain(spark: SparkSession, raw: DataFrame, entries: DataFrame, chain: OrderChain,
               max_files_per_trigger: int | None = None) -> None:
     """Drain the three stages in order (each to the end of its input)."""
-    start_staging(spark, raw, entries, chain).awaitTermination()
+    staging = start_staging(spark, raw, entries, chain)
+    try:
+        staging.awaitTermination()
+    finally:
+        release_static(staging)
     start_vault(spark, chain, max_files_per_trigger=max_files_per_trigger).awaitTermination()
     start_marts(spark, chain).awaitTermination()
 
@@ -169,7 +184,11 @@ def orders_vault_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the staging and vault stages as streams; return the keyed messages they published."""
     chain = OrderChain(fresh_area(spark, "orders"))
     raw = read_topic_stream(spark, table_path(tables_dir, "order_messages"))
-    start_staging(spark, raw, read_table(spark, tables_dir, "cache_entries"), chain).awaitTermination()
+    staging = start_staging(spark, raw, read_table(spark, tables_dir, "cache_entries"), chain)
+    try:
+        staging.awaitTermination()
+    finally:
+        release_static(staging)
     start_vault(spark, chain).awaitTermination()
     keyed = vault.parse_keyed_topic(spark.read.schema(TOPIC_SCHEMA).parquet(chain.keyed_topic))
     return keyed.select("partition", "offset", "object_id", "object_type", "payload")

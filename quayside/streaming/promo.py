@@ -84,7 +84,17 @@ def start_promo_stream(messages: DataFrame, subscribers: DataFrame, sinks: Promo
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    query = writer.start()
+    # The cached side belongs to this query; release_static frees it once the query ends.
+    query.static_side = None if refresh_subscribers else cached
+    return query
+
+
+def release_static(query: StreamingQuery) -> None:
+    """Free the subscriber table a stopped or finished stream kept cached."""
+    cached = getattr(query, "static_side", None)
+    if cached is not None:
+        cached.unpersist()
 
 
 def read_feedback(spark: SparkSession, sinks: PromoSinks) -> DataFrame:
@@ -98,7 +108,10 @@ def _run(spark: SparkSession, tables_dir: str, now: int | None) -> tuple[PromoSi
     messages = read_topic_stream(spark, table_path(tables_dir, "campaign_messages"))
     subscribers = read_table(spark, tables_dir, "subscribers_restaurants")
     query = start_promo_stream(messages, subscribers, sinks, f"{area}/checkpoint", now=now)
-    query.awaitTermination()
+    try:
+        query.awaitTermination()
+    finally:
+        release_static(query)
     return sinks, area
 
 
