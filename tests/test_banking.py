@@ -97,6 +97,7 @@ def test_backfill_equals_single_days(spark, sf001):
 
 
 def test_check_names_are_sorted_and_unique(spark):
+    # A deliberately invalid row, made up for the test.
     bad = [("NOT-A-UUID", None, 2, 420, "x" * 51, "done", "t", 1, ts("2023-01-01 00:00:00"))]
     df = spark.createDataFrame(bad, TX_SCHEMA)
     row = banking.transaction_rejects(df).first()

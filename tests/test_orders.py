@@ -22,6 +22,7 @@ MENU = [{"_id": "p1", "name": "Soup", "price": 5, "category": "Hot"},
 
 
 def order_message(seq: int, order: int, user: str, status: str, items: list[tuple[str, int]]):
+    """A made-up order message for the tests."""
     payload = {"restaurant": {"id": "r1"}, "date": f"2023-03-0{seq} 10:00:00", "user": {"id": user},
                "order_items": [{"id": i, "name": "as ordered", "price": 1.5, "quantity": q} for i, q in items],
                "cost": 10.25, "payment": 10.25, "final_status": status, "extra_member": [1, 2]}
@@ -37,6 +38,7 @@ def hand_case(spark):
             order_message(4, 3, "u9", "CLOSED", [("p1", 1)]),
             order_message(5, 4, "u1", "CLOSED", [("p9", 1)]),
             order_message(6, 5, "u1", "CLOSED", []),
+            # deliberately truncated message, made up for the test
             (b"7", b'{"object_id": 7, "payl', "orders", 0, 7, dt.datetime(2023, 3, 7))]
     # Made-up documents for the test: one user, one restaurant, one unrelated entry.
     entries = [("u1", json.dumps({"_id": "u1", "name": "User One", "update_ts_utc": "2023-01-01 00:00:00"})),

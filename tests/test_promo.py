@@ -23,6 +23,7 @@ def message(offset: int, value: str, key: str | None = None, partition: int = 0)
 
 
 def campaign(cid: str, rest: str, start, end) -> str:
+    """A made-up campaign message for the tests (the contact address is invented)."""
     return json.dumps({"restaurant_id": rest, "adv_campaign_id": cid, "adv_campaign_content": "c",
                        "adv_campaign_owner": "o", "adv_campaign_owner_contact": "x@example.test",
                        "adv_campaign_datetime_start": start, "adv_campaign_datetime_end": end,
@@ -35,7 +36,7 @@ def hand_case(spark):
             message(2, campaign("k3", "r2", 900, 1000)),
             message(3, campaign("k4", "r3", 900, 1100)),
             message(4, campaign("k5", "r2", None, 1100)),
-            message(5, "{oops")]
+            message(5, "{oops")]  # deliberately broken JSON, made up for the test
     subs = [(1, "c1", "r1"), (2, "c2", "r1"), (3, "c2", "r1"), (4, "c3", "r2")]
     return spark.createDataFrame(msgs, BROKER_SCHEMA), spark.createDataFrame(subs, SUBS_SCHEMA)
 
@@ -49,6 +50,7 @@ def test_hand_worked_notifications(spark):
 
 
 def test_decoding_rules(spark):
+    # Made-up values for the test, some deliberately malformed.
     values = [
         '{"restaurant_id": "  Up\\u00e9 \\n", "adv_campaign_datetime_start": "5", "adv_campaign_datetime_end": 7.5,'
         ' "datetime_created": 3, "extra": 1}',
