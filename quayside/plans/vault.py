@@ -23,7 +23,7 @@ from quayside.functions.keys import surrogate_key
 from quayside.operators.joins import lookup_join
 from quayside.plans import orders
 from quayside.session import fresh_area
-from quayside.sinks.files import materialize, path_exists, write_batch_once
+from quayside.sinks.files import materialize, path_exists, run_concurrently, write_batch_once
 
 SEQ = "_seq"
 
@@ -184,23 +184,29 @@ def reduction_groups() -> dict[tuple[str, tuple[str, ...]], list[VaultTable]]:
     return groups
 
 
-def reduce_all(messages: DataFrame, lines: DataFrame):
-    """Yield (table spec, reduced rows) for all fourteen tables, one shuffle per group.
+def write_reduced(messages: DataFrame, lines: DataFrame, root: str, batch_id: int) -> None:
+    """Write all fourteen tables' reduced rows as batch ``batch_id``, one shuffle per group.
 
-    The caller consumes each pair before the next is produced; a shared
-    reduction is cached for its group's writes and released after them.
+    Groups run as concurrent jobs; inside a group the shared reduction is
+    cached for its tables' writes and released after them.
     """
-    for (grain, keys), specs in reduction_groups().items():
+    def write_group(keys: tuple[str, str | tuple[str, ...]], specs: list[VaultTable]) -> None:
+        grain, business_keys = keys
         attributes = tuple(dict.fromkeys(a for spec in specs for a in spec.attributes))
-        combined = VaultTable("_group", grain, keys, attributes)
+        combined = VaultTable("_group", grain, business_keys, attributes)
         reduced = combined.reduce(combined.rows(messages, lines))
         shared = len(specs) > 1
         if shared:
             reduced = reduced.persist()
-        for spec in specs:
-            yield spec, reduced.select(*spec.business_keys, *spec.attributes, SEQ)
-        if shared:
-            reduced.unpersist()
+        try:
+            for spec in specs:
+                rows = reduced.select(*spec.business_keys, *spec.attributes, SEQ)
+                write_batch_once(rows, f"{root}/{spec.name}", batch_id)
+        finally:
+            if shared:
+                reduced.unpersist()
+
+    run_concurrently([lambda k=k, g=g: write_group(k, g) for k, g in reduction_groups().items()])
 
 
 class Vault:
@@ -323,8 +329,7 @@ def load_vault(stage: DataFrame, root: str, batch_id: int = 0) -> StoredVault:
     folder ``batch_id``; the current tables fold all loads.
     """
     v = Vault(stage)
-    for spec, reduced in reduce_all(v.messages, v.lines):
-        write_batch_once(reduced, f"{root}/{spec.name}", batch_id)
+    write_reduced(v.messages, v.lines, root, batch_id)
     return StoredVault(stage.sparkSession, root)
 
 

@@ -9,7 +9,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,6 +86,23 @@ def write_batch_once(df: DataFrame, table_path: str, batch_id: int) -> str:
     return target
 
 
+def run_concurrently(writes: Sequence[Callable[[], object]], max_workers: int = 8) -> None:
+    """Run independent writes as concurrent Spark jobs.
+
+    Each write of a micro-batch reads the same persisted input, so their
+    jobs can share the cluster instead of queueing one after another; the
+    first failure is raised after all have finished.
+    """
+    if len(writes) <= 1:
+        for write in writes:
+            write()
+        return
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(writes))) as pool:
+        futures = [pool.submit(write) for write in writes]
+    for future in futures:
+        future.result()
+
+
 def read_batches(spark: SparkSession, table_path: str, schema: str | None = None) -> DataFrame | None:
     """All committed batch folders of a table, or None when nothing was written yet."""
     if not path_exists(spark, table_path):

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from quayside.operators.latest import arrival_order, latest_by_key
 from quayside.plans import marts, orders, vault
 from quayside.session import fresh_area
-from quayside.sinks.files import path_exists, write_batch_once
+from quayside.sinks.files import path_exists, run_concurrently, write_batch_once
 from quayside.sinks.topic import publish
 from quayside.sources.broker import read_topic_stream
 from quayside.sources.tables import read_table, table_path
@@ -80,16 +80,20 @@ def start_staging(spark: SparkSession, raw: DataFrame, entries: DataFrame, chain
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            write_batch_once(orders.malformed_order_messages(batch), chain.path("order_malformed"), batch_id)
             decoded = orders.decode_order_messages(batch).persist()
             landed = decoded.withColumn("_seq", arrival_order(*orders.SEQUENCE))
-            write_batch_once(latest_by_key(landed, ["object_id"], _LANDING_VALUES, F.col("_seq")),
-                             chain.path("order_events"), batch_id)
             enriched_all = orders.enrich(decoded, dims).persist()
-            write_batch_once(orders.enrichment_rejects(enriched_all), chain.path("order_rejects"), batch_id)
             stage = orders.orders_stage(enriched_all)
-            topic_rows = orders.enriched_topic_messages(stage, keep=list(orders.SEQUENCE))
-            publish(topic_rows, batch_id, chain.enriched_topic, topic_kafka)
+            run_concurrently([
+                lambda: write_batch_once(orders.malformed_order_messages(batch), chain.path("order_malformed"),
+                                         batch_id),
+                lambda: write_batch_once(latest_by_key(landed, ["object_id"], _LANDING_VALUES, F.col("_seq")),
+                                         chain.path("order_events"), batch_id),
+                lambda: write_batch_once(orders.enrichment_rejects(enriched_all), chain.path("order_rejects"),
+                                         batch_id),
+                lambda: publish(orders.enriched_topic_messages(stage, keep=list(orders.SEQUENCE)), batch_id,
+                                chain.enriched_topic, topic_kafka),
+            ])
             enriched_all.unpersist()
             decoded.unpersist()
         finally:
@@ -121,10 +125,12 @@ def start_vault(spark: SparkSession, chain: OrderChain, available_now: bool = Tr
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         stage = orders.parse_enriched_topic(batch).persist()
         try:
-            vault.load_vault(stage, chain.path("vault"), batch_id)
             keyed = vault.keyed_orders(stage, keep=["timestamp"])
             rows = vault.keyed_topic_messages(keyed, keep=list(orders.SEQUENCE))
-            publish(rows, batch_id, chain.keyed_topic, topic_kafka)
+            run_concurrently([
+                lambda: vault.load_vault(stage, chain.path("vault"), batch_id),
+                lambda: publish(rows, batch_id, chain.keyed_topic, topic_kafka),
+            ])
         finally:
             stage.unpersist()
 
@@ -138,8 +144,12 @@ def start_marts(spark: SparkSession, chain: OrderChain, available_now: bool = Tr
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         lines = marts.counter_lines(vault.parse_keyed_topic(batch)).persist()
         try:
-            write_batch_once(marts.product_deltas(lines), chain.path("marts/user_product_counters"), batch_id)
-            write_batch_once(marts.category_deltas(lines), chain.path("marts/user_category_counters"), batch_id)
+            run_concurrently([
+                lambda: write_batch_once(marts.product_deltas(lines), chain.path("marts/user_product_counters"),
+                                         batch_id),
+                lambda: write_batch_once(marts.category_deltas(lines), chain.path("marts/user_category_counters"),
+                                         batch_id),
+            ])
         finally:
             lines.unpersist()
 
