@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.checks import failing_columns, null_or_not_positive
 from quayside.operators.joins import lookup_join
-from quayside.sinks.files import write_day_partitions
+from quayside.sinks.files import run_concurrently, write_day_partitions
 from quayside.session import fresh_area
 from quayside.sources.tables import read_table
 
@@ -205,8 +205,11 @@ def write_metrics(metrics: DataFrame, mart_path: str, rejects_path: str) -> Data
     try:
         good = checked.where(F.size("bad_columns") == 0).select(*METRIC_COLUMNS)
         bad = checked.where(F.size("bad_columns") > 0)
-        write_day_partitions(good, mart_path, "date_update", ["date_update", "currency_from"], small=True)
-        write_day_partitions(bad, rejects_path, "date_update", ["date_update", "currency_from"], small=True)
+        run_concurrently([
+            lambda: write_day_partitions(good, mart_path, "date_update", ["date_update", "currency_from"], small=True),
+            lambda: write_day_partitions(bad, rejects_path, "date_update", ["date_update", "currency_from"],
+                                         small=True),
+        ])
     finally:
         checked.unpersist()
     spark = metrics.sparkSession

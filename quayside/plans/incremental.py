@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from quayside.plans import banking
 from quayside.session import fresh_area
-from quayside.sinks.files import path_exists, write_day_partitions
+from quayside.sinks.files import path_exists, run_concurrently, write_day_partitions
 from quayside.sources.settings import cursor_read
 from quayside.sources.tables import read_table
 
@@ -151,10 +151,12 @@ def run_load(spark: SparkSession, source: DataFrame, load: StagingLoad, store: C
     checked = load.checks(batch).persist()
     try:
         folder = batch_folder(start)
-        load.accepted(checked.where(F.size("bad_columns") == 0)) \
-            .write.mode("overwrite").parquet(f"{staged_path}/{folder}")
-        checked.where(F.size("bad_columns") > 0) \
-            .write.mode("overwrite").parquet(f"{rejects_path}/{folder}")
+        accepted = load.accepted(checked.where(F.size("bad_columns") == 0))
+        rejected = checked.where(F.size("bad_columns") > 0)
+        run_concurrently([
+            lambda: accepted.write.mode("overwrite").parquet(f"{staged_path}/{folder}"),
+            lambda: rejected.write.mode("overwrite").parquet(f"{rejects_path}/{folder}"),
+        ])
     finally:
         checked.unpersist()
     if save_cursor:

@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quayside.plans import promo
 from quayside.session import fresh_area
-from quayside.sinks.files import write_batch_once
+from quayside.sinks.files import run_concurrently, write_batch_once
 from quayside.sinks.jdbc import jdbc_append
 from quayside.sinks.topic import publish
 from quayside.sources.broker import read_topic_stream
@@ -44,16 +44,22 @@ class PromoSinks:
 
 
 def deliver_batch(batch: DataFrame, batch_id: int, sinks: PromoSinks) -> None:
-    """Write one computed batch of notifications to the three sinks."""
+    """Write one computed batch of notifications to the three sinks, as concurrent jobs over one cached batch."""
     batch.persist()
-    try:
-        batch.write.mode("overwrite").parquet(sinks.snapshot_path)
-        feedback = promo.with_feedback(batch)
+    feedback = promo.with_feedback(batch)
+
+    def to_feedback() -> None:
         if sinks.feedback_jdbc:
             jdbc_append(feedback, sinks.feedback_jdbc, sinks.feedback_table)
         else:
             write_batch_once(feedback, sinks.feedback_path, batch_id)
-        publish(promo.notification_json(batch), batch_id, sinks.topic_path, sinks.topic_kafka)
+
+    try:
+        run_concurrently([
+            lambda: batch.write.mode("overwrite").parquet(sinks.snapshot_path),
+            to_feedback,
+            lambda: publish(promo.notification_json(batch), batch_id, sinks.topic_path, sinks.topic_kafka),
+        ])
     finally:
         batch.unpersist()
 
