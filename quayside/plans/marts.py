@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from quayside.operators.joins import lookup_join
 from quayside.plans import orders, vault
 from quayside.session import fresh_area
-from quayside.sinks.files import materialize, write_batch_once
+from quayside.sinks.files import write_batch_once
 
 SEQ = vault.SEQ
 
@@ -140,9 +140,7 @@ def category_counters_from_vault(lines: DataFrame, tables: dict[str, DataFrame])
 # ---------------------------------------------------------------- jobs over a data folder
 
 def _stage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The enriched messages, written once to this run's work area and read back."""
-    stage = orders.orders_stage(orders.build_stage(spark, tables_dir))
-    return materialize(stage, f"{fresh_area(spark, 'orders_stage')}/orders_stage")
+    return orders.orders_stage(orders.build_stage(spark, tables_dir))
 
 
 def _stage_keyed(stage: DataFrame) -> DataFrame:

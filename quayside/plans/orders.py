@@ -8,6 +8,8 @@ reason instead of stopping the job.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,9 @@ from quayside.operators.joins import lookup_join
 from quayside.operators.latest import arrival_order, latest_by_key
 from quayside.sources.documents import menu_lookup, restaurant_documents, restaurant_menus, user_profiles
 from quayside.sources.settings import parse_cursor_text
-from quayside.sources.tables import read_table
+from quayside.session import shared_root
+from quayside.sinks.files import committed_versions
+from quayside.sources.tables import input_fingerprint, read_table, table_path
 
 MONEY = "decimal(19,5)"
 ORDER_SCHEMA = (
@@ -211,12 +215,30 @@ def load_order_inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame,
     return read_table(spark, tables_dir, "order_messages"), read_table(spark, tables_dir, "cache_entries")
 
 
-def build_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
+def compute_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decode and enrich all order messages; rows carry ``reason`` (null = published)."""
     messages, entries = load_order_inputs(spark, tables_dir)
     return enrich(decode_order_messages(messages), OrderDimensions(entries))
 
 
+def build_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The staging output for the current version of the order topic and the document store.
+
+    It is written once per version of its inputs to the shared folder and
+    read by every downstream order job, as the vault and marts would read
+    the enriched topic: decoding and enrichment run once, not once per job.
+    """
+    inputs = [table_path(tables_dir, "order_messages"), table_path(tables_dir, "cache_entries")]
+    name = f"orders_stage-{input_fingerprint(spark, inputs)}"
+    root = shared_root(spark)
+    done = committed_versions(spark, f"{root}/{name}-*")
+    if done:
+        return spark.read.parquet(done[0])
+    path = f"{root}/{name}-{uuid.uuid4().hex[:8]}"
+    compute_stage(spark, tables_dir).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def order_message_decode_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decode_order_messages(read_table(spark, tables_dir, "order_messages"))
 

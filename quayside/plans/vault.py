@@ -23,7 +23,7 @@ from quayside.functions.keys import surrogate_key
 from quayside.operators.joins import lookup_join
 from quayside.plans import orders
 from quayside.session import fresh_area
-from quayside.sinks.files import materialize, path_exists, run_concurrently, write_batch_once
+from quayside.sinks.files import path_exists, run_concurrently, write_batch_once
 
 SEQ = "_seq"
 
@@ -380,8 +380,7 @@ def order_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _written_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    stage = orders.orders_stage(orders.build_stage(spark, tables_dir))
-    return materialize(stage, f"{fresh_area(spark, 'orders_stage')}/orders_stage")
+    return orders.orders_stage(orders.build_stage(spark, tables_dir))
 
 
 def order_line_hub_keys_job(spark: SparkSession, tables_dir: str) -> DataFrame:

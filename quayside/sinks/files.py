@@ -113,6 +113,16 @@ def read_batches(spark: SparkSession, table_path: str, schema: str | None = None
     return reader.parquet(table_path)
 
 
+def committed_versions(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching the glob ``pattern`` whose write finished, in name order."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(hpath) or []
+    names = sorted(st.getPath().toString() for st in found if st.isDirectory())
+    return [n for n in names if is_committed(spark, n)]
+
+
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to ``path`` and read it back, cutting its lineage.
 
