@@ -10,15 +10,16 @@ currency with that day's rate.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.checks import failing_columns, null_or_not_positive
 from quayside.operators.joins import lookup_join
-from quayside.sinks.files import run_concurrently, write_day_partitions
-from quayside.session import fresh_area
-from quayside.sources.tables import read_table
+from quayside.session import fresh_area, shared_root
+from quayside.sinks.files import committed_versions, mark_committed, run_concurrently, write_day_partitions
+from quayside.sources.tables import input_fingerprint, read_table, table_path
 
 BASE_CURRENCY = 420  # currency code of the dollar, the mart's base currency
 
@@ -372,12 +373,38 @@ def converted_transactions_job(spark: SparkSession, tables_dir: str) -> DataFram
     return converted_transactions(t, c).drop("tx_day", "country", "term")
 
 
+def staged_tables(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
+    """Day-partitioned staging tables of transactions and rates for the current inputs.
+
+    Written once per version of the source tables to the shared folder
+    (time-sorted within each day) and reused by later jobs of the session.
+    """
+    inputs = [table_path(tables_dir, "transactions"), table_path(tables_dir, "currencies")]
+    name = f"banking_stage-{input_fingerprint(spark, inputs)}"
+    root = shared_root(spark)
+    done = committed_versions(spark, f"{root}/{name}-*")
+    if done:
+        base = done[0]
+    else:
+        base = f"{root}/{name}-{uuid.uuid4().hex[:8]}"
+        t, c = _load_inputs(spark, tables_dir)
+        write_day_partitions(staged_transactions(t).withColumn("day", F.to_date("transaction_dt")),
+                             f"{base}/transactions", "day", ["transaction_dt", "operation_id"])
+        write_day_partitions(staged_currencies(c).withColumn("day", F.to_date("date_update")),
+                             f"{base}/currencies", "day", ["date_update"])
+        mark_committed(spark, base)
+    return f"{base}/transactions", f"{base}/currencies"
+
+
 def global_metrics_day_job(spark: SparkSession, tables_dir: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
-    """Compute one run date's metrics and write them to a fresh mart (rejects aside)."""
-    t, c = _load_inputs(spark, tables_dir)
+    """One run date's metrics from the staging tables, written to a fresh mart (rejects aside).
+
+    Only the previous day's partitions of the staged tables are read.
+    """
+    staged_tx, staged_rates = staged_tables(spark, tables_dir)
     area = fresh_area(spark, "global_metrics")
-    return write_metrics(global_metrics_for_day(t, c, run_date), f"{area}/global_metrics",
-                         f"{area}/global_metrics_rej")
+    return global_metrics_load(spark, staged_tx, staged_rates, f"{area}/global_metrics",
+                               f"{area}/global_metrics_rej", run_date)
 
 
 def global_metrics_backfill_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -113,6 +113,12 @@ def read_batches(spark: SparkSession, table_path: str, schema: str | None = None
     return reader.parquet(table_path)
 
 
+def mark_committed(spark: SparkSession, path: str) -> None:
+    """Create ``<path>/_SUCCESS`` once every table under ``path`` is written."""
+    fs, hpath = _fs_path(spark, f"{path.rstrip('/')}/_SUCCESS")
+    fs.create(hpath, True).close()
+
+
 def committed_versions(spark: SparkSession, pattern: str) -> list[str]:
     """Folders matching the glob ``pattern`` whose write finished, in name order."""
     jvm = spark.sparkContext._jvm
