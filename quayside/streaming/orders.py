@@ -55,7 +55,6 @@ class OrderChain:
         return self.path(f"checkpoints/{stage}")
 
 
-
 def _mkdirs(spark: SparkSession, path: str) -> None:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from quayside.plans import banking, incremental, incremental_sql
 from quayside.sources.settings import cursor_read
 from tests.compare import rows_match
-from tests.conftest import duck_for, duck_rows, write_table
-from tests.test_banking import RATE_SCHEMA, TX_SCHEMA
+from tests.conftest import duck_for, duck_rows
+from tests.test_banking import TX_SCHEMA
 
 SETTINGS_SCHEMA = "id string, workflow_key string, workflow_settings string"
 
