@@ -75,22 +75,26 @@ def restaurant_subscriber_counts(subscribers: DataFrame) -> DataFrame:
     return rows.groupBy("restaurant_id").agg(F.count_distinct("client_id").alias("subscribers"))
 
 
-def pair_with_subscribers(active: DataFrame, subscribers: DataFrame) -> DataFrame:
+def pair_with_subscribers(active: DataFrame, subscribers: DataFrame, distinct: bool = False) -> DataFrame:
     """Inner join of active messages with distinct subscriptions on restaurant id.
 
     The message side is broadcast when its row count is small, so the
     subscriber table is scanned in place and a restaurant holding a tenth
     of all subscriptions costs nothing extra; otherwise the subscriber rows
     are salted over many tasks and the messages copied to each salt.
+    ``distinct=True`` says the subscriptions are already one row per pair
+    (as the stream's cached table is), which saves a shuffle per batch.
     """
-    subs = subscriber_dedup(subscribers).where(F.col("restaurant_id").isNotNull())
+    subs = subscribers if distinct else subscriber_dedup(subscribers)
+    subs = subs.where(F.col("restaurant_id").isNotNull())
     msgs = active.where(F.col("restaurant_id").isNotNull())
     return lookup_join(subs, msgs, ["restaurant_id"], "inner", max_broadcast_rows=500_000)
 
 
-def notifications(active: DataFrame, subscribers: DataFrame, now: int | Column | None = REPORT_INSTANT) -> DataFrame:
+def notifications(active: DataFrame, subscribers: DataFrame, now: int | Column | None = REPORT_INSTANT,
+                  distinct: bool = False) -> DataFrame:
     """One notification per active message and subscriber of its restaurant."""
-    paired = pair_with_subscribers(active, subscribers)
+    paired = pair_with_subscribers(active, subscribers, distinct)
     return paired.select(*CAMPAIGN_FIELDS, "client_id",
                          as_instant(now).alias("trigger_datetime_created"))
 

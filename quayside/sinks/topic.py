@@ -18,7 +18,9 @@ def publish(messages: DataFrame, batch_id: int, path: str | None = None,
     Kafka delivery is at-least-once; the folder form writes each batch once.
     """
     if is_kafka(kafka_options):
-        messages.write.format("kafka").options(**dict(kafka_options)).save()
+        # Only the message itself goes to Kafka; a "partition" column would pick the target partition.
+        columns = [c for c in ("key", "value") if c in messages.columns]
+        messages.select(*columns).write.format("kafka").options(**dict(kafka_options)).save()
         return
     if path is None:
         raise ValueError("a topic needs a path or Kafka options")

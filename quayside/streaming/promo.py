@@ -80,7 +80,8 @@ def start_promo_stream(messages: DataFrame, subscribers: DataFrame, sinks: Promo
         at: Column = promo.as_instant(now)
         rows = (batch if now is not None else promo.active_campaigns(batch, at)).persist()
         try:
-            deliver_batch(promo.notifications(rows, cached, at), batch_id, sinks)
+            notes = promo.notifications(rows, cached, at, distinct=not refresh_subscribers)
+            deliver_batch(notes, batch_id, sinks)
         finally:
             rows.unpersist()
 
