@@ -185,13 +185,14 @@ def _load_inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataF
     return read_table(spark, tables_dir, "transactions"), read_table(spark, tables_dir, "currencies")
 
 
-def _conversion(spark: SparkSession, tables_dir: str, eligible_filter: Column | None = None) -> DataFrame:
-    transactions, currencies = _load_inputs(spark, tables_dir)
-    eligible = eligible_transactions(staged_transactions(transactions))
-    rates = base_rates(staged_currencies(currencies))
-    if eligible_filter is not None:
-        eligible = eligible.where(eligible_filter)
-    return convert(eligible, rates)
+def _staged_inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The staged transactions and rates (see :func:`staged_tables`), without the day column.
+
+    Staging is idempotent, so the report functions may stage these rows
+    again; the checks then pass every row.
+    """
+    tx, rates = staged_tables(spark, tables_dir)
+    return spark.read.parquet(tx).drop("day"), spark.read.parquet(rates).drop("day")
 
 
 # ---------------------------------------------------------------- the mart
@@ -369,7 +370,7 @@ def currency_rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def converted_transactions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t, c = _load_inputs(spark, tables_dir)
+    t, c = _staged_inputs(spark, tables_dir)
     return converted_transactions(t, c).drop("tx_day", "country", "term")
 
 
@@ -409,47 +410,47 @@ def global_metrics_day_job(spark: SparkSession, tables_dir: str, run_date: dt.da
 
 def global_metrics_backfill_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every run date in one job, each date's mart partition overwritten."""
-    t, c = _load_inputs(spark, tables_dir)
+    t, c = _staged_inputs(spark, tables_dir)
     area = fresh_area(spark, "global_metrics")
     return write_metrics(global_metrics_all_days(t, c), f"{area}/global_metrics", f"{area}/global_metrics_rej")
 
 
 def global_metrics_rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t, c = _load_inputs(spark, tables_dir)
+    t, c = _staged_inputs(spark, tables_dir)
     checked = metric_checks(global_metrics_all_days(t, c))
     return checked.where(F.size("bad_columns") > 0).select("date_update", "currency_from", "bad_columns")
 
 
 def missing_rate_days_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return missing_rate_days(*_load_inputs(spark, tables_dir))
+    return missing_rate_days(*_staged_inputs(spark, tables_dir))
 
 
 def country_daily_volume_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return country_daily_volume(converted_transactions(*_load_inputs(spark, tables_dir)))
+    return country_daily_volume(converted_transactions(*_staged_inputs(spark, tables_dir)))
 
 
 def account_daily_activity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return account_daily_activity(converted_transactions(*_load_inputs(spark, tables_dir)))
+    return account_daily_activity(converted_transactions(*_staged_inputs(spark, tables_dir)))
 
 
 def top_senders_per_day_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return top_senders_per_day(account_daily_activity(converted_transactions(*_load_inputs(spark, tables_dir))))
+    return top_senders_per_day(account_daily_activity(converted_transactions(*_staged_inputs(spark, tables_dir))))
 
 
 def chargeback_share_daily_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return chargeback_share_daily(staged_transactions(read_table(spark, tables_dir, "transactions")))
+    return chargeback_share_daily(_staged_inputs(spark, tables_dir)[0])
 
 
 def transaction_type_daily_mix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return transaction_type_daily_mix(staged_transactions(read_table(spark, tables_dir, "transactions")))
+    return transaction_type_daily_mix(_staged_inputs(spark, tables_dir)[0])
 
 
 def operation_final_status_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return operation_final_status(staged_transactions(read_table(spark, tables_dir, "transactions")))
+    return operation_final_status(_staged_inputs(spark, tables_dir)[0])
 
 
 def approx_amount_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return approx_amount_quantiles(staged_transactions(read_table(spark, tables_dir, "transactions")))
+    return approx_amount_quantiles(_staged_inputs(spark, tables_dir)[0])
 
 
 def transaction_key_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
