@@ -54,8 +54,10 @@ def decode_order_messages(messages: DataFrame) -> DataFrame:
     """
     value = utf8(F.col("value"))
     doc = F.from_json(value, ORDER_SCHEMA)
+    # Kafka gives a zone-aware arrival time; tables and folder topics keep UTC wall-clock time.
     rows = messages.select(
-        "partition", "offset", "timestamp", utf8(F.col("key")).alias("key"),
+        "partition", "offset", F.col("timestamp").cast("timestamp_ntz").alias("timestamp"),
+        utf8(F.col("key")).alias("key"),
         F.when(is_json_object(value), doc).alias("doc"), value.alias("value_text"))
     rows = rows.where(F.col("doc.object_id").isNotNull())
     p = F.col("doc.payload")
