@@ -13,7 +13,6 @@ from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -103,16 +102,6 @@ def run_concurrently(writes: Sequence[Callable[[], object]], max_workers: int =
         future.result()
 
 
-def read_batches(spark: SparkSession, table_path: str, schema: str | None = None) -> DataFrame | None:
-    """All committed batch folders of a table, or None when nothing was written yet."""
-    if not path_exists(spark, table_path):
-        return None
-    reader = spark.read
-    if schema:
-        reader = reader.schema(schema)
-    return reader.parquet(table_path)
-
-
 def mark_committed(spark: SparkSession, path: str) -> None:
     """Create ``<path>/_SUCCESS`` once every table under ``path`` is written."""
     fs, hpath = _fs_path(spark, f"{path.rstrip('/')}/_SUCCESS")
@@ -127,23 +116,3 @@ def committed_versions(spark: SparkSession, pattern: str) -> list[str]:
     found = fs.globStatus(hpath) or []
     names = sorted(st.getPath().toString() for st in found if st.isDirectory())
     return [n for n in names if is_committed(spark, n)]
-
-
-def materialize(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to ``path`` and read it back, cutting its lineage.
-
-    Used where one result feeds several branches of a job: each branch
-    reads the files instead of recomputing the whole plan, a lost executor
-    costs a file re-read rather than a recomputation, and no cache outlives
-    the job.
-    """
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
-def empty_like(spark: SparkSession, schema) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
-def with_day(df: DataFrame, ts_col: str, day_col: str = "day") -> DataFrame:
-    return df.withColumn(day_col, F.to_date(ts_col))

@@ -76,3 +76,11 @@ def test_salted_join_spreads_a_hot_key(spark):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert hot_tasks > 1
+
+
+def test_upsert_keeps_the_latest_values_including_nulls(spark):
+    from quayside.operators.latest import upsert
+    target = spark.createDataFrame([(1, "a", 1), (2, "b", 1)], "k int, v string, seq int")
+    batch = spark.createDataFrame([(1, None, 2), (3, "c", 2), (2, "old", 0)], "k int, v string, seq int")
+    got = sorted(tuple(r) for r in upsert(target, batch, ["k"], ["v"], "seq").collect())
+    assert got == [(1, None, 2), (2, "b", 1), (3, "c", 2)]
