@@ -160,3 +160,20 @@ def test_histogram_high_water_mark_equals_top_n(spark, sf001):
                                                         limit) == top_n
     assert incremental.high_water_mark(source, "transaction_dt", after, 10**9) == \
         newer.agg(F.max("transaction_dt")).first()[0]
+
+
+def test_day_partitioned_files_are_time_sorted(spark, sf001):
+    import glob
+    import os
+
+    import pyarrow.parquet as pq
+    written = incremental.transactions_day_partitioned_write_job(spark, sf001)
+    root = written.inputFiles()[0].split("/day=")[0].replace("file://", "")
+    files = glob.glob(os.path.join(root, "day=*", "*.parquet"))
+    assert files
+    for path in files:
+        table = pq.read_table(path, columns=["transaction_dt", "operation_id"])
+        keys = list(zip(table.column("transaction_dt").to_pylist(), table.column("operation_id").to_pylist()))
+        assert keys == sorted(keys), path
+        day = os.path.basename(os.path.dirname(path)).split("=")[1]
+        assert all(str(k[0].date()) == day for k in keys)
