@@ -170,7 +170,7 @@ def _search(phrases: Phrases, near: int | None):
     return of_partition
 
 
-def _by_words(batch: pa.RecordBatch, limit: int = 1_000_000) -> Iterator[pa.RecordBatch]:
+def _by_words(batch: pa.RecordBatch, limit: int = 250_000) -> Iterator[pa.RecordBatch]:
     piece = np.cumsum(batch["n_words"].to_numpy()) // limit
     cuts = [0, *(np.flatnonzero(np.diff(piece)) + 1).tolist(), batch.num_rows]
     return (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:]) if b > a)
