@@ -6,13 +6,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# Spark accepts single quotes and NaN unless told otherwise.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def is_json_object(text: Column) -> Column:
-    """True when ``text`` holds one complete JSON object.
+    """True when ``text`` holds one complete JSON object and nothing else.
 
-    ``json_object_keys`` is null for invalid JSON and for JSON that is not an
-    object; the closing-brace test catches text trailing after an object.
+    A parser stops after the first value, so text behind it would go unseen.
+    Only a single value can stand both as the one element of a list and as
+    the value of a member, and both readings must succeed.
     """
-    return F.coalesce(F.json_object_keys(text).isNotNull() & text.rlike(r"\}\s*\z"), F.lit(False))
+    in_list = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", STRICT)
+    in_member = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "map<string,string>", STRICT)
+    return F.coalesce(text.rlike(r"\A\s*\{") & in_list.isNotNull() & in_member.isNotNull(), F.lit(False))
 
 
 def has_member(text: Column, name: str) -> Column:
@@ -21,5 +28,5 @@ def has_member(text: Column, name: str) -> Column:
 
 
 def utf8(binary: Column) -> Column:
-    """Bytes read as UTF-8 text (null stays null)."""
-    return F.decode(binary, "UTF-8")
+    """Bytes read as UTF-8 text; bytes that aren't valid become replacement characters, null stays null."""
+    return F.make_valid_utf8(binary.cast("string"))

@@ -13,7 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_BROADCAST_ROWS = 2_000_000
 DEFAULT_SALT_BUCKETS = 32
 
 
@@ -32,17 +31,11 @@ def salted_join(fact: DataFrame, dim: DataFrame, on: Sequence[str], how: str = "
 
 
 def lookup_join(fact: DataFrame, dim: DataFrame, on: Sequence[str], how: str = "left",
-                max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
                 salt_buckets: int = DEFAULT_SALT_BUCKETS) -> DataFrame:
-    """Join ``fact`` with a dimension, broadcasting it only when it is small.
+    """Join ``fact`` with a dimension whose keys are hot, spread by :func:`salted_join`.
 
-    Counting the dimension is one cheap job; it proves the bound that makes
-    the broadcast safe. Larger dimensions go through :func:`salted_join`,
-    or, with ``salt_buckets=0`` (keys known not to be hot), through a plain
-    shuffle join that adaptive execution may still split when skewed.
+    ``salt_buckets=0`` says that no key is hot: a plain join. Either way
+    Spark broadcasts the dimension if its bytes allow it, when it plans or
+    once it has seen the shuffled size.
     """
-    if dim.count() <= max_broadcast_rows:
-        return fact.join(F.broadcast(dim), list(on), how)
-    if not salt_buckets:
-        return fact.join(dim, list(on), how)
-    return salted_join(fact, dim, on, how, salt_buckets)
+    return salted_join(fact, dim, on, how, salt_buckets) if salt_buckets else fact.join(dim, list(on), how)

@@ -10,16 +10,15 @@ currency with that day's rate.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.checks import failing_columns, null_or_not_positive
 from quayside.operators.joins import lookup_join
-from quayside.session import fresh_area, shared_root
-from quayside.sinks.files import committed_versions, mark_committed, run_concurrently, write_day_partitions
-from quayside.sources.tables import input_fingerprint, read_table, table_path
+from quayside.session import fresh_area
+from quayside.sinks.files import run_concurrently, write_day_partitions
+from quayside.sources.tables import read_table
 
 BASE_CURRENCY = 420  # currency code of the dollar, the mart's base currency
 
@@ -36,11 +35,6 @@ UUID_PATTERN = r"\A[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[
 
 ELIGIBLE_STATUSES = ["done", "chargeback"]
 
-# Rates are multiplied as decimal(18,10) so that sums are exact and do not
-# depend on the order Spark adds them; the result is cast to double once.
-_RATE_DECIMAL = "decimal(18,10)"
-_AMOUNT_DECIMAL = "decimal(19,0)"
-
 METRIC_COLUMNS = [
     "date_update", "currency_from", "amount_total", "cnt_transactions",
     "avg_transactions_per_account", "cnt_accounts_make_transactions",
@@ -121,18 +115,17 @@ def eligible_transactions(staged: DataFrame) -> DataFrame:
 
 
 def signed_term(base: int = BASE_CURRENCY) -> Column:
-    """amount x rate (no rate for the base currency), negated for chargebacks, as an exact decimal."""
-    amount = F.col("amount").cast(_AMOUNT_DECIMAL)
+    """amount x rate (no rate for the base currency), negated for chargebacks, as a double."""
+    amount = F.col("amount").cast("double")
     converted = F.when(F.col("currency_code") == base, amount).otherwise(
-        amount * F.col("rate").try_cast(_RATE_DECIMAL))
+        amount * F.col("rate"))
     return F.when(F.col("status") == "chargeback", -converted).otherwise(converted)
 
 
 def convert(eligible: DataFrame, rates: DataFrame, base: int = BASE_CURRENCY) -> DataFrame:
     """Pair each eligible row with every same-day base rate of its currency (left join).
 
-    The rate table is one row per day and currency pair, so it is broadcast
-    after a size check; a transaction with two rates that day appears twice.
+    A day's transactions share a few keys, so the join is salted; a transaction with two rates that day appears twice.
     """
     joined = lookup_join(eligible, rates, ["currency_code", "tx_day"], "left")
     return joined.withColumn("term", signed_term(base))
@@ -185,39 +178,37 @@ def _load_inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataF
     return read_table(spark, tables_dir, "transactions"), read_table(spark, tables_dir, "currencies")
 
 
-def _staged_inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The staged transactions and rates (see :func:`staged_tables`), without the day column.
-
-    Staging is idempotent, so the report functions may stage these rows
-    again; the checks then pass every row.
-    """
-    tx, rates = staged_tables(spark, tables_dir)
-    return spark.read.parquet(tx).drop("day"), spark.read.parquet(rates).drop("day")
-
-
 # ---------------------------------------------------------------- the mart
 
-def write_metrics(metrics: DataFrame, mart_path: str, rejects_path: str) -> DataFrame:
-    """Write metric rows to the mart by run date, overwriting each date written.
+def write_metrics(metrics: DataFrame, mart_path: str, rejects_path: str,
+                  run_dates: list[dt.date] | None = None) -> DataFrame:
+    """Replace run dates of the mart and of its reject table with ``metrics``; return their rows.
 
     Rows that break the mart's constraints go to the reject table instead of
-    failing the write. Returns the mart and reject rows read back.
+    failing the write. ``run_dates`` are the dates of ``metrics`` unless
+    given; a date that has no rows for one of the tables is emptied there, so
+    a rerun leaves nothing of an earlier run.
     """
+    spark = metrics.sparkSession
     checked = metric_checks(metrics).persist()
+    tables = ((mart_path, F.size("bad_columns") == 0, METRIC_COLUMNS), (rejects_path, F.size("bad_columns") > 0, checked.columns))
     try:
-        good = checked.where(F.size("bad_columns") == 0).select(*METRIC_COLUMNS)
-        bad = checked.where(F.size("bad_columns") > 0)
-        run_concurrently([
-            lambda: write_day_partitions(good, mart_path, "date_update", ["date_update", "currency_from"], small=True),
-            lambda: write_day_partitions(bad, rejects_path, "date_update", ["date_update", "currency_from"],
-                                         small=True),
-        ])
+        if run_dates is None:
+            run_dates = [row[0] for row in checked.select("date_update").distinct().collect()]
+
+        def replace(path: str, chosen: Column, columns: list[str]) -> None:
+            rows = checked.where(chosen).select(*columns)
+            write_day_partitions(rows, path, "date_update", ["date_update", "currency_from"], small=True)
+            filled = {row[0] for row in rows.select("date_update").distinct().collect()}
+            for date in set(run_dates) - filled:
+                rows.where("false").drop("date_update").write.mode("overwrite").parquet(f"{path}/date_update={date}")
+
+        run_concurrently([lambda table=table: replace(*table) for table in tables])
     finally:
         checked.unpersist()
-    spark = metrics.sparkSession
-    mart = spark.read.schema(good.schema).parquet(mart_path)
-    rej = spark.read.schema(bad.schema).parquet(rejects_path)
-    return mart.select(*METRIC_COLUMNS).unionByName(rej.select(*METRIC_COLUMNS))
+    stored = [spark.read.schema(checked.select(*columns).schema).parquet(path).select(*METRIC_COLUMNS)
+              for path, _, columns in tables]
+    return stored[0].unionByName(stored[1]).where(F.col("date_update").isin(run_dates))
 
 
 def global_metrics_for_day(transactions: DataFrame, currencies: DataFrame, run_date: dt.date,
@@ -243,7 +234,7 @@ def global_metrics_load(spark: SparkSession, staged_transactions_path: str, stag
     tx = spark.read.parquet(staged_transactions_path).where(F.col("day") == day).drop("day")
     rates = spark.read.parquet(staged_currencies_path).where(F.col("day") == day).drop("day")
     metrics = daily_metrics(convert(eligible_transactions(tx), base_rates(rates, base), base))
-    return write_metrics(metrics, mart_path, rejects_path)
+    return write_metrics(metrics, mart_path, rejects_path, [run_date])
 
 
 def global_metrics_all_days(transactions: DataFrame, currencies: DataFrame, base: int = BASE_CURRENCY) -> DataFrame:
@@ -352,7 +343,7 @@ def missing_rate_days(transactions: DataFrame, currencies: DataFrame, base: int
     counts = eligible.groupBy("tx_day", "currency_code").agg(F.count(F.lit(1)).alias("transactions"))
     usable = base_rates(staged_currencies(currencies), base).where(F.col("rate").isNotNull()) \
         .select("currency_code", "tx_day").distinct()
-    missing = counts.join(F.broadcast(usable), ["tx_day", "currency_code"], "left_anti")
+    missing = counts.join(usable, ["tx_day", "currency_code"], "left_anti")
     return missing.select(F.col("tx_day").alias("day"), "currency_code", "transactions")
 
 
@@ -370,87 +361,60 @@ def currency_rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def converted_transactions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t, c = _staged_inputs(spark, tables_dir)
+    t, c = _load_inputs(spark, tables_dir)
     return converted_transactions(t, c).drop("tx_day", "country", "term")
 
 
-def staged_tables(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
-    """Day-partitioned staging tables of transactions and rates for the current inputs.
-
-    Written once per version of the source tables to the shared folder
-    (time-sorted within each day) and reused by later jobs of the session.
-    """
-    inputs = [table_path(tables_dir, "transactions"), table_path(tables_dir, "currencies")]
-    name = f"banking_stage-{input_fingerprint(spark, inputs)}"
-    root = shared_root(spark)
-    done = committed_versions(spark, f"{root}/{name}-*")
-    if done:
-        base = done[0]
-    else:
-        base = f"{root}/{name}-{uuid.uuid4().hex[:8]}"
-        t, c = _load_inputs(spark, tables_dir)
-        write_day_partitions(staged_transactions(t).withColumn("day", F.to_date("transaction_dt")),
-                             f"{base}/transactions", "day", ["transaction_dt", "operation_id"])
-        write_day_partitions(staged_currencies(c).withColumn("day", F.to_date("date_update")),
-                             f"{base}/currencies", "day", ["date_update"])
-        mark_committed(spark, base)
-    return f"{base}/transactions", f"{base}/currencies"
-
-
 def global_metrics_day_job(spark: SparkSession, tables_dir: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
-    """One run date's metrics from the staging tables, written to a fresh mart (rejects aside).
-
-    Only the previous day's partitions of the staged tables are read.
-    """
-    staged_tx, staged_rates = staged_tables(spark, tables_dir)
+    """One run date's metrics from the previous day's rows, written to a fresh mart (rejects aside)."""
     area = fresh_area(spark, "global_metrics")
-    return global_metrics_load(spark, staged_tx, staged_rates, f"{area}/global_metrics",
-                               f"{area}/global_metrics_rej", run_date)
+    return write_metrics(global_metrics_for_day(*_load_inputs(spark, tables_dir), run_date),
+                         f"{area}/global_metrics", f"{area}/global_metrics_rej", [run_date])
 
 
 def global_metrics_backfill_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every run date in one job, each date's mart partition overwritten."""
-    t, c = _staged_inputs(spark, tables_dir)
+    t, c = _load_inputs(spark, tables_dir)
     area = fresh_area(spark, "global_metrics")
     return write_metrics(global_metrics_all_days(t, c), f"{area}/global_metrics", f"{area}/global_metrics_rej")
 
 
 def global_metrics_rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t, c = _staged_inputs(spark, tables_dir)
+    t, c = _load_inputs(spark, tables_dir)
     checked = metric_checks(global_metrics_all_days(t, c))
     return checked.where(F.size("bad_columns") > 0).select("date_update", "currency_from", "bad_columns")
 
 
 def missing_rate_days_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return missing_rate_days(*_staged_inputs(spark, tables_dir))
+    return missing_rate_days(*_load_inputs(spark, tables_dir))
 
 
 def country_daily_volume_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return country_daily_volume(converted_transactions(*_staged_inputs(spark, tables_dir)))
+    return country_daily_volume(converted_transactions(*_load_inputs(spark, tables_dir)))
 
 
 def account_daily_activity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return account_daily_activity(converted_transactions(*_staged_inputs(spark, tables_dir)))
+    return account_daily_activity(converted_transactions(*_load_inputs(spark, tables_dir)))
 
 
 def top_senders_per_day_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return top_senders_per_day(account_daily_activity(converted_transactions(*_staged_inputs(spark, tables_dir))))
+    return top_senders_per_day(account_daily_activity(converted_transactions(*_load_inputs(spark, tables_dir))))
 
 
 def chargeback_share_daily_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return chargeback_share_daily(_staged_inputs(spark, tables_dir)[0])
+    return chargeback_share_daily(staged_transactions(read_table(spark, tables_dir, "transactions")))
 
 
 def transaction_type_daily_mix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return transaction_type_daily_mix(_staged_inputs(spark, tables_dir)[0])
+    return transaction_type_daily_mix(staged_transactions(read_table(spark, tables_dir, "transactions")))
 
 
 def operation_final_status_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return operation_final_status(_staged_inputs(spark, tables_dir)[0])
+    return operation_final_status(staged_transactions(read_table(spark, tables_dir, "transactions")))
 
 
 def approx_amount_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return approx_amount_quantiles(_staged_inputs(spark, tables_dir)[0])
+    return approx_amount_quantiles(staged_transactions(read_table(spark, tables_dir, "transactions")))
 
 
 def transaction_key_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -186,12 +186,11 @@ class StagingArea:
 
 
 def catch_up(area: StagingArea, source: DataFrame, load: StagingLoad, table: str,
-             limit: int | None = None, max_runs: int = 100_000) -> DataFrame:
+             limit: int | None = None) -> DataFrame:
     """Repeat the load until a run finds no rows; return everything staged."""
     store = area.cursors
-    for _ in range(max_runs):
-        if run_load(area.spark, source, load, store, area.staged(table), area.rejects(table), limit) is None:
-            break
+    while run_load(area.spark, source, load, store, area.staged(table), area.rejects(table), limit) is not None:
+        pass
     if not path_exists(area.spark, area.staged(table)):
         return load.accepted(load.checks(source).where(F.lit(False)))
     return read_staged(area.spark, area.staged(table))

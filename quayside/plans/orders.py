@@ -8,8 +8,6 @@ reason instead of stopping the job.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,9 +16,8 @@ from quayside.operators.joins import lookup_join
 from quayside.operators.latest import arrival_order, latest_by_key
 from quayside.sources.documents import menu_lookup, restaurant_documents, restaurant_menus, user_profiles
 from quayside.sources.settings import parse_cursor_text
-from quayside.session import shared_root
-from quayside.sinks.files import committed_versions
-from quayside.sources.tables import input_fingerprint, read_table, table_path
+from quayside.session import fresh_area
+from quayside.sources.tables import read_table
 
 MONEY = "decimal(19,5)"
 ORDER_SCHEMA = (
@@ -158,7 +155,7 @@ def enrich(decoded: DataFrame, dims: OrderDimensions) -> DataFrame:
     with_rest = lookup_join(with_user, dims.restaurants, ["_restaurant_id"], "left")
     lines = with_rest.select("*", F.posexplode_outer("items").alias("_pos", "_item")).drop("items") \
         .withColumn("_item_id", F.col("_item.id"))
-    matched = lookup_join(lines, dims.menu, ["_restaurant_id", "_item_id"], "left")
+    matched = lookup_join(lines, dims.menu, ["_restaurant_id", "_item_id"], "left", salt_buckets=0)
     product = F.when(F.col("_pos").isNotNull(), F.struct(
         F.col("_pos").alias("pos"), F.col("_item.id").alias("id"), F.col("_item.price").alias("price"),
         F.col("_item.quantity").alias("quantity"), F.col("menu_name").alias("name"),
@@ -224,19 +221,8 @@ def compute_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The staging output for the current version of the order topic and the document store.
-
-    It is written once per version of its inputs to the shared folder and
-    read by every downstream order job, as the vault and marts would read
-    the enriched topic: decoding and enrichment run once, not once per job.
-    """
-    inputs = [table_path(tables_dir, "order_messages"), table_path(tables_dir, "cache_entries")]
-    name = f"orders_stage-{input_fingerprint(spark, inputs)}"
-    root = shared_root(spark)
-    done = committed_versions(spark, f"{root}/{name}-*")
-    if done:
-        return spark.read.parquet(done[0])
-    path = f"{root}/{name}-{uuid.uuid4().hex[:8]}"
+    """The staging output as a table of this run, since vault and mart jobs read it several times."""
+    path = fresh_area(spark, "orders-stage")
     compute_stage(spark, tables_dir).write.parquet(path)
     return spark.read.parquet(path)
 

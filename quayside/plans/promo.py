@@ -78,17 +78,15 @@ def restaurant_subscriber_counts(subscribers: DataFrame) -> DataFrame:
 def pair_with_subscribers(active: DataFrame, subscribers: DataFrame, distinct: bool = False) -> DataFrame:
     """Inner join of active messages with distinct subscriptions on restaurant id.
 
-    The message side is broadcast when its row count is small, so the
-    subscriber table is scanned in place and a restaurant holding a tenth
-    of all subscriptions costs nothing extra; otherwise the subscriber rows
-    are salted over many tasks and the messages copied to each salt.
+    One restaurant can hold a tenth of all subscriptions, so the subscriber
+    rows are salted over many tasks and the messages copied to each salt.
     ``distinct=True`` says the subscriptions are already one row per pair
     (as the stream's cached table is), which saves a shuffle per batch.
     """
     subs = subscribers if distinct else subscriber_dedup(subscribers)
     subs = subs.where(F.col("restaurant_id").isNotNull())
     msgs = active.where(F.col("restaurant_id").isNotNull())
-    return lookup_join(subs, msgs, ["restaurant_id"], "inner", max_broadcast_rows=500_000)
+    return lookup_join(subs, msgs, ["restaurant_id"], "inner")
 
 
 def notifications(active: DataFrame, subscribers: DataFrame, now: int | Column | None = REPORT_INSTANT,
@@ -110,18 +108,17 @@ def with_feedback(notes: DataFrame) -> DataFrame:
 
 
 def campaign_reach(active: DataFrame, subscribers: DataFrame) -> DataFrame:
-    """Active messages and distinct notified clients per campaign.
+    """Active messages and distinct notified clients per campaign that notifies anyone.
 
-    Messages are first reduced to distinct (campaign, restaurant) pairs, so
+    All active messages of a campaign count, whether or not their restaurant
+    has subscribers. For the clients, messages are first reduced to distinct (campaign, restaurant) pairs, so
     the subscriber join grows with campaigns, not with repeated deliveries.
     """
     subs = subscriber_dedup(subscribers).where(F.col("restaurant_id").isNotNull())
-    with_id = active.where(F.col("adv_campaign_id").isNotNull() & F.col("restaurant_id").isNotNull())
-    audience = subs.groupBy("restaurant_id").agg(F.count(F.lit(1)).alias("_subs"))
-    counted = lookup_join(with_id, audience, ["restaurant_id"], "inner", max_broadcast_rows=2_000_000)
-    messages = counted.groupBy("adv_campaign_id").agg(F.count(F.lit(1)).alias("messages"))
-    pairs = with_id.select("adv_campaign_id", "restaurant_id").distinct()
-    reached = lookup_join(subs, pairs, ["restaurant_id"], "inner", max_broadcast_rows=500_000)
+    with_id = active.where(F.col("adv_campaign_id").isNotNull())
+    messages = with_id.groupBy("adv_campaign_id").agg(F.count(F.lit(1)).alias("messages"))
+    pairs = with_id.where(F.col("restaurant_id").isNotNull()).select("adv_campaign_id", "restaurant_id").distinct()
+    reached = lookup_join(subs, pairs, ["restaurant_id"], "inner")
     clients = reached.groupBy("adv_campaign_id").agg(F.count_distinct("client_id").alias("notified_clients"))
     return messages.join(clients, "adv_campaign_id", "inner")
 

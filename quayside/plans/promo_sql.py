@@ -59,9 +59,8 @@ PROMO_NOTIFICATIONS_SQL = "WITH " + NOTIFICATIONS_CTE + """
 SELECT * EXCLUDE ("partition", "offset") FROM notes"""
 
 CAMPAIGN_REACH_SQL = "WITH " + NOTIFICATIONS_CTE + """
-SELECT adv_campaign_id, COUNT(DISTINCT ("partition", "offset")) AS messages,
-       COUNT(DISTINCT client_id) AS notified_clients
-FROM notes WHERE adv_campaign_id IS NOT NULL GROUP BY 1"""
+SELECT adv_campaign_id, any_value(m.messages) AS messages, COUNT(DISTINCT client_id) AS notified_clients
+FROM notes JOIN (SELECT adv_campaign_id, COUNT(*) AS messages FROM active GROUP BY 1) m USING (adv_campaign_id) GROUP BY 1"""
 
 CAMPAIGN_REVISIONS_SQL = "WITH " + DECODED_CTE + """
 SELECT adv_campaign_id, COUNT(*) AS messages, COUNT(DISTINCT adv_campaign_datetime_end) AS distinct_ends,

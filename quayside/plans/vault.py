@@ -322,7 +322,7 @@ def orphan_links(tables: dict[str, DataFrame]) -> DataFrame:
 
 # ---------------------------------------------------------------- jobs over a data folder
 
-def load_vault(stage: DataFrame, root: str, batch_id: int = 0) -> StoredVault:
+def load_vault(stage: DataFrame, root: str, batch_id: int) -> StoredVault:
     """Upsert one load of enriched messages into the stored vault under ``root``.
 
     Each table receives the load's rows reduced to one per key, as batch
@@ -391,5 +391,5 @@ def order_line_hub_keys_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def vault_orphan_links_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load all fourteen tables, then check every link and satellite key against its hub."""
-    stored = load_vault(_written_stage(spark, tables_dir), fresh_area(spark, "vault"))
+    stored = load_vault(_written_stage(spark, tables_dir), fresh_area(spark, "vault"), 0)
     return orphan_links({name: stored.table(name) for name in VAULT_TABLES})

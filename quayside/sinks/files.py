@@ -9,8 +9,10 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,11 +28,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def is_committed(spark: SparkSession, path: str) -> bool:
-    """True when a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
-    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
-
-
 def write_day_partitions(df: DataFrame, path: str, day_col: str, sort_cols: Sequence[str],
                          num_partitions: int | None = None, small: bool = False) -> None:
     """Write ``df`` partitioned by ``day_col``, replacing only the days it holds.
@@ -69,19 +66,33 @@ def partitions_for(df: DataFrame, target_bytes: int = TARGET_FILE_BYTES) -> int:
     spark = df.sparkSession
     estimate = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     floor = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(floor, min(estimate // target_bytes + 1, 100_000))
+    return max(floor, estimate // target_bytes + 1)
+
+
+def run_batch_id(batch: DataFrame, batch_id: int) -> int:
+    """A number for a micro-batch that no other stream uses.
+
+    Streams count their batches from 0. The number starts with a checksum of
+    the stream's own id, which its checkpoint keeps over restarts, so a retried
+    batch keeps its number and a new stream into the same tables adds to them.
+    """
+    query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return (crc32(query.encode()) >> 1 << 31) + batch_id if query else batch_id
 
 
 def write_batch_once(df: DataFrame, table_path: str, batch_id: int) -> str:
-    """Write one micro-batch's rows to ``<table>/batch_id=<n>`` unless already committed.
+    """Write one micro-batch's rows to ``<table>/batch_id=<n>`` unless they are there.
 
-    A batch's content is a pure function of its input, so a retry that finds
-    the committed folder has nothing to add; an interrupted attempt left no
-    ``_SUCCESS`` and is overwritten.
+    The files appear in one step, by renaming a hidden folder, so a reader or
+    a following stream never sees those of an interrupted attempt.
     """
     target = f"{table_path.rstrip('/')}/batch_id={batch_id}"
-    if not is_committed(df.sparkSession, target):
-        df.write.mode("overwrite").parquet(target)
+    if not path_exists(df.sparkSession, target):
+        attempt = f"{table_path.rstrip('/')}/_attempt-{uuid.uuid4().hex}"
+        df.write.parquet(attempt)
+        fs, source = _fs_path(df.sparkSession, attempt)
+        if not fs.rename(source, _fs_path(df.sparkSession, target)[1]):
+            raise OSError(f"{attempt} can't be renamed to {target}")
     return target
 
 
@@ -100,19 +111,3 @@ def run_concurrently(writes: Sequence[Callable[[], object]], max_workers: int =
         futures = [pool.submit(write) for write in writes]
     for future in futures:
         future.result()
-
-
-def mark_committed(spark: SparkSession, path: str) -> None:
-    """Create ``<path>/_SUCCESS`` once every table under ``path`` is written."""
-    fs, hpath = _fs_path(spark, f"{path.rstrip('/')}/_SUCCESS")
-    fs.create(hpath, True).close()
-
-
-def committed_versions(spark: SparkSession, pattern: str) -> list[str]:
-    """Folders matching the glob ``pattern`` whose write finished, in name order."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(pattern)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = fs.globStatus(hpath) or []
-    names = sorted(st.getPath().toString() for st in found if st.isDirectory())
-    return [n for n in names if is_committed(spark, n)]

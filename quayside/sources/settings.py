@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.functions.json import is_json_object
+
 EPOCH_TEXT = "1970-01-01 00:00:00"
 # 'YYYY-MM-DD HH:MM:SS' with an optional fraction of one to six digits.
 CURSOR_TEXT_PATTERN = r"\A\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
@@ -30,5 +32,5 @@ def cursor_read(settings: DataFrame) -> DataFrame:
     does not parse give the epoch.
     """
     picked = settings.groupBy("workflow_key").agg(F.min_by("workflow_settings", "id").alias("settings"))
-    last = F.get_json_object(F.col("settings"), "$.last_loaded_id")
+    last = F.when(is_json_object(F.col("settings")), F.get_json_object(F.col("settings"), "$.last_loaded_id"))
     return picked.select("workflow_key", F.coalesce(parse_cursor_text(last), epoch()).alias("cursor"))

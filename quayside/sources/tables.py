@@ -12,24 +12,3 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read table ``name`` of ``tables_dir`` (Parquet, with its own schema)."""
     return spark.read.parquet(table_path(tables_dir, name))
-
-
-def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """A short digest of the files under ``paths`` (name, size, modification time).
-
-    Derived tables written under a name that includes it are reused only
-    while their inputs are unchanged; any rewrite of an input gives a new name.
-    """
-    import hashlib
-
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    entries = []
-    for path in paths:
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(conf)
-        files = fs.listFiles(hpath, True)
-        while files.hasNext():
-            status = files.next()
-            entries.append(f"{status.getPath().toString()}|{status.getLen()}|{status.getModificationTime()}")
-    return hashlib.md5("\n".join(sorted(entries)).encode()).hexdigest()[:16]

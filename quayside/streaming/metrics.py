@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from quayside.operators.latest import latest_by_key
 from quayside.plans import banking
 from quayside.session import fresh_area
-from quayside.sinks.files import path_exists, write_batch_once
+from quayside.sinks.files import path_exists, run_batch_id, write_batch_once
 from quayside.sources.broker import read_topic_stream
 from quayside.sources.tables import read_table, table_path
 
@@ -55,6 +55,7 @@ def start_metrics_stream(transactions: DataFrame, currencies: DataFrame, out_pat
     agg = approx_daily_metrics(transactions, currencies)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
+        batch_id = run_batch_id(batch, batch_id)
         rows = batch.select("date_update", "currency_from", F.col("_total").cast("double").alias("amount_total"),
                             "cnt_transactions", "cnt_accounts_make_transactions",
                             F.lit(batch_id).alias("_batch"))

@@ -25,12 +25,12 @@ from pyspark.sql import functions as F
 from quayside.operators.latest import arrival_order, latest_by_key
 from quayside.plans import marts, orders, vault
 from quayside.session import fresh_area
-from quayside.sinks.files import path_exists, run_concurrently, write_batch_once
+from quayside.sinks.files import path_exists, run_batch_id, run_concurrently, write_batch_once
 from quayside.sinks.topic import publish
 from quayside.sources.broker import read_topic_stream
 from quayside.sources.tables import read_table, table_path
 
-TOPIC_SCHEMA = "key string, value string, partition int, offset bigint, timestamp timestamp_ntz, batch_id int"
+TOPIC_SCHEMA = "key string, value string, partition int, offset bigint, timestamp timestamp_ntz, batch_id long"
 _LANDING_VALUES = ["object_type", "sent_dttm", "payload_json", "_seq"]
 
 
@@ -77,6 +77,7 @@ def start_staging(spark: SparkSession, raw: DataFrame, entries: DataFrame, chain
     _mkdirs(spark, chain.enriched_topic)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
+        batch_id = run_batch_id(batch, batch_id)
         batch.persist()
         try:
             decoded = orders.decode_order_messages(batch).persist()
@@ -122,6 +123,7 @@ def start_vault(spark: SparkSession, chain: OrderChain, available_now: bool = Tr
     _mkdirs(spark, chain.keyed_topic)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
+        batch_id = run_batch_id(batch, batch_id)
         stage = orders.parse_enriched_topic(batch).persist()
         try:
             keyed = vault.keyed_orders(stage, keep=["timestamp"])
@@ -141,6 +143,7 @@ def start_marts(spark: SparkSession, chain: OrderChain, available_now: bool = Tr
     keyed_stream = spark.readStream.schema(TOPIC_SCHEMA).parquet(chain.keyed_topic)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
+        batch_id = run_batch_id(batch, batch_id)
         lines = marts.counter_lines(vault.parse_keyed_topic(batch)).persist()
         try:
             run_concurrently([

@@ -17,6 +17,7 @@ batch repeats nothing in them.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -25,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quayside.plans import promo
 from quayside.session import fresh_area
-from quayside.sinks.files import run_concurrently, write_batch_once
+from quayside.sinks.files import run_batch_id, run_concurrently, write_batch_once
 from quayside.sinks.jdbc import jdbc_append
 from quayside.sinks.topic import publish
 from quayside.sources.broker import read_topic_stream
@@ -77,7 +78,9 @@ def start_promo_stream(messages: DataFrame, subscribers: DataFrame, sinks: Promo
     cached = subscribers if refresh_subscribers else promo.subscriber_dedup(subscribers).cache()
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        at: Column = promo.as_instant(now)
+        batch_id = run_batch_id(batch, batch_id)
+        # The clock is read once, so a notification's stamp lies within its campaign.
+        at: Column = promo.as_instant(int(time.time()) if now is None else now)
         rows = (batch if now is not None else promo.active_campaigns(batch, at)).persist()
         try:
             notes = promo.notifications(rows, cached, at, distinct=not refresh_subscribers)

@@ -61,7 +61,7 @@ def test_salted_join_spreads_a_hot_key(spark):
     from quayside.operators.joins import lookup_join
     fact = spark.range(20_000).select((F.col("id") % 2).alias("k"), F.col("id").alias("v"))
     dim = spark.createDataFrame([(0, "zero"), (1, "one")], "k long, name string")
-    salted = lookup_join(fact, dim, ["k"], "left", max_broadcast_rows=1, salt_buckets=16)
+    salted = lookup_join(fact, dim, ["k"], "left", salt_buckets=16)
     plain = fact.join(dim, "k", "left")
     assert sorted(salted.collect()) == sorted(plain.collect())
     assert "_join_salt" in salted._jdf.queryExecution().optimizedPlan().toString()
@@ -70,7 +70,7 @@ def test_salted_join_spreads_a_hot_key(spark):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        hot = lookup_join(fact, dim, ["k"], "left", max_broadcast_rows=1, salt_buckets=16).where("k = 0")
+        hot = lookup_join(fact, dim, ["k"], "left", salt_buckets=16).where("k = 0")
         hot_tasks = hot.select(F.spark_partition_id().alias("task")).distinct().count()
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
