@@ -124,8 +124,9 @@ class OrderDimensions:
             "menu_name", "menu_category", yes.alias("_menu_found"))
 
     def cache(self) -> "OrderDimensions":
+        """Keep the documents in memory, filled now: with their true size known, Spark broadcasts small ones."""
         for df in (self.users, self.restaurants, self.menu):
-            df.cache()
+            df.cache().count()
         return self
 
 

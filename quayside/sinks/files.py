@@ -89,7 +89,7 @@ def write_batch_once(df: DataFrame, table_path: str, batch_id: int) -> str:
     target = f"{table_path.rstrip('/')}/batch_id={batch_id}"
     if not path_exists(df.sparkSession, target):
         attempt = f"{table_path.rstrip('/')}/_attempt-{uuid.uuid4().hex}"
-        df.write.parquet(attempt)
+        df.hint("rebalance").write.parquet(attempt)  # one file for a small batch: following streams count files
         fs, source = _fs_path(df.sparkSession, attempt)
         if not fs.rename(source, _fs_path(df.sparkSession, target)[1]):
             raise OSError(f"{attempt} can't be renamed to {target}")
