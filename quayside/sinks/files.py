@@ -66,7 +66,8 @@ def partitions_for(df: DataFrame, target_bytes: int = TARGET_FILE_BYTES) -> int:
     spark = df.sparkSession
     estimate = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     floor = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(floor, estimate // target_bytes + 1)
+    known = estimate < 1 << 60  # rows that don't come from files have no estimate but the largest number
+    return max(floor, estimate // target_bytes + 1) if known else floor
 
 
 def run_batch_id(batch: DataFrame, batch_id: int) -> int:
