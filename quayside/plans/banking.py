@@ -149,17 +149,23 @@ def _distinct_operation_key() -> Column:
                     F.col("account_number_to").cast("string"))
 
 
-def daily_metrics(converted: DataFrame) -> DataFrame:
-    """Four metrics per run date (day after the transactions) and currency."""
-    grouped = converted.groupBy(
-        F.date_add("tx_day", 1).alias("date_update"), F.col("currency_code").alias("currency_from"))
-    out = grouped.agg(
-        F.sum("term").cast("double").alias("amount_total"),
+def daily_metrics(eligible: DataFrame, rates: DataFrame, base: int = BASE_CURRENCY) -> DataFrame:
+    """Four metrics per run date (day after the transactions) and currency.
+
+    All rows of a group share their rates, so amounts are summed exactly first
+    and only the totals meet the rates. A rate published twice counts twice.
+    """
+    signed = F.when(F.col("status") == "chargeback", -F.col("amount")).otherwise(F.col("amount"))
+    totals = eligible.groupBy("currency_code", "tx_day").agg(
+        F.sum(signed.cast("decimal(20,0)")).alias("amount"),
         F.count_distinct(_distinct_operation_key()).alias("cnt_transactions"),
         F.count_distinct("account_number_from").alias("cnt_accounts_make_transactions"),
     )
-    return out.select(
-        "date_update", "currency_from", "amount_total", "cnt_transactions",
+    per_day = rates.groupBy("currency_code", "tx_day").agg(F.sum("rate").alias("rate"), F.count(F.lit(1)).alias("published"))
+    factor = F.when(F.col("currency_code") == base, F.coalesce("published", F.lit(1))).otherwise(F.col("rate"))
+    return totals.join(per_day, ["currency_code", "tx_day"], "left").select(
+        F.date_add("tx_day", 1).alias("date_update"), F.col("currency_code").alias("currency_from"),
+        (F.col("amount").cast("double") * factor).alias("amount_total"), "cnt_transactions",
         (F.col("cnt_transactions") / F.col("cnt_accounts_make_transactions")).alias("avg_transactions_per_account"),
         "cnt_accounts_make_transactions",
     )
@@ -217,7 +223,7 @@ def global_metrics_for_day(transactions: DataFrame, currencies: DataFrame, run_d
     day = F.lit(run_date - dt.timedelta(days=1))
     eligible = eligible_transactions(staged_transactions(transactions)).where(F.col("tx_day") == day)
     rates = base_rates(staged_currencies(currencies), base).where(F.col("tx_day") == day)
-    return daily_metrics(convert(eligible, rates, base))
+    return daily_metrics(eligible, rates, base)
 
 
 def global_metrics_load(spark: SparkSession, staged_transactions_path: str, staged_currencies_path: str,
@@ -233,14 +239,14 @@ def global_metrics_load(spark: SparkSession, staged_transactions_path: str, stag
     day = F.lit(run_date - dt.timedelta(days=1))
     tx = spark.read.parquet(staged_transactions_path).where(F.col("day") == day).drop("day")
     rates = spark.read.parquet(staged_currencies_path).where(F.col("day") == day).drop("day")
-    metrics = daily_metrics(convert(eligible_transactions(tx), base_rates(rates, base), base))
+    metrics = daily_metrics(eligible_transactions(tx), base_rates(rates, base), base)
     return write_metrics(metrics, mart_path, rejects_path, [run_date])
 
 
 def global_metrics_all_days(transactions: DataFrame, currencies: DataFrame, base: int = BASE_CURRENCY) -> DataFrame:
     """Metrics for every run date whose previous day has eligible transactions."""
     eligible = eligible_transactions(staged_transactions(transactions))
-    return daily_metrics(convert(eligible, base_rates(staged_currencies(currencies), base), base))
+    return daily_metrics(eligible, base_rates(staged_currencies(currencies), base), base)
 
 
 # ---------------------------------------------------------------- reports
@@ -317,6 +323,47 @@ def approx_amount_quantiles(staged: DataFrame, accuracy: int = 10_000) -> DataFr
     return out.select("day", "currency_code", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p99"))
 
 
+def account_statements(staged: DataFrame) -> DataFrame:
+    """Money received and sent per account, currency and day, with the running balance.
+
+    Each movement enters one account and leaves another; a chargeback moves the
+    money back. Sums per day come first, so the running total sorts one row per
+    day of an account however busy it is.
+    """
+    rows = staged.where(F.col("status").isin(ELIGIBLE_STATUSES) & (F.col("account_number_from") > 0)).distinct()
+    amount, zero = F.col("amount").cast("decimal(38,0)"), F.lit(0).cast("decimal(38,0)")
+    back = F.col("status") == "chargeback"
+    sides = F.array(
+        F.struct(F.col("account_number_from").alias("account_number"), F.when(back, amount).otherwise(zero).alias("received"),
+                 F.when(back, zero).otherwise(amount).alias("sent")),
+        F.struct(F.col("account_number_to").alias("account_number"), F.when(back, zero).otherwise(amount).alias("received"),
+                 F.when(back, amount).otherwise(zero).alias("sent")))
+    moves = rows.select("currency_code", F.to_date("transaction_dt").alias("day"), F.inline(sides))
+    days = moves.where(F.col("account_number") > 0).groupBy("account_number", "currency_code", "day").agg(
+        F.sum("received").alias("received"), F.sum("sent").alias("sent"))
+    so_far = Window.partitionBy("account_number", "currency_code").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return days.withColumn("balance", F.sum(F.col("received") - F.col("sent")).over(so_far).cast("decimal(38,0)"))
+
+
+def chargeback_cohorts(staged: DataFrame) -> DataFrame:
+    """Share of the operations paid on a day that were charged back after so many days, per currency."""
+    at, paid_at = F.col("transaction_dt"), F.col("paid_at")
+    backs = F.collect_set(F.when(F.col("status") == "chargeback", at))  # an operation has few rows
+    operations = staged.where((F.col("account_number_from") > 0) & F.col("status").isin(ELIGIBLE_STATUSES)).groupBy(
+        "operation_id", "account_number_from", "account_number_to", "currency_code").agg(
+        F.min(F.when(F.col("status") == "done", at)).alias("paid_at"), backs.alias("backs"))
+    back_at = F.array_min(F.filter("backs", lambda t: t >= paid_at))
+    cohorts = operations.where(paid_at.isNotNull()).groupBy(
+        F.to_date(paid_at).alias("paid_day"), "currency_code", F.date_diff(back_at, paid_at).alias("days_later")).agg(
+        F.count(F.lit(1)).alias("rows"))
+    cohort = Window.partitionBy("paid_day", "currency_code")
+    so_far = cohort.orderBy(F.col("days_later").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, 0)
+    out = cohorts.select("paid_day", "currency_code", "days_later", F.sum("rows").over(cohort).alias("operations"),
+                         F.col("rows").alias("chargebacks"), F.sum("rows").over(so_far).alias("_back"))
+    return out.where(F.col("days_later").isNotNull()).withColumn(
+        "share_so_far", F.col("_back") / F.col("operations")).drop("_back")
+
+
 def transaction_key_duplicates(transactions: DataFrame) -> DataFrame:
     """Operation ids on more than one row of the source table, as stored."""
     per_row = transactions.groupBy(*TRANSACTION_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
@@ -423,3 +470,11 @@ def transaction_key_duplicates_job(spark: SparkSession, tables_dir: str) -> Data
 
 def duplicate_rate_keys_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return duplicate_rate_keys(read_table(spark, tables_dir, "currencies"))
+
+
+def account_statements_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return account_statements(staged_transactions(read_table(spark, tables_dir, "transactions")))
+
+
+def chargeback_cohorts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return chargeback_cohorts(staged_transactions(read_table(spark, tables_dir, "transactions")))

@@ -62,6 +62,41 @@ def user_order_summary(current: DataFrame) -> DataFrame:
                       "first_order_dt", "last_order_dt")
 
 
+def customer_retention(current: DataFrame) -> DataFrame:
+    """Of the customers who first ordered in a week, how many ordered in each week from then on."""
+    p = F.col("payload")
+    weeks = current.where(p.getField("date").isNotNull() & p.getField("user").getField("id").isNotNull()).select(
+        p.getField("user").getField("id").alias("user_id"), F.to_date(F.date_trunc("week", p.getField("date"))).alias("week"))
+    weeks = weeks.distinct()
+    first = F.min("week").over(Window.partitionBy("user_id"))  # one row per week of a customer
+    active = weeks.withColumn("cohort_week", first).groupBy(
+        "cohort_week", F.expr("cast(date_diff(week, cohort_week) / 7 as int)").alias("weeks_later")).agg(
+        F.count(F.lit(1)).alias("active"))
+    cohort = Window.partitionBy("cohort_week")
+    customers = F.max(F.when(F.col("weeks_later") == 0, F.col("active"))).over(cohort)
+    return active.select("cohort_week", "weeks_later", customers.alias("customers"), "active",
+                         (F.col("active") / customers).alias("share"))
+
+
+def products_ordered_together(current: DataFrame) -> DataFrame:
+    """Pairs of products held by the same order, with how much more often than chance they meet.
+
+    Pairs are formed inside each order and counted before the shuffle.
+    """
+    ids = F.array_sort(F.array_distinct(F.filter(F.col("payload.products.id"), lambda i: i.isNotNull())))
+    baskets = current.select(ids.alias("ids")).where(F.size("ids") > 0)
+    single = baskets.select(F.explode("ids").alias("product")).groupBy("product").agg(F.count(F.lit(1)).alias("orders"))
+    pairs = baskets.select("ids", F.posexplode("ids").alias("at", "product_a")).select(
+        "product_a", F.explode(F.expr("slice(ids, at + 2, size(ids))")).alias("product_b"))
+    pairs = pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders"))
+    for side in ("a", "b"):
+        pairs = pairs.join(single.select(F.col("product").alias(f"product_{side}"), F.col("orders").alias(f"orders_{side}")),
+                           f"product_{side}")
+    total = baskets.agg(F.count(F.lit(1))).scalar()
+    lift = F.col("orders").cast("double") * total / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    return pairs.select("product_a", "product_b", "orders", "orders_a", "orders_b", lift.alias("lift"))
+
+
 def _current(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current_orders(orders.orders_stage(orders.build_stage(spark, tables_dir)))
 
@@ -76,3 +111,11 @@ def top_products_per_restaurant_job(spark: SparkSession, tables_dir: str) -> Dat
 
 def user_order_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return user_order_summary(_current(spark, tables_dir))
+
+
+def customer_retention_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customer_retention(_current(spark, tables_dir))
+
+
+def products_ordered_together_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return products_ordered_together(_current(spark, tables_dir))

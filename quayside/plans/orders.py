@@ -8,13 +8,13 @@ reason instead of stopping the job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.json import is_json_object, utf8
 from quayside.operators.joins import lookup_join
 from quayside.operators.latest import arrival_order, latest_by_key
-from quayside.sources.documents import menu_lookup, restaurant_documents, restaurant_menus, user_profiles
+from quayside.sources.documents import restaurant_documents, restaurant_menus, user_profiles
 from quayside.sources.settings import parse_cursor_text
 from quayside.session import fresh_area
 from quayside.sources.tables import read_table
@@ -118,32 +118,24 @@ class OrderDimensions:
             F.col("login").alias("_user_login"), yes.alias("_user_found"))
         self.restaurants = restaurant_documents(entries).select(
             F.col("restaurant_id").alias("_restaurant_id"), F.col("restaurant_name").alias("_restaurant_name"),
+            F.col("menu.item_id").alias("_menu_ids"),
+            F.transform("menu", lambda m: F.struct(m["name"].alias("name"), m["category"].alias("category"))).alias("_menu"),
             yes.alias("_restaurant_found"))
-        self.menu = menu_lookup(restaurant_menus(entries)).select(
-            F.col("restaurant_id").alias("_restaurant_id"), F.col("item_id").alias("_item_id"),
-            "menu_name", "menu_category", yes.alias("_menu_found"))
 
     def cache(self) -> "OrderDimensions":
         """Keep the documents in memory, filled now: with their true size known, Spark broadcasts small ones."""
-        for df in (self.users, self.restaurants, self.menu):
+        for df in (self.users, self.restaurants):
             df.cache().count()
         return self
 
 
-_MESSAGE_COLUMNS = ["timestamp", "object_id", "object_type", "_user_id", "_restaurant_id", "date", "cost",
-                    "payment", "status", "_user_name", "_user_login", "_user_found", "_restaurant_name",
-                    "_restaurant_found"]
-
-
 def enrich(decoded: DataFrame, dims: OrderDimensions) -> DataFrame:
     """Enrich every decoded message; ``reason`` is null for the accepted ones.
 
-    Users are looked up with a plain (adaptive) join when too many to
-    broadcast, since one user has few orders. Restaurant names and first
-    menu entries are small and broadcast after a size check; beyond it the
-    salted join spreads a restaurant with a large share of orders over many
-    tasks. Items are matched exploded, one row per (message, position), and
-    folded back into each message's product list in their original order.
+    One user has few orders, so users are looked up with a plain join. A
+    restaurant can have a large share of them: its row, which holds the whole
+    menu, is joined salted. Items are then looked up inside each message,
+    where the first menu entry of an id counts.
     """
     msgs = decoded.select(
         "partition", "offset", "timestamp", "object_id", "object_type",
@@ -154,30 +146,28 @@ def enrich(decoded: DataFrame, dims: OrderDimensions) -> DataFrame:
     )
     with_user = lookup_join(msgs, dims.users, ["_user_id"], "left", salt_buckets=0)
     with_rest = lookup_join(with_user, dims.restaurants, ["_restaurant_id"], "left")
-    lines = with_rest.select("*", F.posexplode_outer("items").alias("_pos", "_item")).drop("items") \
-        .withColumn("_item_id", F.col("_item.id"))
-    matched = lookup_join(lines, dims.menu, ["_restaurant_id", "_item_id"], "left", salt_buckets=0)
-    product = F.when(F.col("_pos").isNotNull(), F.struct(
-        F.col("_pos").alias("pos"), F.col("_item.id").alias("id"), F.col("_item.price").alias("price"),
-        F.col("_item.quantity").alias("quantity"), F.col("menu_name").alias("name"),
-        F.col("menu_category").alias("category")))
-    missing_item = F.col("_pos").isNotNull() & F.col("_menu_found").isNull()
-    folded = matched.groupBy("partition", "offset").agg(
-        *[F.any_value(c).alias(c) for c in _MESSAGE_COLUMNS],
-        F.array_sort(F.collect_list(product)).alias("_products"),
-        F.max(missing_item).alias("_missing_item"),
-    )
+
+    def place(item: Column) -> Column:
+        """Position of the item's first entry on the menu, from 1; 0 if the menu lacks it."""
+        return F.array_position("_menu_ids", item["id"])
+
+    def product(item: Column) -> Column:
+        entry = F.get("_menu", (place(item) - 1).cast("int"))
+        return F.struct(item["id"].alias("id"), item["price"].alias("price"), item["quantity"].alias("quantity"),
+                        entry["name"].alias("name"), entry["category"].alias("category"))
+
+    missing_item = F.exists("items", lambda item: F.coalesce(place(item), F.lit(0)) == 0)
     reason = (F.when(F.col("_user_id").isNull() | F.col("_user_found").isNull(), F.lit("unknown_user"))
               .when(F.col("_restaurant_id").isNull() | F.col("_restaurant_found").isNull(), F.lit("unknown_restaurant"))
-              .when(F.col("_missing_item"), F.lit("unknown_item")))
+              .when(missing_item, F.lit("unknown_item")))
     payload = F.struct(
         F.col("object_id").alias("id"), "date", "cost", "payment", "status",
         F.struct(F.col("_restaurant_id").alias("id"), F.col("_restaurant_name").alias("name")).alias("restaurant"),
         F.struct(F.col("_user_id").alias("id"), F.col("_user_name").alias("name"),
                  F.col("_user_login").alias("login")).alias("user"),
-        F.transform("_products", lambda p: p.dropFields("pos")).alias("products"),
+        F.coalesce(F.transform("items", product), F.array()).alias("products"),
     )
-    return folded.select("partition", "offset", "timestamp", "object_id", "object_type",
+    return with_rest.select("partition", "offset", "timestamp", "object_id", "object_type",
                          payload.alias("payload"), reason.alias("reason"))
 
 

@@ -7,6 +7,8 @@ job in :mod:`quayside.streaming.promo` wires them to sources and sinks.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -139,6 +141,28 @@ def campaign_revisions(decoded_with_time: DataFrame) -> DataFrame:
         F.col("latest.adv_campaign_datetime_end").alias("latest_end"))
 
 
+def client_campaign_load(decoded: DataFrame, subscribers: DataFrame, first_day: dt.date, last_day: dt.date) -> DataFrame:
+    """How many campaigns and restaurants address each client on each day of a period.
+
+    A campaign runs in the whole seconds strictly between its start and end.
+    Messages are first reduced to distinct (day, restaurant, campaign) rows, so
+    repeated deliveries and revisions don't reach the join with subscriptions.
+    """
+    epoch, day_seconds = dt.date(1970, 1, 1), 86400
+    opening, closing = (first_day - epoch).days * day_seconds, ((last_day - epoch).days + 1) * day_seconds - 1
+    first = F.greatest(F.col("adv_campaign_datetime_start"), F.lit(opening - 1)) + 1
+    last = F.least(F.col("adv_campaign_datetime_end"), F.lit(closing + 1)) - 1
+    bounds = F.col("adv_campaign_datetime_start").isNotNull() & F.col("adv_campaign_datetime_end").isNotNull()
+    named = F.col("adv_campaign_id").isNotNull() & F.col("restaurant_id").isNotNull()
+    days = F.sequence(F.floor(first / day_seconds), F.floor(last / day_seconds))
+    running = decoded.where(bounds & named & (first <= last)).select(
+        "restaurant_id", "adv_campaign_id", F.explode(days).alias("day")).distinct()
+    clients = subscriber_dedup(subscribers).where(F.col("client_id").isNotNull() & F.col("restaurant_id").isNotNull())
+    addressed = lookup_join(clients, running, ["restaurant_id"], "inner")
+    return addressed.groupBy(F.date_from_unix_date(F.col("day").cast("int")).alias("day"), "client_id").agg(
+        F.count_distinct("adv_campaign_id").alias("campaigns"), F.count_distinct("restaurant_id").alias("restaurants"))
+
+
 # ---------------------------------------------------------------- jobs over a data folder
 
 def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -172,3 +196,9 @@ def campaign_revisions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def campaign_reach_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     active = active_campaigns(decode_campaigns(_messages(spark, tables_dir)))
     return campaign_reach(active, read_table(spark, tables_dir, "subscribers_restaurants"))
+
+
+def client_campaign_load_job(spark: SparkSession, tables_dir: str, first_day: dt.date = dt.date(2023, 3, 1),
+                             last_day: dt.date = dt.date(2023, 5, 31)) -> DataFrame:
+    return client_campaign_load(decode_campaigns(_messages(spark, tables_dir)),
+                                read_table(spark, tables_dir, "subscribers_restaurants"), first_day, last_day)

@@ -22,6 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.functions.json import utf8
 from quayside.operators.latest import arrival_order, latest_by_key
 from quayside.plans import marts, orders, vault
 from quayside.session import fresh_area
@@ -79,10 +80,10 @@ def start_staging(spark: SparkSession, raw: DataFrame, entries: DataFrame, chain
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         batch_id = run_batch_id(batch, batch_id)
         batch.persist()
+        decoded = orders.decode_order_messages(batch).persist()
+        enriched_all = orders.enrich(decoded, dims).persist()
         try:
-            decoded = orders.decode_order_messages(batch).persist()
             landed = decoded.withColumn("_seq", arrival_order(*orders.SEQUENCE))
-            enriched_all = orders.enrich(decoded, dims).persist()
             stage = orders.orders_stage(enriched_all)
             run_concurrently([
                 lambda: write_batch_once(orders.malformed_order_messages(batch), chain.path("order_malformed"),
@@ -94,10 +95,9 @@ def start_staging(spark: SparkSession, raw: DataFrame, entries: DataFrame, chain
                 lambda: publish(orders.enriched_topic_messages(stage, keep=list(orders.SEQUENCE)), batch_id,
                                 chain.enriched_topic, topic_kafka),
             ])
-            enriched_all.unpersist()
-            decoded.unpersist()
         finally:
-            batch.unpersist()
+            for df in (enriched_all, decoded, batch):
+                df.unpersist()
 
     query = _start(raw, on_batch, chain.checkpoint("staging"), available_now, processing_time)
     # The cached documents belong to this query; release_static frees them once it ends.
@@ -109,17 +109,28 @@ def release_static(query) -> None:
     """Free the documents a stopped or finished staging stream kept cached."""
     dims = getattr(query, "static_side", None)
     if dims is not None:
-        for df in (dims.users, dims.restaurants, dims.menu):
+        for df in (dims.users, dims.restaurants):
             df.unpersist()
 
 
+def _topic(spark: SparkSession, folder: str, messages: DataFrame | None, max_files: int | None) -> DataFrame:
+    """Messages of a topic with text keys and values and wall-clock arrival times."""
+    if messages is None:
+        reader = spark.readStream.schema(TOPIC_SCHEMA)
+        messages = (reader.option("maxFilesPerTrigger", str(max_files)) if max_files else reader).parquet(folder)
+    return messages.select(utf8(F.col("key")).alias("key"), utf8(F.col("value")).alias("value"), "partition", "offset",
+                           F.col("timestamp").cast("timestamp_ntz").alias("timestamp"))
+
+
 def start_vault(spark: SparkSession, chain: OrderChain, available_now: bool = True,
                 processing_time: str | None = None, max_files_per_trigger: int | None = None,
-                topic_kafka: Mapping[str, str] | None = None):
-    reader = spark.readStream.schema(TOPIC_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    enriched = reader.parquet(chain.enriched_topic)
+                topic_kafka: Mapping[str, str] | None = None, messages: DataFrame | None = None):
+    """Load enriched messages into the vault and publish them with hub keys.
+
+    ``messages`` is the enriched topic as a stream with the broker's columns,
+    such as Kafka's; without it, the chain's folder topic is read.
+    """
+    enriched = _topic(spark, chain.enriched_topic, messages, max_files_per_trigger)
     _mkdirs(spark, chain.keyed_topic)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
@@ -139,8 +150,10 @@ def start_vault(spark: SparkSession, chain: OrderChain, available_now: bool = Tr
 
 
 def start_marts(spark: SparkSession, chain: OrderChain, available_now: bool = True,
-                processing_time: str | None = None):
-    keyed_stream = spark.readStream.schema(TOPIC_SCHEMA).parquet(chain.keyed_topic)
+                processing_time: str | None = None, max_files_per_trigger: int | None = None,
+                messages: DataFrame | None = None):
+    """Add each micro-batch's counts to the marts; ``messages`` as in :func:`start_vault`."""
+    keyed_stream = _topic(spark, chain.keyed_topic, messages, max_files_per_trigger)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         batch_id = run_batch_id(batch, batch_id)
@@ -167,7 +180,7 @@ def run_chain(spark: SparkSession, raw: DataFrame, entries: DataFrame, chain: Or
     finally:
         release_static(staging)
     start_vault(spark, chain, max_files_per_trigger=max_files_per_trigger).awaitTermination()
-    start_marts(spark, chain).awaitTermination()
+    start_marts(spark, chain, max_files_per_trigger=max_files_per_trigger).awaitTermination()
 
 
 class ChainTables:
