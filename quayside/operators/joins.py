@@ -1,9 +1,8 @@
-"""Joins against dimension tables whose size is checked before broadcasting.
+"""Joins against dimension tables (rates, restaurants, campaigns) whose keys may be hot.
 
-A dimension (rates, restaurants, menu items, small hubs) is broadcast only
-after counting its rows against a bound. Beyond the bound the join salts
-the fact side by a hash of its row and copies the dimension once per salt
-value, so a hot key is spread over many tasks instead of one.
+The fact side is salted by a hash of its row and the dimension copied once
+per salt value, so a hot key is spread over many tasks instead of one. Spark
+decides by size in bytes whether to broadcast the dimension.
 """
 
 from __future__ import annotations
