@@ -1,7 +1,7 @@
 """Document quality from text evidence and the record of the document's site.
 
-A linear classifier over byte trigrams gives each document its evidence. The
-share of good documents is then estimated for hosts and for the paths on them:
+A linear classifier over byte trigrams and over how much a text repeats itself
+gives each document its evidence. The share of good documents is then estimated for hosts and for the paths on them:
 sparse hosts are drawn toward the share of all documents and sparse paths
 toward their host, as strongly as the spread between sites warrants (empirical
 Bayes). A document's posterior joins both: its evidence moves the odds that
@@ -17,13 +17,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm.words import LOWER, text_bytes, text_chunks
+from quayside.llm.words import LOWER, PLAIN, find_words, text_bytes, text_chunks
 from quayside.sources.tables import read_table
 
 SAMPLE_ROWS = 4000  # labelled documents that the classifier is fitted on, at most
 FEATURES = 1 << 14
+REPEATS = 3  # measures of repetition, numbered after the trigrams
 STEPS = 120
 
+#: Bytes of sentences: all but line ends and the marks that close a sentence.
+SENTENCE = np.ones(256, bool)
+SENTENCE[[10, 13, ord("."), ord("!"), ord("?")]] = False
+
 
 def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The feature number of every byte trigram, and where each text's trigrams begin and end."""
@@ -35,21 +40,39 @@ def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return codes, begins, np.maximum(np.minimum(offsets[1:] - 2, len(codes)), begins)
 
 
+def _repeated(row: np.ndarray, key: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The share of each text's words (or sentences) that stood in it before."""
+    order = np.lexsort((key, row))
+    again = (np.diff(row[order]) == 0) & (np.diff(key[order]) == 0)
+    return np.bincount(row[order][1:][again], minlength=len(counts)) / np.maximum(counts, 1)
+
+
+def _repetition(texts: pa.Array) -> np.ndarray:
+    """For each text, the shares of words equal to the one before, of repeated words and of repeated sentences."""
+    words, sentences = find_words(texts, PLAIN), find_words(texts, SENTENCE)
+    same = (np.diff(words.row) == 0) & (np.diff(words.key) == 0)
+    return np.column_stack([
+        np.bincount(words.row[1:][same], minlength=len(texts)) / np.maximum(words.counts, 1),
+        _repeated(words.row, words.key, words.counts), _repeated(sentences.row, sentences.key, sentences.counts)])
+
+
 def _features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_chunks(batches, "text"):
         codes, begins, ends = _trigrams(batch["text"])
         found = [np.unique(codes[a:b], return_counts=True) for a, b in zip(begins, ends)]
+        after = np.arange(FEATURES, FEATURES + REPEATS)
         yield pa.RecordBatch.from_arrays(
-            [batch["good"], pa.array([x.astype(np.int32) for x, _ in found], pa.list_(pa.int32())),
-             pa.array([n / max(n.sum(), 1) for _, n in found], pa.list_(pa.float64()))], names=["good", "at", "share"])
+            [batch["good"], pa.array([np.append(x, after).astype(np.int32) for x, _ in found], pa.list_(pa.int32())),
+             pa.array([np.append(n / max(n.sum(), 1), again) for (_, n), again in zip(found, _repetition(batch["text"]))],
+                      pa.list_(pa.float64()))], names=["good", "at", "share"])
 
 
 def fit_classifier(docs: DataFrame, labels: DataFrame) -> np.ndarray:
-    """Weights of a logistic regression over trigram shares (the last one is the bias).
+    """Weights of a logistic regression over trigram shares and repetition (the last one is the bias).
 
     ``labels`` has ``doc_id`` and ``quality`` (1 is good). The fit takes the
     ``SAMPLE_ROWS`` labelled documents with the smallest hashes; only their
-    trigram shares reach the driver. Without labels all weights are 0.
+    features reach the driver. Without labels all weights are 0.
     """
     sample = (labels.where("quality IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id")
               .agg(F.max("quality").cast("double").alias("good"))
@@ -57,7 +80,7 @@ def fit_classifier(docs: DataFrame, labels: DataFrame) -> np.ndarray:
     rows = (docs.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(sample), "doc_id")
             .select("good", "text").mapInArrow(_features, "good double, at array<int>, share array<double>").toArrow())
     rows = rows.combine_chunks()
-    weights = np.zeros(FEATURES + 1)
+    weights = np.zeros(FEATURES + REPEATS + 1)
     if not rows.num_rows:
         return weights
     good = rows["good"].to_numpy()
@@ -68,7 +91,7 @@ def fit_classifier(docs: DataFrame, labels: DataFrame) -> np.ndarray:
     for step in range(1, STEPS + 1):  # Adam over the whole sample
         odds = np.bincount(row, share * weights[at], len(good)) + weights[-1]
         error = 1 / (1 + np.exp(-odds)) - good
-        slope = np.append(np.bincount(at, share * error[row], FEATURES), error.sum()) / len(good) + 1e-5 * weights
+        slope = np.append(np.bincount(at, share * error[row], FEATURES + REPEATS), error.sum()) / len(good) + 1e-5 * weights
         mean = 0.9 * mean + 0.1 * slope
         spread = 0.99 * spread + 0.01 * slope ** 2
         weights -= 0.1 * (mean / (1 - 0.9 ** step)) / (np.sqrt(spread / (1 - 0.99 ** step)) + 1e-8)
@@ -80,7 +103,8 @@ def _odds(weights: np.ndarray):
         for batch in text_chunks(batches, "text"):
             codes, begins, ends = _trigrams(batch["text"])
             sums = np.concatenate([[0.0], np.cumsum(weights[codes])])
-            odds = 100 * (sums[ends] - sums[begins]) / np.maximum(ends - begins, 1) + weights[-1] * (ends > begins)
+            odds = 100 * (sums[ends] - sums[begins]) / np.maximum(ends - begins, 1)
+            odds = (odds + 100 * _repetition(batch["text"]) @ weights[FEATURES:-1] + weights[-1]) * (ends > begins)
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["host"], batch["path"], pa.array(odds)],
                                              names=["doc_id", "host", "path", "odds"])
     return of_partition

@@ -117,6 +117,19 @@ def test_quality_learns_from_labels_and_sites(spark):
     assert all(r.accepted == ((r.doc_id - 100) % 4 > 0) for r in got if r.doc_id and r.doc_id >= 100)
 
 
+def test_quality_rejects_texts_that_repeat_themselves(spark):
+    draw = random.Random(4)
+    known = ["".join(draw.choice("aeioubdgklmnprst") for _ in range(6)) for _ in range(300)]
+    some = lambda count: " ".join(draw.choice(known) for _ in range(count))
+
+    def text(i):  # made up for the test: one word, or one sentence, over and over
+        return [f"{some(1)} " * 60, f"{some(6)}. " * 10][i // 4 % 2] if i % 4 == 0 else ". ".join(some(6) for _ in range(10))
+    rows = [(100 + i, text(i), f"s{i % 5}", "en") for i in range(600)]
+    labels = spark.createDataFrame([(100 + i, int(i % 4 > 0)) for i in range(0, 600, 3)], "doc_id long, quality int")
+    got = site_quality.quality_scores(documents(spark, rows), labels, F.col("source"), F.col("lang")).collect()
+    assert all(r.accepted == ((r.doc_id - 100) % 4 > 0) for r in got)
+
+
 def test_lattice_sums_all_segmentations():
     pieces = subword_lattice.load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], subword_lattice.PIECE_FILE))
     known = dict(zip(pieces.keys.tolist(), pieces.log_p.tolist()))
