@@ -100,8 +100,18 @@ def _in_blocks(rows: DataFrame, key: str, blocks: Column) -> DataFrame:
             .withColumn("cell", F.xxhash64(key, F.least(own, "other"), F.greatest(own, "other"))))
 
 
+def _dealt(rows: DataFrame, tasks: int) -> DataFrame:
+    """Give each cell a ``task``: many cells share one, but a cell of a key in several blocks has its own.
+
+    Such keys are copied once per block, so their rows outgrow any number of
+    tasks that is set by the rows before.
+    """
+    return rows.withColumn("task", F.when(F.col("blocks") > 1, F.col("cell"))
+                           .otherwise(F.pmod(F.xxhash64("cell"), F.lit(max(tasks, 1)))))
+
+
 def _links_by_cell(rows: DataFrame, tasks: int, link: Callable) -> DataFrame:
-    """Apply ``link`` to the rows of each cell, many cells to a task; returns links ``(a, b)``."""
+    """Apply ``link`` to the rows of each cell; returns links ``(a, b)``. ``tasks`` are shared by the keys of one block."""
 
     def of_task(table: pa.Table) -> pa.Table:
         table = table.sort_by("cell").combine_chunks()
@@ -119,7 +129,7 @@ def _links_by_cell(rows: DataFrame, tasks: int, link: Callable) -> DataFrame:
                 far.append(own[root[moved]])
         return pa.table({"a": np.concatenate(near), "b": np.concatenate(far)})
 
-    return (rows.select("cell", "doc_id", "payload", F.pmod(F.xxhash64("cell"), F.lit(max(tasks, 1))).alias("task"))
+    return (_dealt(rows, tasks).select("cell", "doc_id", "payload", "task")
             .groupBy("task").applyInArrow(of_task, "a long, b long"))
 
 

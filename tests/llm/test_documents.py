@@ -62,6 +62,15 @@ def test_large_groups_meet_in_blocks(spark, monkeypatch):
     assert sorted(near_duplicates.near_duplicate_components(rows, 85).collect()) == whole
 
 
+def test_tasks_of_large_groups_do_not_grow_with_them(spark):
+    largest = []
+    for size in (400, 1600):
+        rows = spark.range(size).selectExpr("id AS doc_id", "1L AS code")
+        cells = near_duplicates._in_blocks(rows, "code", F.lit(size // 40))
+        largest.append(near_duplicates._dealt(cells, size // 200).groupBy("task").count().agg(F.max("count")).first()[0])
+    assert max(largest) < 4 * 40
+
+
 def test_near_duplicate_filter_keeps_one_of_each_group_and_all_columns(spark):
     docs = documents(spark, ODD + copies())
     kept = near_duplicates.drop_near_duplicates(docs)
