@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm.words import PLAIN, find_words, text_chunks
@@ -200,6 +200,25 @@ def search_index(index: DataFrame, items: DataFrame, near: int | None = None, si
     return found
 
 
+def _covered(spans: Column) -> Column:
+    """The number of words in a sorted array of spans, each word once."""
+    return F.aggregate(
+        spans, F.struct(F.lit(0).cast("long").alias("hit"), F.lit(-1).alias("last")),
+        lambda seen, s: F.struct(
+            (seen.hit + F.greatest(F.lit(0), s.last_word - F.greatest(seen.last, s.first_word - 1))).alias("hit"),
+            F.greatest(seen.last, s.last_word).alias("last"))).hit
+
+
+def _spans() -> Column:
+    return F.array_sort(F.collect_set(F.when(F.col("first_word").isNotNull(), F.struct("first_word", "last_word"))))
+
+
+def _stored_index(docs: DataFrame) -> DataFrame:
+    path = fresh_area(docs.sparkSession, "phrase-index")
+    build_index(docs).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
 def contamination_report(docs: DataFrame, items: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
     """How much of each document repeats benchmark items word for word.
 
@@ -209,18 +228,10 @@ def contamination_report(docs: DataFrame, items: DataFrame, size: int = WINDOW_W
     ``contaminated``. An item without an id marks words but isn't counted.
     Repeated rows of a document give one row.
     """
-    path = fresh_area(docs.sparkSession, "phrase-index")
-    build_index(docs).write.parquet(path)
-    found = search_index(docs.sparkSession.read.parquet(path), items, size=size)
-    spans = F.array_sort(F.collect_set(F.when(F.col("first_word").isNotNull(), F.struct("first_word", "last_word"))))
-    covered = F.aggregate(
-        "spans", F.struct(F.lit(0).cast("long").alias("hit"), F.lit(-1).alias("last")),
-        lambda seen, s: F.struct(
-            (seen.hit + F.greatest(F.lit(0), s.last_word - F.greatest(seen.last, s.first_word - 1))).alias("hit"),
-            F.greatest(seen.last, s.last_word).alias("last")))
-    return (found.groupBy("doc_id").agg(F.max("n_words").alias("n_words"), spans.alias("spans"),
+    found = search_index(_stored_index(docs), items, size=size)
+    return (found.groupBy("doc_id").agg(F.max("n_words").alias("n_words"), _spans().alias("spans"),
                                         F.array_sort(F.collect_set("item_id")).alias("items"))
-            .select("doc_id", "n_words", covered.hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+            .select("doc_id", "n_words", _covered(F.col("spans")).alias("n_hit"), F.size("items").cast("long").alias("n_items"),
                     F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
                     (F.size("spans") > 0).alias("contaminated")))
 
@@ -230,10 +241,19 @@ def contamination_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return contamination_report(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame, share: float = 0.0) -> DataFrame:
-    """Documents of which at most ``share`` of the words repeat benchmark items, with all their columns.
+def drop_contaminated(docs: DataFrame, items: DataFrame, share: float = 0.0, short_share: float = 0.5) -> DataFrame:
+    """Documents that don't repeat benchmark items, with all their columns.
 
-    Rows without ``doc_id`` are judged together, as one document.
+    At most ``share`` of a document's words may lie in passages of
+    ``WINDOW_WORDS`` item words. Items of fewer words, such as "Yes", also
+    occur by chance: they may make up to ``short_share`` of its words. Rows
+    without ``doc_id`` are judged together, as one document.
     """
-    bad = contamination_report(docs, items).where(F.col("n_hit") > share * F.col("n_words")).select(F.col("doc_id").alias("id"))
+    text = F.col("text").cast("string")
+    full = F.regexp_count(text, F.lit(r"[0-9A-Za-z[^\x00-\x7F]]+")) >= WINDOW_WORDS
+    kinds = items.select(F.when(full, "full").otherwise("short").alias("item_id"), text.alias("text"))
+    allowed = F.when(F.col("item_id") == "full", share).otherwise(short_share)
+    bad = (search_index(_stored_index(docs), kinds).where("item_id IS NOT NULL").groupBy("doc_id", "item_id")
+           .agg(F.max("n_words").alias("n_words"), _spans().alias("spans"))
+           .where(_covered(F.col("spans")) > allowed * F.col("n_words")).select(F.col("doc_id").alias("id")).distinct())
     return docs.join(bad, F.col("doc_id").eqNullSafe(F.col("id")), "left_anti")

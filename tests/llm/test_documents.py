@@ -102,6 +102,12 @@ def test_phrases_are_found_word_for_word_and_nearby(spark):
     assert {r.doc_id for r in phrase_index.drop_contaminated(docs, items).collect()} == {1, 2, 3, 4, None, 11, 12, 13}
 
 
+def test_short_benchmark_items_drop_only_texts_that_they_make_up(spark):
+    docs = documents(spark, [(1, "Yes, we went to Paris in the spring", "a", "en"), (2, "Paris? Yes!", "a", "en"), (3, f"Yes {PASSAGE} " + "and more " * 50, "a", "en")])
+    items = spark.createDataFrame([(1, "Yes"), (2, "Paris"), (3, PASSAGE)], "item_id long, text string")
+    assert [r.doc_id for r in phrase_index.drop_contaminated(docs, items).collect()] == [1]
+
+
 def test_mixture_meets_its_targets(spark):
     draw = random.Random(2)
     docs = documents(spark, ODD + [(20 + i, "w " * draw.randrange(40), f"s{min(i % 9, 3)}", "en") for i in range(300)])
