@@ -33,7 +33,6 @@ from quayside.llm.words import SPACED, find_words, mixed, text_bytes, text_chunk
 from quayside.sources.tables import read_table
 
 PIECE_FILE = "piece_bpe_32k.model"
-PIECE_BYTES = 12            # longer pieces of the vocabulary are left out
 PASSES = 3                  # rounds of expectation maximisation
 FREQUENT_WORDS = 100_000    # words whose scores every task holds
 LATTICE_WORDS = 100_000
@@ -47,6 +46,7 @@ class Pieces(NamedTuple):
     keys: np.ndarray
     log_p: np.ndarray
     filter: np.ndarray    #: which leading bits of a hash any piece has
+    longest: int          #: bytes of the longest piece
 
 
 def _hash(data: bytes) -> int:
@@ -64,34 +64,37 @@ def load_pieces(path: str) -> Pieces:
     """
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     scores: dict[int, float] = {_hash(bytes([byte])): 1e-6 for byte in range(256)}
+    longest = 1
     for i in range(model.get_piece_size()):
         piece = model.id_to_piece(i).replace("▁", " ")
         data = piece.encode()
         if (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or " " in piece[1:]
-                or len(data) > PIECE_BYTES or any("A" <= letter <= "Z" for letter in piece)):
+                or any("A" <= letter <= "Z" for letter in piece)):
             continue
         scores[_hash(data)] = 1 / (2 - model.get_score(i))
+        longest = max(longest, len(data))
     keys = np.array(sorted(scores), np.uint64)
-    return _weighted(keys, np.array([scores[int(k)] for k in keys]))
+    return _weighted(keys, np.array([scores[int(k)] for k in keys]), longest)
 
 
-def _weighted(keys: np.ndarray, weights: np.ndarray) -> Pieces:
+def _weighted(keys: np.ndarray, weights: np.ndarray, longest: int) -> Pieces:
     marks = np.zeros(1 << 20, bool)
     marks[mixed(keys) >> np.uint64(44)] = True
-    return Pieces(keys, np.log(weights / weights.sum()), marks)
+    return Pieces(keys, np.log(weights / weights.sum()), marks, longest)
 
 
-def _lattice(pieces: Pieces, letters: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each piece length, the piece (or -1) and its log probability at each place of equally long words."""
-    edges = []
+def _lattice(pieces: Pieces, letters: np.ndarray) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """For each piece length that occurs, the piece (or -1) and its log probability at each place of equally long words."""
+    edges = {}
     keys = np.zeros(letters.shape, np.uint64)
-    for length in range(1, min(PIECE_BYTES, letters.shape[1]) + 1):
+    for length in range(1, min(pieces.longest, letters.shape[1]) + 1):
         keys = keys[:, :letters.shape[1] - length + 1] * _BASE + letters[:, length - 1:]
         piece = np.full(keys.shape, -1)
         maybe = np.nonzero(pieces.filter[mixed(keys) >> np.uint64(44)])
         found = np.minimum(np.searchsorted(pieces.keys, keys[maybe]), len(pieces.keys) - 1)
         piece[maybe] = np.where(pieces.keys[found] == keys[maybe], found, -1)
-        edges.append((piece, np.where(piece >= 0, pieces.log_p[piece], -np.inf)))
+        if (piece[maybe] >= 0).any():
+            edges[length] = piece, np.where(piece >= 0, pieces.log_p[piece], -np.inf)
     return edges
 
 
@@ -102,12 +105,12 @@ def _log_sum(terms: list[np.ndarray]) -> np.ndarray:
         return np.log(np.exp(np.array(terms) - safe).sum(0)) + safe
 
 
-def _forward(edges: list[tuple[np.ndarray, np.ndarray]], size: int) -> np.ndarray:
+def _forward(edges: dict[int, tuple[np.ndarray, np.ndarray]], size: int) -> np.ndarray:
     """Log probability of each word's first bytes over all their segmentations; the last column is the word's."""
-    ahead = np.full((size + 1, len(edges[0][0])), -np.inf)
+    ahead = np.full((size + 1, len(edges[1][0])), -np.inf)
     ahead[0] = 0
     for at in range(1, size + 1):
-        ahead[at] = _log_sum([ahead[at - k] + edges[k - 1][1][:, at - k] for k in range(1, min(len(edges), at) + 1)])
+        ahead[at] = _log_sum([ahead[at - k] + log_p[:, at - k] for k, (_, log_p) in edges.items() if k <= at])
     return ahead
 
 
@@ -138,8 +141,8 @@ def expected_pieces(pieces: Pieces, words: pa.Array) -> np.ndarray:
         size = letters.shape[1]
         edges = _lattice(pieces, letters)
         ahead = _forward(edges, size)
-        behind = _forward([(piece[:, ::-1], log_p[:, ::-1]) for piece, log_p in edges], size)[::-1]
-        for length, (piece, log_p) in enumerate(edges, 1):
+        behind = _forward({k: (piece[:, ::-1], log_p[:, ::-1]) for k, (piece, log_p) in edges.items()}, size)[::-1]
+        for length, (piece, log_p) in edges.items():
             share = np.exp(ahead[:size - length + 1].T + log_p + behind[length:].T - ahead[-1][:, None])
             known = piece >= 0
             total += np.bincount(piece[known], share[known], minlength=len(total))
@@ -196,7 +199,7 @@ def fit_pieces(words: DataFrame, pieces: Pieces) -> Pieces:
                     .groupBy("piece").agg(F.sum("n").alias("n")).toArrow())
         counts = np.full(len(pieces.keys), 0.01)
         counts[expected["piece"].to_numpy()] += expected["n"].to_numpy()
-        pieces = _weighted(pieces.keys, counts)
+        pieces = _weighted(pieces.keys, counts, pieces.longest)
     return pieces
 
 

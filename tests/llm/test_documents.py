@@ -153,9 +153,9 @@ def test_lattice_sums_all_segmentations():
     import pyarrow as pa
 
     def total(data):
-        return 1.0 if not data else sum(math.exp(known[key]) * total(data[k:]) for k in range(1, min(len(data), 12) + 1)
+        return 1.0 if not data else sum(math.exp(known[key]) * total(data[k:]) for k in range(1, len(data) + 1)
                                         if (key := subword_lattice._hash(data[:k])) in known)
-    texts = ["the", "thing", "é", "zzz"]
+    texts = ["the", "thing", "é", "zzz", "international"]
     for text, score in zip(texts, subword_lattice.word_scores(pieces, pa.array(texts))):
         assert score == pytest.approx(math.log(total((" " + text).encode())))
     expected = subword_lattice.expected_pieces(pieces, pa.array(["a"]))
