@@ -179,7 +179,8 @@ def nearest_vectors(vectors: DataFrame, asks: str, count: int = 5) -> DataFrame:
     line = placed.where("curve = 0")
     pack = "centre array<double>, angle double, floor double, ids array<long>, leasts array<double>, units array<double>"
     blocks = line.withColumn("least", F.lit(0.0)).mapInArrow(_pack, pack).withColumn("block", F.monotonically_increasing_id()).checkpoint()
-    queries = (line.where("asks").join(least, "vec_id").repartitionByRange("key", "vec_id").sortWithinPartitions("key", "vec_id")
+    queries = (line.where("asks").join(least, "vec_id", "left")  # a query alone in its partitions has found nothing yet
+               .withColumn("least", F.coalesce("least", F.lit(-1.0))).repartitionByRange("key", "vec_id").sortWithinPartitions("key", "vec_id")
                .mapInArrow(_pack, pack).withColumn("q_block", F.monotonically_increasing_id()).checkpoint())
     queries = queries.select("q_block", *[F.col(name).alias(f"q_{name}") for name in ("centre", "angle", "floor", "ids", "leasts", "units")])
     between = F.acos(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.aggregate(

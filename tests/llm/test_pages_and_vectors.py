@@ -69,5 +69,19 @@ def test_search_equals_brute_force(spark):
     assert got == want
 
 
+def test_queries_alone_in_their_partitions_find_neighbours(spark):
+    random = np.random.default_rng(6)
+    table = spark.createDataFrame([(i, random.standard_normal(8).tolist()) for i in range(20)], "vec_id long, embedding array<double>")
+    settings = {"spark.sql.shuffle.partitions": "200", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        assert curve_search.nearest_vectors(table, "true").count() == 20 * 5
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def test_search_without_vectors(spark):
     assert curve_search.nearest_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>"), "true").count() == 0
