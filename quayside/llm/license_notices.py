@@ -1,16 +1,21 @@
 """Licence notices in texts, found by comparing passages with licence templates.
 
 Passages and templates are compared by the Dice coefficient over their word
-bigrams. Two texts can only be alike if their sizes are, so a passage meets
-just the templates whose size lies within the bounds that the threshold sets.
-A passage like a template also misses few of its bigrams: it has one of any
-set that is larger than what it may miss. The set with the longest words is
-taken, and passages without any of these words are passed over early.
-Everything runs as DataFrame operations.
+bigrams. A template meets every line, every paragraph and every run of as many
+words as it has itself, so a notice is found alone on its line, among other
+words and across line ends. Where matches overlap, the one with the most
+agreeing bigrams, less the differing ones, is the notice.
+
+A passage like a template misses few of its bigrams: it has one of any set
+that is larger than what it may miss. The set with the longest words is taken,
+and texts without any of these words, or any of these bigrams, are passed over
+early. Everything runs as DataFrame operations.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,56 +62,95 @@ TEMPLATES = [
 
 def _words(text: Column) -> Column:
     """The words of a text: lower-cased runs of letters and digits."""
-    return F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
+    return F.split(F.lower(F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))), " ")
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` applied to a value that is computed once, however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
 def _bigrams(words: Column) -> Column:
-    """The distinct pairs of neighbouring words, as structs ``one, two``."""
-    return F.array_distinct(F.zip_with(
-        F.slice(words, F.lit(1), F.size(words) - 1), F.slice(words, F.lit(2), F.size(words)),
-        lambda one, two: F.struct(one.alias("one"), two.alias("two"))))
+    """Hashes of the pairs of neighbouring words, in order."""
+    return _once(words, lambda words: F.zip_with(
+        F.slice(words, F.lit(1), F.size(words) - 1), F.slice(words, F.lit(2), F.size(words)), lambda one, two: F.xxhash64(one, two)))
+
+
+def _parts(text: Column, end: str) -> Column:
+    """The parts of a text between matches of ``end``: the number of its first bigram and how many it has."""
+    marked = F.regexp_replace(F.regexp_replace(F.regexp_replace(text, "\u0001", " "), end, "\u0001"), r"[^\p{L}\p{N}\x01]+", " ")
+    tokens = F.filter(F.split(F.regexp_replace(marked, "\u0001", " \u0001 "), " "), lambda token: token != "")
+
+    def ends(tokens: Column) -> Column:
+        marks = F.filter(F.transform(tokens, lambda token, i: F.when(token == "\u0001", i)), lambda i: i.isNotNull())
+        return F.concat(F.transform(marks, lambda i, k: i - k), F.array(F.size(F.filter(tokens, lambda token: token != "\u0001"))))
+
+    def between(ends: Column) -> Column:
+        begins = F.concat(F.array(F.lit(0)), F.slice(ends, F.lit(1), F.size(ends) - 1))
+        return F.filter(F.zip_with(begins, ends, lambda a, b: F.struct(a.alias("first"), (b - a - 1).alias("own"))),
+                        lambda part: part.own > 0)
+    return _once(_once(tokens, ends), between)
 
 
 def license_notices(docs: DataFrame, templates: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Passages of ``docs`` (``doc_id, text``) that match a template (``license, template``).
 
-    A passage is a line, or a paragraph of several lines. A repeated bigram
-    counts in a text's size each time and matches once. Returns, for each
-    matching passage, its best template: ``doc_id, passage, license,
-    similarity``; equal matches go to the first identifier. Null and empty
-    texts and passages of one word match nothing; repeated rows of ``docs``
+    A repeated bigram counts in a passage's size each time and matches once.
+    Returns every notice once, with its best template: ``doc_id, passage,
+    license, similarity``; equal matches go to the first identifier. Null and
+    empty texts and texts of one word match nothing; repeated rows of ``docs``
     give repeated matches. ``templates`` is a list for people to keep, of
     hundreds of rows: its longest words reach the driver.
     """
     bound = threshold / (2 - threshold)  # the least ratio of sizes, and the least share of a template's bigrams in a match
-    known = (templates.where("license IS NOT NULL").select("license", _words(F.col("template")).alias("words"))
-             .where("size(words) > 1")
-             .select("license", (F.size("words") - 1).alias("size"), _bigrams(F.col("words")).alias("pairs"))
-             .withColumn("number", F.monotonically_increasing_id()))
-    longer = F.transform("pairs", lambda p: F.when(F.length(p.one) > F.length(p.two), p.one).otherwise(p.two))
-    telling = F.slice(F.reverse(F.array_sort(F.transform(longer, lambda w: F.struct(F.length(w).alias("n"), w.alias("word"))))),
-                      F.lit(1), F.floor(F.col("size") * (1 - bound)).cast("int") + 1)
-    low, high, words = known.agg(F.min("size"), F.max("size"), F.array_distinct(F.flatten(F.collect_list(telling["word"])))).first()
-
-    text = F.col("text").cast("string")
-    passages = F.concat(F.split(text, "\r?\n"),
-                        F.filter(F.split(text, r"\r?\n[ \t]*\r?\n"), lambda part: part.contains("\n")))
-    split = F.transform(passages, lambda part: F.struct(part.alias("passage"), _words(part).alias("words")))
-    own = F.size("words") - 1
-    found = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.inline(split))
-             .where(own.between((low or 0) * bound, (high or 0) / bound)
-                    & F.arrays_overlap("words", F.array(*map(F.lit, words)).cast("array<string>")))
-             .withColumn("place", F.monotonically_increasing_id())
-             .select("doc_id", "passage", "place", own.alias("own"), F.explode(_bigrams(F.col("words"))).alias("pair")))
-    listed = known.select("license", "number", "size", F.explode("pairs").alias("pair"))
-    alike = (F.col("size") >= F.col("own") * bound) & (F.col("own") >= F.col("size") * bound)
-    similarity = 2 * F.count("*") / (F.first("own") + F.first("size"))
-    return (found.join(listed, (found["pair"] == listed["pair"]) & alike)
-            .groupBy("place", "number").agg(F.first("doc_id").alias("doc_id"), F.first("passage").alias("passage"),
-                                            F.first("license").alias("license"), similarity.alias("similarity"))
-            .where(F.col("similarity") >= threshold)
-            .groupBy("place").agg(F.min(F.struct((-F.col("similarity")).alias("less"), "license", "doc_id", "passage", "similarity")).alias("best"))
-            .select("best.doc_id", "best.passage", "best.license", "best.similarity"))
+    known = (templates.where("license IS NOT NULL").select("license", _words(F.col("template")).alias("words")).distinct()
+             .where("size(words) > 1").withColumn("size", F.size("words") - 1))
+    longest = F.zip_with(F.slice("words", F.lit(1), F.col("size")), F.slice("words", F.lit(2), F.col("size")), lambda one, two: F.struct(
+        F.greatest(F.length(one), F.length(two)).alias("n"), F.when(F.length(one) > F.length(two), one).otherwise(two).alias("word"),
+        F.xxhash64(one, two).alias("pair")))
+    telling = F.slice(F.reverse(F.array_sort(longest)), F.lit(1), F.floor(F.col("size") * (1 - bound)).cast("int") + 1)
+    words, pairs = known.select(telling.alias("telling")).agg(
+        *[F.array_distinct(F.flatten(F.collect_list(F.col("telling")[name]))) for name in ("word", "pair")]).first()
+    known = known.select("license", "size", _bigrams(F.col("words")).alias("known"))
+
+    text = F.col("text")
+    some = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.cast("string").alias("text"))
+            .withColumn("words", _words(text))
+            .where(F.arrays_overlap("words", F.array(*map(F.lit, words)).cast("array<string>")))
+            .select("doc_id", "text", _bigrams(F.col("words")).alias("pairs"))
+            .where(F.arrays_overlap("pairs", F.array(*map(F.lit, pairs)).cast("array<long>")))
+            .select(F.monotonically_increasing_id().alias("place"), "doc_id", "text", "pairs",
+                    F.array_union(_parts(text, r"\r?\n"), _parts(text, r"\r?\n[ \t]*\r?\n")).alias("parts")))
+    enough = F.size(F.array_intersect("known", "pairs")) >= bound * F.col("size")
+    hits = F.filter(F.transform("pairs", lambda pair, i: F.struct(i.alias("at"), F.array_position("known", pair).alias("which"))),
+                    lambda hit: hit.which > 0)
+
+    def match(near: Column, first: Column, own: Column) -> Column:
+        inside = F.filter(near, lambda hit: (hit["at"] >= first) & (hit["at"] < first + own))
+        return F.struct(first.alias("first"), own.alias("own"), F.size(F.array_distinct(inside["which"])).alias("common"))
+
+    size = F.col("size")
+    lines = F.transform(F.filter("parts", lambda part: part.own.between(size * bound, size / bound)),
+                        lambda part: match(F.col("hits"), part["first"], part.own))
+    runs = F.transform("hits", lambda hit, k: match(F.slice("hits", k + 1, size), hit["at"], size))
+    similarity = 2 * F.col("common") / (F.col("own") + size)
+    found = (some.join(F.broadcast(known), enough).withColumn("hits", hits)
+             .select("place", "doc_id", "text", "license", "size", F.explode(F.concat(lines, runs)).alias("match"))
+             .select("place", "doc_id", "text", "license", "size", "match.*")
+             .where(similarity >= threshold)
+             .select("place", "doc_id", "text", F.struct(
+                 (F.col("own") + size - 3 * F.col("common")).alias("less"), (-similarity).alias("unlike"), "license", "first", "own").alias("match")))
+    apart = lambda a, b: (a["first"] > b["first"] + b.own) | (b["first"] > a["first"] + a.own)
+    kept = F.aggregate("matches", F.slice("matches", 1, 0), lambda best, match: F.when(
+        F.forall(best, lambda other: apart(match, other)), F.concat(best, F.array(match))).otherwise(best))
+    pieces = F.split("text", r"(?<![\p{L}\p{N}])(?=[\p{L}\p{N}])")  # each word with what follows it
+    before = F.when(F.col("text").rlike(r"^[^\p{L}\p{N}]"), 1).otherwise(0)
+    passage = F.array_join(F.slice("pieces", F.col("notice.first") + before + 1, F.col("notice.own") + 1), "")
+    return (found.groupBy("place").agg(F.first("doc_id").alias("doc_id"), F.first("text").alias("text"),
+                                       F.array_sort(F.collect_set("match")).alias("matches"))
+            .select("doc_id", "text", pieces.alias("pieces"), F.explode(kept).alias("notice"))
+            .select("doc_id", F.regexp_replace(passage, r"[\s(\[{]+$", "").alias("passage"), "notice.license",
+                    (-F.col("notice.unlike")).alias("similarity")))
 
 
 def license_notices_job(spark: SparkSession, tables_dir: str) -> DataFrame:

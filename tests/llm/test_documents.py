@@ -188,3 +188,16 @@ def test_license_notices(spark):
     templates = spark.createDataFrame(license_notices.TEMPLATES, "license string, template string")
     got = license_notices.license_notices(docs, templates).collect()
     assert sorted((r.doc_id, r.license) for r in got) == [(10, "MIT"), (11, "MIT")]
+
+
+@pytest.mark.parametrize("text, found", [
+    ("Copyright 2024 Jane Doe. Released under the MIT License.", ["MIT"]),
+    ("Licensed under CC BY 4.0. All rights reserved.", ["CC-BY-4.0"]),
+    ("The code is released under the\nMIT License, and the photos are licensed under CC BY-SA 4.0 (see below).", ["CC-BY-SA-4.0", "MIT"]),
+    ("under the MIT License", ["MIT"]),
+    ("It is released under a bridge, and licensed to drive.", []),
+])
+def test_license_notices_among_other_words(spark, text, found):
+    templates = spark.createDataFrame(license_notices.TEMPLATES, "license string, template string")
+    got = license_notices.license_notices(documents(spark, [(1, text, "a", "en")]), templates).collect()
+    assert sorted(r.license for r in got) == found and all(r.passage in text for r in got)
