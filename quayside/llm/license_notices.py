@@ -59,6 +59,38 @@ TEMPLATES = [
     ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
 ]
 
+# Licences by the names that short notices call them.
+NAMES = [
+    ("MIT", "MIT License"), ("ISC", "ISC License"), ("Zlib", "zlib License"), ("BSL-1.0", "Boost Software License, Version 1.0"),
+    ("BSD-2-Clause", "BSD 2-Clause License"), ("BSD-3-Clause", "BSD 3-Clause License"), ("Unlicense", "Unlicense"),
+    ("Apache-2.0", "Apache License, Version 2.0"), ("Apache-2.0", "Apache License 2.0"), ("Apache-2.0", "Apache 2.0 License"),
+    ("MPL-2.0", "Mozilla Public License 2.0"), ("MPL-2.0", "Mozilla Public License, version 2.0"),
+    ("EPL-1.0", "Eclipse Public License 1.0"), ("EPL-2.0", "Eclipse Public License 2.0"),
+    ("EUPL-1.2", "European Union Public Licence 1.2"), ("Artistic-2.0", "Artistic License 2.0"),
+]
+GNU = [("GPL-1.0", "General", "1"), ("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3"), ("LGPL-2.0", "Library General", "2"),
+       ("LGPL-2.1", "Lesser General", "2.1"), ("LGPL-3.0", "Lesser General", "3"), ("AGPL-3.0", "Affero General", "3")]
+for _id, _kind, _version in GNU:
+    _name = f"GNU {_kind} Public License"
+    NAMES += [(f"{_id}-only", f"{_name}, version {_version}"), (f"{_id}-only", f"{_name} v{_version.split('.')[0]}.{_id[-1]}"),
+              (f"{_id}-or-later", f"{_name}, version {_version} or later"),
+              (f"{_id}-or-later", f"{_name}, version {_version} or any later version")]
+    for _work in ("program", "library"):
+        _terms = f"This {_work} is free software: you can redistribute it and/or modify it under the terms of the {_name}"
+        TEMPLATES += [
+            (f"{_id}-or-later", f"{_terms} as published by the Free Software Foundation, either version {_version} of the License, "
+                                "or (at your option) any later version."),
+            (f"{_id}-only", f"{_terms} as published by the Free Software Foundation, version {_version} of the License."),
+            (f"{_id}-only", f"{_terms} version {_version} as published by the Free Software Foundation.")]
+for _terms, _long in [("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-ND", "Attribution-NoDerivatives"),
+                      ("BY-NC", "Attribution-NonCommercial"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+                      ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives")]:
+    for _version, _reach in (("4.0", "International"), ("3.0", "Unported")):
+        TEMPLATES += [(f"CC-{_terms}-{_version}", f"Licensed under CC {_terms} {_version}."),
+                      (f"CC-{_terms}-{_version}", f"Licensed under a Creative Commons {_long} {_version} {_reach} License.")]
+TEMPLATES += [(_id, f"{_lead} under the {_name}.") for _id, _name in NAMES for _lead in ("Licensed", "Released")]
+TEMPLATES += [(_id, f"SPDX-License-Identifier: {_id}") for _id in sorted({_id for _id, _ in TEMPLATES})]
+
 
 def _words(text: Column) -> Column:
     """The words of a text: lower-cased runs of letters and digits."""

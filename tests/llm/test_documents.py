@@ -201,3 +201,13 @@ def test_license_notices_among_other_words(spark, text, found):
     templates = spark.createDataFrame(license_notices.TEMPLATES, "license string, template string")
     got = license_notices.license_notices(documents(spark, [(1, text, "a", "en")]), templates).collect()
     assert sorted(r.license for r in got) == found and all(r.passage in text for r in got)
+
+
+def test_license_headers_get_their_own_identifier(spark):
+    header = ("This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License as published "
+              "by the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+    want = {1: "GPL-2.0-or-later", 2: "GPL-3.0-or-later", 3: "LGPL-2.1-or-later", 4: "AGPL-3.0-or-later"}
+    parts = [("program", "General", "2"), ("program", "General", "3"), ("library", "Lesser General", "2.1"), ("program", "Affero General", "3")]
+    docs = documents(spark, [(i, header.format(*part), "a", "en") for i, part in enumerate(parts, 1)])
+    templates = spark.createDataFrame(license_notices.TEMPLATES, "license string, template string")
+    assert {r.doc_id: r.license for r in license_notices.license_notices(docs, templates).collect()} == want
