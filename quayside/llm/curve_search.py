@@ -2,11 +2,11 @@
 
 Unit vectors are projected to a few dimensions and put in the order of a
 Hilbert curve, several times with other projections and shifts. Spark range-
-partitions each order, and a query's neighbours in all orders, reranked, give
-its first result. Runs of rows along the first curve are blocks that lie close
-together. A block is searched only if the angle to its centre lets it hold a
-better vector than those found, so the curves decide the cost, not the result:
-it is that of a search over all rows.
+partitions each order, and the neighbours of a query in all orders, merged and
+reranked, are its first result. Stretches of the first curve then form blocks
+of vectors that lie close together. A block is searched for a query only if the
+angle to its centre lets it hold a vector as near as those found, so the curves
+decide the cost, not the result: it is that of a search over all rows.
 """
 
 from __future__ import annotations
@@ -18,12 +18,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quayside.llm.vector_blocks import block_count, column, commonest_size, matrix, met, one_per_id, packed, sound_vectors
+from quayside.llm.words import mixed
+from quayside.session import fresh_area
 from quayside.sources.tables import read_table
 
 CURVES = 4
 AXES, BITS = 6, 10   # dimensions and bits per dimension of a curve
 REACH = 64           # rows before and after a query along a curve
-BLOCK_ROWS = 2048
+SLICE = 256          # queries compared at once with a block
 FOUND_SCHEMA = "query_id long, vec_id long, score double"
 
 
@@ -60,7 +63,7 @@ def _lists(matrix: np.ndarray) -> pa.ListArray:
 
 
 def _place(size: int):
-    """Each vector once per curve: the curve, its key there and the vector at unit length."""
+    """Each vector at unit length, with its key on each curve."""
     random = np.random.default_rng(3)
     curves = [(np.linalg.qr(random.standard_normal((size, size)))[0][:, :AXES], random.random(min(AXES, size))) for _ in range(CURVES)]
 
@@ -71,19 +74,18 @@ def _place(size: int):
             vectors = _matrix(batch["vector"])
             unit = vectors / np.abs(vectors).max(1, keepdims=True)
             unit /= np.sqrt((unit ** 2).sum(1, keepdims=True))
-            for number, (axes, shift) in enumerate(curves):
+            keys = []
+            for axes, shift in curves:
                 even = 1 / (1 + np.exp(-1.7 * np.sqrt(size) * (unit @ axes)))
-                keys = hilbert_keys(((even + shift) / 2 * (1 << BITS)).astype(np.int64), BITS)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(keys), number)), pa.array(keys), batch["vec_id"], batch["asks"], _lists(unit)],
-                    names=["curve", "key", "vec_id", "asks", "unit"])
+                keys.append(hilbert_keys(((even + shift) / 2 * (1 << BITS)).astype(np.int64), BITS))
+            yield pa.RecordBatch.from_arrays([batch["vec_id"], batch["asks"], _lists(unit), _lists(np.stack(keys, 1))],
+                                             names=["vec_id", "asks", "vector", "keys"])
     return of_partition
 
 
-def _best(query: int, unit: np.ndarray, ids: np.ndarray, units: np.ndarray, count: int, least: float = -2.0) -> list[tuple]:
-    """The ``count`` nearest of ``units``, scored row by row so that equal vectors get equal scores."""
-    rough = units @ unit
-    rough[ids == query] = -3
+def _best(query: int, unit: np.ndarray, rough: np.ndarray, ids: np.ndarray, units: np.ndarray, count: int, least: float = -2.0) -> list[tuple]:
+    """The ``count`` nearest of ``units``, chosen by their ``rough`` scores and scored one by one, so that equal vectors get equal scores."""
+    rough = np.where(ids == query, -3, rough)
     if len(rough) > count:
         least = max(least, np.partition(rough, -count)[-count])
     some = np.flatnonzero((rough >= least - 1e-9) & (rough > -3))
@@ -104,11 +106,11 @@ def _windows(count: int):
         kept, begin = None, 0  # the rows that later queries still need, and the first row not yet asked
         def ask(table: pa.Table, first: int, last: int) -> pa.RecordBatch:
             asks, ids = table["asks"].to_numpy(), table["vec_id"].to_numpy()
-            units = _matrix(table["unit"].combine_chunks())
+            units = _matrix(table["vector"].combine_chunks())
             rows = []
             for k in (first + np.flatnonzero(asks[first:last])).tolist():
                 near = slice(max(0, k - REACH), k + REACH + 1)
-                rows += _best(int(ids[k]), units[k], ids[near], units[near], count)
+                rows += _best(int(ids[k]), units[k], units[near] @ units[k], ids[near], units[near], count)
             return _found(rows)
         for batch in batches:
             table = pa.Table.from_batches([batch])
@@ -122,33 +124,38 @@ def _windows(count: int):
     return of_partition
 
 
-def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Blocks of neighbouring rows: a centre, the widest angle to it, and the rows."""
-    for whole in batches:
-        for begin in range(0, whole.num_rows, BLOCK_ROWS):
-            batch = whole.slice(begin, BLOCK_ROWS)
-            units = _matrix(batch["unit"])
-            centre = units.mean(0)
-            centre /= np.linalg.norm(centre) or 1.0
-            angle = float(np.arccos(np.clip(units @ centre, -1, 1)).max())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([centre.tolist()]), pa.array([angle]), pa.array([batch["least"].to_numpy().min()]),
-                 pa.array([batch["vec_id"].to_pylist()], pa.list_(pa.int64())), pa.array([batch["least"].to_pylist()]),
-                 pa.array([units.ravel()])], names=["centre", "angle", "floor", "ids", "leasts", "units"])
+def _deal(bounds: np.ndarray):
+    """The block of each vector: its stretch of the first curve. A key that fills several blocks is dealt to them by the ids."""
+    def of_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                keys, ids = _matrix(batch["keys"])[:, 0], batch["vec_id"].to_numpy()
+                first, last = np.searchsorted(bounds, keys, "left"), np.searchsorted(bounds, keys, "right")
+                yield pa.RecordBatch.from_arrays([pa.array(first + (mixed(ids.view(np.uint64)) % (last - first + 1).astype(np.uint64)).astype(np.int64)), batch["vec_id"], batch["vector"]],
+                                                 names=["stretch", "vec_id", "vector"])
+    return of_partition
 
 
 def _search_blocks(count: int):
     def of_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                value = lambda name: batch[name][i].values.to_numpy()
-                asking, leasts, ids = value("q_ids"), value("q_leasts"), value("ids")
-                queries, units = value("q_units").reshape(len(asking), -1), value("units").reshape(len(ids), -1)
-                nearest = np.cos(np.maximum(0, np.arccos(np.clip(queries @ value("centre"), -1, 1)) - batch["angle"][i].as_py()))
-                rows = []
-                for k in np.flatnonzero(nearest >= leasts - 1e-9):
-                    rows += _best(int(asking[k]), queries[k], ids, units, count, leasts[k])
-                yield _found(rows)
+                rows, asking = batch["block_rows"][i].values, batch["asking_rows"][i].values
+                ids, units = column(rows, "vec_id"), matrix(rows)
+                centre = units.mean(0)
+                centre /= np.linalg.norm(centre) or 1.0
+                widest = np.arccos(np.clip(units @ centre, -1, 1)).max()
+                queries, least = matrix(asking), column(asking, "least")
+                nearest = np.cos(np.maximum(0, np.arccos(np.clip(queries @ centre, -1, 1)) - widest))
+                open_ones = np.flatnonzero(nearest >= least - 1e-9)
+                query_ids, found = column(asking, "vec_id"), []
+                for begin in range(0, len(open_ones), SLICE):
+                    some = open_ones[begin:begin + SLICE]
+                    rough = queries[some] @ units.T
+                    for k in np.flatnonzero(rough.max(1) >= least[some] - 1e-9):
+                        q = some[k]
+                        found += _best(int(query_ids[q]), queries[q], rough[k], ids, units, count, least[q])
+                yield _found(found)
     return of_partition
 
 
@@ -161,38 +168,30 @@ def nearest_vectors(vectors: DataFrame, asks: str, count: int = 5) -> DataFrame:
     part, nor do rows without ``vec_id`` or with another dimension than most.
     Repeated ids count as one row.
     """
-    whole = F.forall("vector", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
-    sound = (vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("vector"),
-                            F.coalesce(F.expr(asks), F.lit(False)).alias("asks"))
-             .where(F.col("vec_id").isNotNull() & whole & F.exists("vector", lambda v: v != 0)))
-    size = (sound.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first() or [0])[0]
+    spark = vectors.sparkSession
+    asks = F.coalesce(F.expr(asks), F.lit(False))
+    size, row_count, query_count = commonest_size(vectors, asks)
     if not size:
-        return sound.select(F.col("vec_id").alias("query_id"), F.lit(1).alias("rank"), "vec_id", F.lit(0.0).alias("score")).limit(0)
-    placed = (sound.where(F.size("vector") == size).dropDuplicates(["vec_id"])
-              .mapInArrow(_place(size), "curve long, key long, vec_id long, asks boolean, unit array<double>")
-              .repartitionByRange("curve", "key", "vec_id").sortWithinPartitions("curve", "key", "vec_id").checkpoint())
-    near = placed.mapInArrow(_windows(count), FOUND_SCHEMA).groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    least = (near.groupBy("query_id").agg(F.sort_array(F.collect_list("score"), asc=False).alias("scores"))
-             .select(F.col("query_id").alias("vec_id"),
-                     F.when(F.size("scores") >= count, F.get("scores", F.lit(count - 1))).otherwise(-1.0).alias("least")))
-
-    line = placed.where("curve = 0")
-    pack = "centre array<double>, angle double, floor double, ids array<long>, leasts array<double>, units array<double>"
-    blocks = line.withColumn("least", F.lit(0.0)).mapInArrow(_pack, pack).withColumn("block", F.monotonically_increasing_id()).checkpoint()
-    queries = (line.where("asks").join(least, "vec_id", "left")  # a query alone in its partitions has found nothing yet
-               .withColumn("least", F.coalesce("least", F.lit(-1.0))).repartitionByRange("key", "vec_id").sortWithinPartitions("key", "vec_id")
-               .mapInArrow(_pack, pack).withColumn("q_block", F.monotonically_increasing_id()).checkpoint())
-    queries = queries.select("q_block", *[F.col(name).alias(f"q_{name}") for name in ("centre", "angle", "floor", "ids", "leasts", "units")])
-    between = F.acos(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.aggregate(
-        F.zip_with("centre", "q_centre", lambda a, b: a * b), F.lit(0.0), lambda total, x: total + x))))
-    pairs = (queries.select("q_block", "q_centre", "q_angle", "q_floor").crossJoin(blocks.select("block", "centre", "angle"))
-             .where(F.cos(F.greatest(F.lit(0.0), between - F.col("angle") - F.col("q_angle"))) >= F.col("q_floor") - 1e-9)
-             .select("q_block", "block"))
-    found = (pairs.join(queries, "q_block").join(blocks, "block").select("q_ids", "q_leasts", "q_units", "centre", "angle", "ids", "units")
+        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    area = fresh_area(spark, "nearest")
+    rows = one_per_id(sound_vectors(vectors, size, asks=asks).where(F.exists("vector", lambda v: v != 0)))
+    rows.mapInArrow(_place(size), "vec_id long, asks boolean, vector array<double>, keys array<long>").write.parquet(f"{area}/placed")
+    placed = spark.read.parquet(f"{area}/placed")
+
+    along = (placed.select("vec_id", "asks", "vector", F.posexplode("keys").alias("curve", "key"))
+             .repartitionByRange("curve", "key", "vec_id").sortWithinPartitions("curve", "key", "vec_id"))
+    near = along.mapInArrow(_windows(count), FOUND_SCHEMA).groupBy("query_id").agg(F.collect_set(F.struct("score", "vec_id")).alias("found"))
+    least = near.select(F.col("query_id").alias("vec_id"), F.get(F.sort_array("found", asc=False), F.lit(count - 1))["score"].alias("least"))
+    queries = placed.where("asks").select("vec_id", "vector").join(least, "vec_id", "left").withColumn("least", F.coalesce("least", F.lit(-1.0)))
+
+    blocks, query_blocks = block_count(row_count, size), block_count(query_count, size)
+    shares = [k / blocks for k in range(1, blocks)]
+    bounds = placed.agg(F.percentile_approx(F.get("keys", F.lit(0)), shares, 10 * blocks)).first()[0] if shares else None
+    dealt = placed.mapInArrow(_deal(np.array(bounds or [], np.int64)), "stretch long, vec_id long, vector array<double>")
+    found = (met(packed(dealt, blocks, "block", F.col("stretch")), blocks, packed(queries, query_blocks, "asking"), query_blocks)
              .mapInArrow(_search_blocks(count), FOUND_SCHEMA))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return (found.union(near).groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-            .withColumn("rank", rank).where(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score"))
+    return found.withColumn("rank", rank).where(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")
 
 
 def nearest_vectors_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -50,10 +50,14 @@ def block_count(rows: int, size: int) -> int:
     return max(1, -(-rows // max(1, min(BLOCK_ROWS, BLOCK_VALUES // max(1, size)))))
 
 
-def packed(rows: DataFrame, blocks: int, name: str) -> DataFrame:
-    """All columns of ``rows`` as an array ``<name>_rows`` for each of the blocks, which ``name`` numbers from 0."""
-    return (rows.groupBy(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias(name))
-            .agg(F.collect_list(F.struct(*rows.columns)).alias(f"{name}_rows")))
+def packed(rows: DataFrame, blocks: int, name: str, block: Column | None = None) -> DataFrame:
+    """All columns of ``rows`` as an array ``<name>_rows`` for each of the blocks, which ``name`` numbers from 0.
+
+    Rows go to the given ``block``, or else to one chosen by a hash of ``vec_id``.
+    """
+    if block is None:
+        block = F.pmod(F.xxhash64("vec_id"), F.lit(blocks))
+    return rows.groupBy(block.alias(name)).agg(F.collect_list(F.struct(*rows.columns)).alias(f"{name}_rows"))
 
 
 def met(rows: DataFrame, row_blocks: int, queries: DataFrame, query_blocks: int) -> DataFrame:

@@ -6,7 +6,7 @@ import hashlib
 
 import numpy as np
 
-from quayside.llm import curve_search, page_blocks, warc_bundles
+from quayside.llm import curve_search, page_blocks, vector_blocks, warc_bundles
 
 PAGE = """<html><head><title>T</title><script>var a="<p>no</p>"</script></head><body><nav><ul><li><a href=/>Home</a><li>About</ul></nav>
 <article><h1>Head &amp; title</h1><p>First   paragraph
@@ -85,3 +85,17 @@ def test_queries_alone_in_their_partitions_find_neighbours(spark):
 
 def test_search_without_vectors(spark):
     assert curve_search.nearest_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>"), "true").count() == 0
+
+
+def test_search_with_many_blocks_and_a_vector_that_fills_some(spark, monkeypatch):
+    monkeypatch.setattr(vector_blocks, "BLOCK_ROWS", 40)
+    random = np.random.default_rng(9)
+    vectors = random.standard_normal((600, 6))
+    vectors[::3] = vectors[0]
+    table = spark.createDataFrame([(i, v) for i, v in enumerate(vectors.tolist())], "vec_id long, embedding array<double>")
+    got = {(r.query_id, r["rank"]): r.vec_id for r in curve_search.nearest_vectors(table, "vec_id % 20 = 0").collect()}
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    for i in range(0, 600, 20):
+        scores = np.round((units * units[i]).sum(1), 12)
+        scores[i] = -9
+        assert [got[i, k] for k in range(1, 6)] == np.lexsort((np.arange(600), -scores))[:5].tolist()
