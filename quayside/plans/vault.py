@@ -23,7 +23,8 @@ from quayside.functions.keys import surrogate_key
 from quayside.operators.joins import lookup_join
 from quayside.plans import orders
 from quayside.session import fresh_area
-from quayside.sinks.files import path_exists, run_concurrently, write_batch_once
+from quayside.sinks.compaction import stored_rows
+from quayside.sinks.files import run_concurrently, write_batch_once
 
 SEQ = "_seq"
 
@@ -233,11 +234,7 @@ class StoredVault:
 
     def table(self, name: str) -> DataFrame:
         spec = VAULT_TABLES[name]
-        stored = self.spark.read.parquet(self.path(name)).drop("batch_id")
-        return spec.finish(spec.reduce(stored))
-
-    def exists(self, name: str) -> bool:
-        return path_exists(self.spark, self.path(name))
+        return spec.finish(spec.reduce(stored_rows(self.spark, self.path(name))))
 
 
 def keyed_orders(stage: DataFrame, keep: list[str] | None = None) -> DataFrame:

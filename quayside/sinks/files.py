@@ -28,6 +28,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def child_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``; none if it doesn't exist."""
+    fs, hpath = _fs_path(spark, path)
+    return [entry.getPath().getName() for entry in fs.listStatus(hpath) if entry.isDirectory()] if fs.exists(hpath) else []
+
+
+def rename_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Make the finished folder ``source`` appear as ``target``, which must not exist."""
+    fs, hpath = _fs_path(spark, source)
+    if path_exists(spark, target) or not fs.rename(hpath, _fs_path(spark, target)[1]):
+        raise OSError(f"{source} can't be renamed to {target}")
+
+
 def write_day_partitions(df: DataFrame, path: str, day_col: str, sort_cols: Sequence[str],
                          num_partitions: int | None = None, small: bool = False) -> None:
     """Write ``df`` partitioned by ``day_col``, replacing only the days it holds.
@@ -91,9 +104,7 @@ def write_batch_once(df: DataFrame, table_path: str, batch_id: int) -> str:
     if not path_exists(df.sparkSession, target):
         attempt = f"{table_path.rstrip('/')}/_attempt-{uuid.uuid4().hex}"
         df.hint("rebalance").write.parquet(attempt)  # one file for a small batch: following streams count files
-        fs, source = _fs_path(df.sparkSession, attempt)
-        if not fs.rename(source, _fs_path(df.sparkSession, target)[1]):
-            raise OSError(f"{attempt} can't be renamed to {target}")
+        rename_folder(df.sparkSession, attempt, target)
     return target
 
 

@@ -12,12 +12,14 @@ Each stage has its own checkpoint. Every output of a micro-batch is a
 folder ``<table>/batch_id=<n>`` written once, so a retried batch neither
 duplicates rows downstream nor adds to the counters twice; current tables
 are folds over their folders with the same reduction the batch form uses.
+``ChainTables.compact`` folds the folders of all tables into one row per key.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +28,7 @@ from quayside.functions.json import utf8
 from quayside.operators.latest import arrival_order, latest_by_key
 from quayside.plans import marts, orders, vault
 from quayside.session import fresh_area
+from quayside.sinks.compaction import compact, stored_rows
 from quayside.sinks.files import path_exists, run_batch_id, run_concurrently, write_batch_once
 from quayside.sinks.topic import publish
 from quayside.sources.broker import read_topic_stream
@@ -35,6 +38,10 @@ TOPIC_SCHEMA = "key string, value string, partition int, offset bigint, timestam
 _LANDING_VALUES = ["object_type", "sent_dttm", "payload_json", "_seq"]
 
 
+def latest_landing(rows: DataFrame) -> DataFrame:
+    return latest_by_key(rows, ["object_id"], _LANDING_VALUES, F.col("_seq"))
+
+
 @dataclass
 class OrderChain:
     """Folders of one deployment of the chain."""
@@ -88,8 +95,7 @@ def start_staging(spark: SparkSession, raw: DataFrame, entries: DataFrame, chain
             run_concurrently([
                 lambda: write_batch_once(orders.malformed_order_messages(batch), chain.path("order_malformed"),
                                          batch_id),
-                lambda: write_batch_once(latest_by_key(landed, ["object_id"], _LANDING_VALUES, F.col("_seq")),
-                                         chain.path("order_events"), batch_id),
+                lambda: write_batch_once(latest_landing(landed), chain.path("order_events"), batch_id),
                 lambda: write_batch_once(orders.enrichment_rejects(enriched_all), chain.path("order_rejects"),
                                          batch_id),
                 lambda: publish(orders.enriched_topic_messages(stage, keep=list(orders.SEQUENCE)), batch_id,
@@ -192,18 +198,37 @@ class ChainTables:
         self.vault = vault.StoredVault(spark, chain.path("vault"))
 
     def landing(self) -> DataFrame:
-        stored = self.spark.read.parquet(self.chain.path("order_events")).drop("batch_id")
-        latest = latest_by_key(stored, ["object_id"], _LANDING_VALUES, F.col("_seq"))
+        latest = latest_landing(stored_rows(self.spark, self.chain.path("order_events")))
         return latest.select("object_id", "object_type", "sent_dttm", F.col("payload_json").alias("payload"))
 
     def product_counters(self) -> DataFrame:
-        deltas = self.spark.read.parquet(self.chain.path("marts/user_product_counters")).drop("batch_id")
+        deltas = stored_rows(self.spark, self.chain.path("marts/user_product_counters"))
         return marts.product_counter_mart(deltas, self.vault.table("h_user"), self.vault.table("h_product"))
 
     def category_counters(self) -> DataFrame:
-        deltas = self.spark.read.parquet(self.chain.path("marts/user_category_counters")).drop("batch_id")
+        deltas = stored_rows(self.spark, self.chain.path("marts/user_category_counters"))
         return marts.category_counter_mart(deltas, self.vault.table("h_user"))
 
+    def reductions(self) -> dict[str, tuple[str, Callable[[DataFrame], DataFrame]]]:
+        """Folder and reduction to one row per key of every table that loads add to."""
+        return {"order_events": (self.chain.path("order_events"), latest_landing),
+                **{name: (self.vault.path(name), spec.reduce) for name, spec in vault.VAULT_TABLES.items()},
+                "user_product_counters": (self.chain.path("marts/user_product_counters"), marts.reduce_product_counters),
+                "user_category_counters": (self.chain.path("marts/user_category_counters"), marts.reduce_category_counters)}
+
+    def compact(self) -> None:
+        """Bring every table to one stored row per key; call it between loads or while they run."""
+        run_concurrently([lambda table=table: compact(self.spark, *table) for table in self.reductions().values()])
+
+    def stored_sizes(self) -> DataFrame:
+        """Rows stored per table, and the sum of ``order_cnt`` in the counters: ``table_name, row_count, order_cnt_total``."""
+        parts = []
+        for name, (path, _) in self.reductions().items():
+            total = F.coalesce(F.sum("order_cnt"), F.lit(0)) if name.endswith("_counters") else F.lit(None)
+            parts.append(stored_rows(self.spark, path).agg(F.count(F.lit(1)).alias("row_count"), total.cast("long").alias("order_cnt_total"))
+                         .select(F.lit(name).alias("table_name"), "row_count", "order_cnt_total"))
+        return reduce(DataFrame.unionByName, parts)
+
 
 def orders_vault_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the staging and vault stages as streams; return the keyed messages they published."""
