@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from quayside.functions.checks import failing_columns, null_or_not_positive
 from quayside.operators.joins import lookup_join
 from quayside.session import fresh_area
-from quayside.sinks.files import run_concurrently, write_day_partitions
+from quayside.sinks.files import child_folders, run_concurrently, write_day_partitions
 from quayside.sources.tables import read_table
 
 BASE_CURRENCY = 420  # currency code of the dollar, the mart's base currency
@@ -192,8 +192,8 @@ def write_metrics(metrics: DataFrame, mart_path: str, rejects_path: str,
 
     Rows that break the mart's constraints go to the reject table instead of
     failing the write. ``run_dates`` are the dates of ``metrics`` unless
-    given; a date that has no rows for one of the tables is emptied there, so
-    a rerun leaves nothing of an earlier run.
+    given; a date that has lost all its rows in one of the tables is emptied
+    there, so a rerun leaves nothing of an earlier run.
     """
     spark = metrics.sparkSession
     checked = metric_checks(metrics).persist()
@@ -204,10 +204,11 @@ def write_metrics(metrics: DataFrame, mart_path: str, rejects_path: str,
 
         def replace(path: str, chosen: Column, columns: list[str]) -> None:
             rows = checked.where(chosen).select(*columns)
+            held = set(child_folders(spark, path))
             write_day_partitions(rows, path, "date_update", ["date_update", "currency_from"], small=True)
-            filled = {row[0] for row in rows.select("date_update").distinct().collect()}
-            for date in set(run_dates) - filled:
-                rows.where("false").drop("date_update").write.mode("overwrite").parquet(f"{path}/date_update={date}")
+            filled = {f"date_update={row[0]}" for row in rows.select("date_update").distinct().collect()}
+            for folder in held & {f"date_update={date}" for date in run_dates} - filled:
+                rows.where("false").drop("date_update").write.mode("overwrite").parquet(f"{path}/{folder}")
 
         run_concurrently([lambda table=table: replace(*table) for table in tables])
     finally:

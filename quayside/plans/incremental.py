@@ -15,7 +15,7 @@ import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.plans import banking
@@ -32,7 +32,7 @@ CURRENCIES_LIMIT = 10_000
 _CURSOR_SCHEMA = "workflow_key string, cursor timestamp_ntz"
 
 
-def _ts_literal(value: dt.datetime):
+def time_literal(value: dt.datetime):
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
@@ -91,80 +91,78 @@ def batch_folder(start: dt.datetime) -> str:
     return "start=" + re.sub(r"[^0-9]", "", start.isoformat(sep=" ", timespec="microseconds"))
 
 
-# Above this many candidate rows (limit x input partitions) the top-N merge
-# would gather too much into one task, and the histogram method is used.
-TOP_N_MERGE_ROWS = 5_000_000
+# Parts of a time written as text, from the day down to the whole: each cuts a time range into few pieces.
+_TIME_PREFIXES = (10, 16, 19, 26)
 
 
-def high_water_mark(source: DataFrame, time_column: str, after: dt.datetime, limit: int) -> dt.datetime | None:
-    """Timestamp of the ``limit``-th oldest row after ``after``; None when there is none.
+def high_water_mark(source: DataFrame, time_column: str, after: dt.datetime, limit: int | None) -> dt.datetime | None:
+    """Time of the ``limit``-th oldest row after ``after``, of the newest if there are fewer or no limit; None without rows.
 
-    For small limits Spark keeps the ``limit`` oldest timestamps per task and
-    merges them (TakeOrderedAndProject). When ``limit`` times the number of
-    input partitions is large, :func:`high_water_mark_by_histogram` finds the
-    same timestamp with two aggregations instead.
-    """
-    newer = source.where(F.col(time_column) > _ts_literal(after)).select(time_column)
-    if limit * newer.rdd.getNumPartitions() > TOP_N_MERGE_ROWS:
-        return high_water_mark_by_histogram(newer, time_column, limit)
-    return newer.orderBy(time_column).limit(limit).agg(F.max(time_column)).first()[0]
-
-
-def high_water_mark_by_histogram(newer: DataFrame, time_column: str, limit: int) -> dt.datetime | None:
-    """The ``limit``-th oldest timestamp of ``newer``, exactly, without a global sort.
-
-    Rows are counted per hour; a running sum over the (few) hour buckets
-    finds the hour holding the ``limit``-th row and how many rows come
-    before it. Within that hour, rows are counted per distinct timestamp
-    and a running sum finds the answer. Only bucket counts move; no task
-    receives more than one hour's distinct timestamps.
+    Rows are counted per day, then per minute of the day that holds the
+    wanted row, then per second and per time. Each step reads the range that
+    the last one left, and gathers at most some ten thousand counts, or as many
+    as there are different times in one second.
     """
     ts = F.col(time_column)
-    hours = newer.groupBy(F.date_trunc("hour", ts).alias("bucket")).agg(F.count(F.lit(1)).alias("n"))
-    running = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    hours = hours.withColumn("through", F.sum("n").over(running))
-    total = hours.agg(F.max("through")).first()[0]
-    if total is None:
-        return None
-    if total <= limit:
+    newer = source.where(ts > time_literal(after)).select(time_column)
+    if limit is None:
         return newer.agg(F.max(ts)).first()[0]
-    hit = hours.where(F.col("through") >= limit).orderBy("bucket").first()
-    before = hit["through"] - hit["n"]
-    in_hour = newer.where(F.date_trunc("hour", ts) == F.lit(hit["bucket"]))
-    stamps = in_hour.groupBy(ts.alias("t")).agg(F.count(F.lit(1)).alias("n"))
-    stamps = stamps.withColumn("through", F.sum("n").over(Window.orderBy("t").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)) + F.lit(before))
-    return stamps.where(F.col("through") >= limit).agg(F.min("t")).first()[0]
+    mark, left = "", limit
+    for length in _TIME_PREFIXES:
+        part = F.substring(ts.cast("string"), 1, length)
+        counts = newer.groupBy(part.alias("part")).count().orderBy("part").collect()
+        if not counts:
+            return None
+        for mark, rows in counts:
+            if left <= rows:
+                break
+            left -= rows
+        else:
+            left = rows  # fewer than the limit: the last row of all
+        newer = newer.where(part == mark)
+    return dt.datetime.fromisoformat(mark)
+
+
+def stage_batch(spark: SparkSession, batch: DataFrame, load: StagingLoad, staged_path: str, rejects_path: str,
+                start: dt.datetime) -> DataFrame:
+    """Write the rows read after ``start`` to the staging and reject tables; return the staged ones.
+
+    Both tables are cut by day inside the batch's folder, so that later jobs
+    read only the days they need.
+    """
+    checked = load.checks(batch).withColumn("day", F.to_date(load.time_column))
+    folder = batch_folder(start)
+
+    def write(rows: DataFrame, path: str) -> None:
+        rows.hint("rebalance", F.col("day")).write.mode("overwrite").partitionBy("day").parquet(f"{path}/{folder}")
+
+    accepted, rejected = checked.where(F.size("bad_columns") == 0), checked.where(F.size("bad_columns") > 0)
+    staged = load.accepted(accepted)
+    run_concurrently([lambda: write(staged.withColumn("day", F.to_date(load.time_column)), staged_path),
+                      lambda: write(rejected, rejects_path)])
+    return spark.read.schema(staged.schema).parquet(f"{staged_path}/{folder}").select(*staged.columns)
 
 
 def run_load(spark: SparkSession, source: DataFrame, load: StagingLoad, store: CursorStore,
              staged_path: str, rejects_path: str, limit: int | None = None,
              save_cursor: bool = True) -> DataFrame | None:
-    """One load run. Returns the accepted rows it staged, or None for an empty batch."""
+    """One load run of at most ``limit`` rows and those tied with the last one; all new rows without a limit.
+
+    Returns the accepted rows it staged, or None for an empty batch.
+    """
     start = store.get(load.workflow_key)
-    limit = limit or load.limit
     hi = high_water_mark(source, load.time_column, start, limit)
     if hi is None:
         return None
     ts = F.col(load.time_column)
-    batch = source.where((ts > _ts_literal(start)) & (ts <= _ts_literal(hi)))
-    checked = load.checks(batch).persist()
-    try:
-        folder = batch_folder(start)
-        accepted = load.accepted(checked.where(F.size("bad_columns") == 0))
-        rejected = checked.where(F.size("bad_columns") > 0)
-        run_concurrently([
-            lambda: accepted.write.mode("overwrite").parquet(f"{staged_path}/{folder}"),
-            lambda: rejected.write.mode("overwrite").parquet(f"{rejects_path}/{folder}"),
-        ])
-    finally:
-        checked.unpersist()
+    staged = stage_batch(spark, source.where((ts > time_literal(start)) & (ts <= time_literal(hi))), load, staged_path, rejects_path, start)
     if save_cursor:
         store.save(load.workflow_key, hi)
-    return spark.read.parquet(f"{staged_path}/{folder}")
+    return staged
 
 
 def read_staged(spark: SparkSession, staged_path: str) -> DataFrame:
+    """All staged rows, with the ``day`` by which their files are parted."""
     return spark.read.parquet(staged_path).drop("start")
 
 
@@ -185,15 +183,19 @@ class StagingArea:
         return f"{self.root}/{table}_rej"
 
 
-def catch_up(area: StagingArea, source: DataFrame, load: StagingLoad, table: str,
-             limit: int | None = None) -> DataFrame:
-    """Repeat the load until a run finds no rows; return everything staged."""
+def catch_up(area: StagingArea, source: DataFrame, load: StagingLoad, table: str, limit: int | None = None) -> DataFrame:
+    """Repeat the load until a run finds no rows; return everything staged.
+
+    Without a ``limit`` the first run takes the whole backlog, so the source is
+    read as often for a long backlog as for a short one.
+    """
     store = area.cursors
     while run_load(area.spark, source, load, store, area.staged(table), area.rejects(table), limit) is not None:
         pass
+    nothing = load.accepted(load.checks(source).where(F.lit(False)))
     if not path_exists(area.spark, area.staged(table)):
-        return load.accepted(load.checks(source).where(F.lit(False)))
-    return read_staged(area.spark, area.staged(table))
+        return nothing
+    return area.spark.read.schema(nothing.schema).parquet(area.staged(table)).select(*nothing.columns)
 
 
 # ---------------------------------------------------------------- jobs over a data folder
@@ -209,7 +211,7 @@ def cursor_read_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _one_run(spark: SparkSession, tables_dir: str, load: StagingLoad, table: str) -> DataFrame:
     area = _area(spark, tables_dir)
     source = read_table(spark, tables_dir, table)
-    out = run_load(spark, source, load, area.cursors, area.staged(table), area.rejects(table))
+    out = run_load(spark, source, load, area.cursors, area.staged(table), area.rejects(table), load.limit)
     if out is None:
         return load.accepted(load.checks(source).where(F.lit(False)))
     return out

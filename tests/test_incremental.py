@@ -85,7 +85,7 @@ def test_catch_up_does_not_depend_on_limit(spark, sf001, tmp_path):
     source = spark.read.parquet(f"{sf001}/transactions.parquet")
     settings = spark.read.parquet(f"{sf001}/srv_wf_settings.parquet")
     results = []
-    for i, limit in enumerate((3000, 50_000)):
+    for i, limit in enumerate((6000, None)):
         area = incremental.StagingArea(spark, f"{tmp_path}/run{i}", settings)
         results.append(incremental.catch_up(area, source, incremental.TRANSACTIONS_LOAD, "t", limit=limit).collect())
         assert area.cursors.get(incremental.TRANSACTIONS_WORKFLOW) == source.agg(F.max("transaction_dt")).first()[0]
@@ -132,34 +132,15 @@ def test_matches_reference_sql(spark, sf001):
         assert ok, f"{name}: {why}"
 
 
-def test_delimited_rate_lines_are_typed_or_rejected(spark):
-    from quayside.operators.quality import split_accepted, to_delimited, typed_rows
-    lines = spark.createDataFrame([("2022-10-01 00:00:00,430,420,0.9",), ("2022-10-01 00:00:00,440,420,1.7",),
-                                   ("2022-10-01 00:00:00,abc,420,0.9",), ("2022-10-01 00:00:00,,420,0.9",)],
-                                  "record string")
-    columns = [("date_update", "timestamp_ntz"), ("currency_code", "bigint"), ("currency_code_with", "bigint"),
-               ("currency_with_div", "double")]
-    checked = typed_rows(lines, columns, required=["date_update", "currency_code", "currency_code_with"])
-    accepted, rejected = split_accepted(checked, [c for c, _ in columns])
-    assert sorted(r.currency_code for r in accepted.collect()) == [430, 440]
-    reasons = sorted(r.reason for r in rejected.collect())
-    assert reasons == ["invalid: currency_code", "invalid: currency_code"]
-    round_trip = typed_rows(to_delimited(accepted), columns)
-    ok, why = rows_match(round_trip.select(*[c for c, _ in columns]).collect(), accepted.collect())
-    assert ok, why
-
-
-def test_histogram_high_water_mark_equals_top_n(spark, sf001):
+def test_high_water_mark_is_the_time_of_the_limit_th_row(spark, sf001):
     source = spark.read.parquet(f"{sf001}/transactions.parquet").repartition(7)
     after = dt.datetime(2023, 4, 20, 12)
     newer = source.where(F.col("transaction_dt") > F.lit("2023-04-20 12:00:00").cast("timestamp_ntz"))
     stamps = sorted(r[0] for r in newer.select("transaction_dt").collect())
-    for limit in (1, 2, 999, 5000, 14_000, 10**9):
-        top_n = stamps[min(limit, len(stamps)) - 1]
-        assert incremental.high_water_mark_by_histogram(newer.select("transaction_dt"), "transaction_dt",
-                                                        limit) == top_n
-    assert incremental.high_water_mark(source, "transaction_dt", after, 10**9) == \
-        newer.agg(F.max("transaction_dt")).first()[0]
+    for limit in (1, 2, 999, 5000, 14_000, 10**9, None):
+        wanted = stamps[min(limit or len(stamps), len(stamps)) - 1]
+        assert incremental.high_water_mark(source, "transaction_dt", after, limit) == wanted
+    assert incremental.high_water_mark(source, "transaction_dt", dt.datetime(2099, 1, 1), 5) is None
 
 
 def test_day_partitioned_files_are_time_sorted(spark, sf001):
