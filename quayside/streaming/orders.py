@@ -31,7 +31,7 @@ from quayside.session import fresh_area
 from quayside.sinks.compaction import compact, stored_rows
 from quayside.sinks.files import path_exists, run_batch_id, run_concurrently, write_batch_once
 from quayside.sinks.topic import publish
-from quayside.sources.broker import read_topic_stream
+from quayside.sources.broker import read_topic_stream, with_source_position
 from quayside.sources.tables import read_table, table_path
 
 TOPIC_SCHEMA = "key string, value string, partition int, offset bigint, timestamp timestamp_ntz, batch_id long"
@@ -44,9 +44,15 @@ def latest_landing(rows: DataFrame) -> DataFrame:
 
 @dataclass
 class OrderChain:
-    """Folders of one deployment of the chain."""
+    """Folders of one deployment of the chain.
+
+    With ``messages_per_file``, topic folders hold files of at most so many
+    messages, so a stage that takes one file per trigger works in batches of
+    that size, also after a restart.
+    """
 
     root: str
+    messages_per_file: int | None = None
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -99,7 +105,7 @@ def start_staging(spark: SparkSession, raw: DataFrame, entries: DataFrame, chain
                 lambda: write_batch_once(orders.enrichment_rejects(enriched_all), chain.path("order_rejects"),
                                          batch_id),
                 lambda: publish(orders.enriched_topic_messages(stage, keep=list(orders.SEQUENCE)), batch_id,
-                                chain.enriched_topic, topic_kafka),
+                                chain.enriched_topic, topic_kafka, chain.messages_per_file),
             ])
         finally:
             for df in (enriched_all, decoded, batch):
@@ -120,12 +126,12 @@ def release_static(query) -> None:
 
 
 def _topic(spark: SparkSession, folder: str, messages: DataFrame | None, max_files: int | None) -> DataFrame:
-    """Messages of a topic with text keys and values and wall-clock arrival times."""
+    """Messages of a topic with text keys and values and the positions of the raw messages behind them."""
     if messages is None:
         reader = spark.readStream.schema(TOPIC_SCHEMA)
         messages = (reader.option("maxFilesPerTrigger", str(max_files)) if max_files else reader).parquet(folder)
-    return messages.select(utf8(F.col("key")).alias("key"), utf8(F.col("value")).alias("value"), "partition", "offset",
-                           F.col("timestamp").cast("timestamp_ntz").alias("timestamp"))
+    return with_source_position(messages).select(
+        utf8(F.col("key")).alias("key"), utf8(F.col("value")).alias("value"), "partition", "offset", "timestamp")
 
 
 def start_vault(spark: SparkSession, chain: OrderChain, available_now: bool = True,
@@ -147,7 +153,7 @@ def start_vault(spark: SparkSession, chain: OrderChain, available_now: bool = Tr
             rows = vault.keyed_topic_messages(keyed, keep=list(orders.SEQUENCE))
             run_concurrently([
                 lambda: vault.load_vault(stage, chain.path("vault"), batch_id),
-                lambda: publish(rows, batch_id, chain.keyed_topic, topic_kafka),
+                lambda: publish(rows, batch_id, chain.keyed_topic, topic_kafka, chain.messages_per_file),
             ])
         finally:
             stage.unpersist()
@@ -189,6 +195,15 @@ def run_chain(spark: SparkSession, raw: DataFrame, entries: DataFrame, chain: Or
     start_marts(spark, chain, max_files_per_trigger=max_files_per_trigger).awaitTermination()
 
 
+def replay(spark: SparkSession, enriched: DataFrame, chain: OrderChain, max_files_per_trigger: int | None = None) -> None:
+    """Rebuild the vault, and from the topic that it publishes the marts, from a retained enriched topic.
+
+    ``enriched`` is a stream of broker rows, such as Kafka's or those of a folder.
+    """
+    start_vault(spark, chain, messages=enriched).awaitTermination()
+    start_marts(spark, chain, max_files_per_trigger=max_files_per_trigger).awaitTermination()
+
+
 class ChainTables:
     """Current tables of a chain, folded from its batch folders."""
 
@@ -209,6 +224,18 @@ class ChainTables:
         deltas = stored_rows(self.spark, self.chain.path("marts/user_category_counters"))
         return marts.category_counter_mart(deltas, self.vault.table("h_user"))
 
+    def customers(self) -> DataFrame:
+        """Per user: the orders linked to them, and how many products and categories they ordered in which quantity."""
+        out = self.vault.table("h_user").select(F.col("user_id").alias("user_business_id"))
+        orders_of = self.vault.table("l_order_user").groupBy(F.col("user_id").alias("user_business_id")).agg(F.count(F.lit(1)).alias("orders"))
+        parts = [orders_of]
+        for counters, rows, quantity in ((self.product_counters(), "products", "product_quantity"),
+                                         (self.category_counters(), "categories", "category_quantity")):
+            parts.append(counters.groupBy("user_business_id").agg(F.count(F.lit(1)).alias(rows), F.sum("order_cnt").alias(quantity)))
+        for part in parts:
+            out = out.join(part, "user_business_id", "left")
+        return out.na.fill(0).select("user_business_id", "orders", "products", "categories", "product_quantity", "category_quantity")
+
     def reductions(self) -> dict[str, tuple[str, Callable[[DataFrame], DataFrame]]]:
         """Folder and reduction to one row per key of every table that loads add to."""
         return {"order_events": (self.chain.path("order_events"), latest_landing),
