@@ -37,34 +37,64 @@ BATCH_PIECES = 4096
 PIECES = "doc_id long, doc_tokens long, start long, length long, ids binary"
 
 
+# A token never reaches from a letter to a sign after it, so words are cut there: fewer are different.
+LETTERS, SIGNS = np.zeros(256, bool), np.zeros(256, bool)
+LETTERS[ord("a"):ord("z") + 1] = True
+SIGNS[33:127] = True
+SIGNS[ord("0"):ord("9") + 1] = SIGNS[ord("A"):ord("Z") + 1] = SIGNS[ord("a"):ord("z") + 1] = False
+
+
 class WordEncoder:
     """Token ids of texts by a vocabulary whose tokens never cross white space.
 
     Such a tokenizer gives a text the ids of its words, one after the other, so
-    each different word is encoded once and remembered.
+    each different word is encoded once and remembered. Words of lower-case
+    Latin letters skip the steps that would leave them as they are.
     """
 
     def __init__(self, vocabulary_file: str):
-        self.tokenizer = Tokenizer.from_file(vocabulary_file)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are text
-        self.known: dict[int, list[int]] = {}
+        self.tokenizer, self.plain = Tokenizer.from_file(vocabulary_file), Tokenizer.from_file(vocabulary_file)
+        self.tokenizer.encode_special_tokens = self.plain.encode_special_tokens = True  # their names in a text are text
+        self.plain.normalizer = self.plain.pre_tokenizer = None
+        self.forget()
+
+    def forget(self) -> None:
+        self.keys = np.zeros(0, np.uint64)                                   # known words by their hashes, in order,
+        self.first, self.sizes = np.zeros(0, np.int64), np.zeros(0, np.int64)  # and where their ids lie
+        self.ids = np.zeros(0, "<u4")
+
+    def learn(self, keys: np.ndarray, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> None:
+        """Encode the words from ``start`` to ``end`` of ``data`` and remember them by their ``keys``."""
+        latin = np.concatenate([[0], np.cumsum(LETTERS[data])])
+        plain = latin[end] - latin[start] == end - start
+        for tokenizer, some in ((self.plain, plain), (self.tokenizer, ~plain)):
+            lengths = (end - start)[some] + 1
+            ends = np.cumsum(lengths)
+            spaced = data[np.minimum(np.repeat(start[some] - (ends - lengths), lengths) + np.arange(lengths.sum()), len(data) - 1)]
+            spaced[ends - 1] = ord(" ")
+            words = spaced.tobytes().decode(errors="replace").split(" ")[:-1]
+            found = [encoding.ids for encoding in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+            sizes = np.fromiter(map(len, found), np.int64, len(found))
+            self.first = np.concatenate([self.first, len(self.ids) + np.cumsum(sizes) - sizes])
+            self.sizes = np.concatenate([self.sizes, sizes])
+            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), "<u4", sizes.sum())])
+            self.keys = np.concatenate([self.keys, keys[some]])
+        order = np.argsort(self.keys)
+        self.keys, self.first, self.sizes = self.keys[order], self.first[order], self.sizes[order]
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and how many each text has."""
-        words = find_words(texts, SPACED)
-        keys, first, which = np.unique(words.key, return_index=True, return_inverse=True)
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        new = [(key, at) for key, at in zip(keys.tolist(), first.tolist()) if key not in self.known]
-        spelled = [words.data[words.start[at]:words.end[at]].tobytes().decode(errors="replace") for _, at in new]
-        for (key, _), encoding in zip(new, self.tokenizer.encode_batch_fast(spelled, add_special_tokens=False)):
-            self.known[key] = encoding.ids
-        ids = [self.known[key] for key in keys.tolist()]
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter(chain.from_iterable(ids), "<u4", sizes.sum())
-        lengths = sizes[which]
+        words = find_words(texts, SPACED, (LETTERS, SIGNS))
+        keys, at, which = np.unique(words.key, return_index=True, return_inverse=True)
+        if len(self.keys) > KNOWN_WORDS:
+            self.forget()
+        new = np.append(self.keys, 0)[np.searchsorted(self.keys, keys)] != keys if len(self.keys) else np.ones(len(keys), bool)
+        if new.any():
+            self.learn(keys[new], words.data, words.start[at[new]], words.end[at[new]])
+        place = np.searchsorted(self.keys, keys)[which]
+        lengths = self.sizes[place]
         ends = np.cumsum(lengths)
-        tokens = flat[np.repeat((np.cumsum(sizes) - sizes)[which] - (ends - lengths), lengths) + np.arange(lengths.sum())]
+        tokens = self.ids[np.repeat(self.first[place] - (ends - lengths), lengths) + np.arange(lengths.sum())]
         counts = np.bincount(words.row, weights=lengths, minlength=len(texts)).astype(np.int64)[:len(texts)]
         return np.insert(tokens, np.cumsum(counts), end_id), counts + 1
 

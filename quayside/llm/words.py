@@ -70,13 +70,20 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def find_words(texts: pa.Array, word_bytes: np.ndarray) -> Words:
-    """Find the words of ``texts``: runs of ``word_bytes`` after lower-casing A to Z."""
+def find_words(texts: pa.Array, word_bytes: np.ndarray, apart: tuple[np.ndarray, np.ndarray] | None = None) -> Words:
+    """Find the words of ``texts``: runs of ``word_bytes`` after lower-casing A to Z.
+
+    With ``apart``, a word also ends between a byte of the first kind and one of the second.
+    """
     raw, offsets = text_bytes(texts)
     data = LOWER[raw]
     inside = word_bytes[data]
     follows, precedes = np.zeros(len(data), bool), np.zeros(len(data), bool)  # a word byte stands before or after
     follows[1:], precedes[:-1] = inside[:-1], inside[1:]
+    if apart and len(data):
+        between = apart[0][data[:-1]] & apart[1][data[1:]]
+        follows[1:] &= ~between
+        precedes[:-1] &= ~between
     follows[offsets[offsets < len(data)]] = False
     precedes[offsets[offsets > 0] - 1] = False
     start = np.flatnonzero(inside & ~follows)
