@@ -48,9 +48,10 @@ OTHER_NAMES = ("nav menu sidebar footer header comment comments reply ad ads adv
                "newsletter subscribe share social related breadcrumb login search widget copyright toolbar pagination").split()
 
 
-# Comments, scripts and styles with all they hold, declarations, and tags. What breaks off reaches to the page's end.
-MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(?:script|style)\b.*?(?:</(?:script|style)\s*>|\Z)|<[!?][^>]*+>"""
-                    r"""|<(/?)([a-z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>""", re.S | re.I)
+# Comments, scripts and styles with all they hold, declarations, and tags. What breaks off reaches to the page's end; a tag
+# whose quotes don't match ends at the next ">".
+MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(?:script|style)\b.*?(?:</(?:script|style)\s*>|\Z)|<[!?][^>]*+(?:>|\Z)"""
+                    r"""|<(/?)([a-z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+(?=>)|[^>]*+)(?:>|\Z)""", re.S | re.I)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 
 

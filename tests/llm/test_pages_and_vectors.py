@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
+import pytest
 
 from quayside.llm import curve_search, page_blocks, vector_blocks, warc_bundles
 
@@ -99,3 +100,10 @@ def test_search_with_many_blocks_and_a_vector_that_fills_some(spark, monkeypatch
         scores = np.round((units * units[i]).sum(1), 12)
         scores[i] = -9
         assert [got[i, k] for k in range(1, 6)] == np.lexsort((np.arange(600), -scores))[:5].tolist()
+
+
+@pytest.mark.parametrize("html, text", [
+    ('<article><p>Hello there world</p><p class="x', "Hello there world"), ('Hi <a href="x>broken more text', "Hi broken more text"),
+    ("<p>a &lt; b</p><!doct", "a < b"), ('<p title="a>b">whole</p>', "whole")])
+def test_broken_tags_are_no_text(html, text):
+    assert " ".join(block.text for block in page_blocks.page_blocks(html)) == text
