@@ -107,8 +107,9 @@ def mixed_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share:
 
     A document is read ``mix_taken / mix_size`` times. Documents of which the
     mix takes nothing go. Rows that repeat a ``doc_id`` get the largest share
-    of them.
+    of them. Columns that ``docs`` has under the new names are replaced.
     """
+    docs = docs.drop("mix_size", "mix_taken")
     taken = (mixture(docs, weights, share).where("taken > 0").groupBy(F.col("doc_id").alias("mix_id"))
              .agg(F.max("size").alias("mix_size"), F.max("taken").alias("mix_taken")))
-    return docs.join(taken, F.col("doc_id").eqNullSafe(F.col("mix_id"))).drop("mix_id")
+    return docs.join(taken, docs["doc_id"].eqNullSafe(taken["mix_id"])).drop(taken["mix_id"])

@@ -256,4 +256,4 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, share: float = 0.0, sho
     bad = (search_index(_stored_index(docs), kinds).where("item_id IS NOT NULL").groupBy("doc_id", "item_id")
            .agg(F.max("n_words").alias("n_words"), _spans().alias("spans"))
            .where(_covered(F.col("spans")) > allowed * F.col("n_words")).select(F.col("doc_id").alias("id")).distinct())
-    return docs.join(bad, F.col("doc_id").eqNullSafe(F.col("id")), "left_anti")
+    return docs.join(bad, docs["doc_id"].eqNullSafe(bad["id"]), "left_anti")

@@ -9,8 +9,10 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,18 +26,38 @@ from quayside.sources.tables import read_table
 RANK_FILE = "byte_bpe_50k.tiktoken"
 # How the vocabulary's texts are cut before pieces are joined.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# White space that is long enough to encode apart. The pattern above takes a run but for its last character as one piece,
+# which it finds by going back; over a very long run that exhausts the tokenizer's stack.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
 RULES = ("start", "share")
 
 
+class _Encoding(NamedTuple):
+    """The tokenizer of a rank file, one that takes any white space as one piece, and how many bytes each token stands for."""
+
+    texts: tiktoken.Encoding
+    spaces: tiktoken.Encoding
+    sizes: np.ndarray
+
+    def encode(self, text: str) -> list[int]:
+        ids, begin = [], 0
+        for run in LONG_SPACE.finditer(text):
+            end = run.end() - (run.end() < len(text))  # the last character belongs to what follows
+            ids += self.texts.encode_ordinary(text[begin:run.start()]) + self.spaces.encode_ordinary(text[run.start():end])
+            begin = end
+        return ids + self.texts.encode_ordinary(text[begin:])
+
+
 @lru_cache(maxsize=2)
-def _encoding(rank_file: str) -> tuple[tiktoken.Encoding, np.ndarray]:
-    """The tokenizer of a rank file, and how many bytes each token stands for."""
+def _encoding(rank_file: str) -> _Encoding:
     with open(rank_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     sizes = np.zeros(max(ranks.values()) + 1, np.int64)
     for token, rank in ranks.items():
         sizes[rank] = len(token)
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}), sizes
+    texts, spaces = (tiktoken.Encoding(name, pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+                     for name, pattern in (("texts", SPLIT_PATTERN), ("spaces", r"\s+")))
+    return _Encoding(texts, spaces, sizes)
 
 
 def tokens_by_section(token_ends: np.ndarray, section_ends: np.ndarray, rule: str) -> np.ndarray:
@@ -57,7 +79,7 @@ def tokens_by_section(token_ends: np.ndarray, section_ends: np.ndarray, rule: st
 
 def _count(rank_file: str, rule: str):
     def of_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, sizes = _encoding(rank_file)
+        encoding = _encoding(rank_file)
         for batch in text_chunks(batches, "text"):
             data, offsets = text_bytes(batch["text"])
             chars = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
@@ -69,8 +91,8 @@ def _count(rank_file: str, rule: str):
                 begin, end = offsets[i], offsets[i + 1]
                 own = breaks[np.searchsorted(breaks, begin, "right"):np.searchsorted(breaks, end)]
                 cuts = np.concatenate([[begin], own, [end]])
-                ids = np.array(encoding.encode_ordinary(text))
-                tokens.append(tokens_by_section(np.cumsum(sizes[ids]), cuts[1:] - begin, rule))
+                ids = np.array(encoding.encode(text))
+                tokens.append(tokens_by_section(np.cumsum(encoding.sizes[ids]), cuts[1:] - begin, rule))
                 rows.append(np.full(len(cuts) - 1, i))
                 numbers.append(np.arange(len(cuts) - 1))
                 firsts.append(chars[cuts[:-1]] - chars[begin])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import re
@@ -177,7 +178,7 @@ def test_section_tokens_add_up(spark, rule):
     path = os.path.join(os.environ["TOKENIZER_DIR"], token_spans.RANK_FILE)
     got = token_spans.section_tokens(documents(spark, ODD + [(9, text, None, None)]), path, rule).where("doc_id = 9").orderBy("section").collect()
     assert "".join(text[r.first_char:r.first_char + r.n_chars] for r in got) == text and len(got) == 4
-    encoding, _ = token_spans._encoding(path)
+    encoding = token_spans._encoding(path).texts
     assert sum(r.n_tokens for r in got) == pytest.approx(len(encoding.encode_ordinary(text)))
 
 
@@ -211,3 +212,45 @@ def test_license_headers_get_their_own_identifier(spark):
     docs = documents(spark, [(i, header.format(*part), "a", "en") for i, part in enumerate(parts, 1)])
     templates = spark.createDataFrame(license_notices.TEMPLATES, "license string, template string")
     assert {r.doc_id: r.license for r in license_notices.license_notices(docs, templates).collect()} == want
+
+
+def test_contamination_equals_a_search_of_every_window(spark):
+    random_words = random.Random(4)
+    say = lambda n: " ".join(random_words.choice(["the", "a", "Cat", "dog-", "sat", "é!", "on", "7"]) for _ in range(n))
+    items = [(f"i{k}", say(random_words.randint(1, 9))) for k in range(25)] + [("none", None), ("blank", " .,"), ("i1", "the cat")]
+    docs = [(k, say(random_words.randint(0, 60))) for k in range(60)] + [(90, None), (91, "")]
+    words = lambda text: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+    want = {}
+    for doc_id, text in docs:
+        have, hit, found = words(text), set(), set()
+        for item_id, item in items:
+            own = words(item)
+            size = min(5, len(own))
+            for window in {tuple(own[k:k + size]) for k in range(len(own) - size + 1)} if own else ():
+                for at in range(len(have) - size + 1):
+                    if tuple(have[at:at + size]) == window:
+                        hit |= set(range(at, at + size))
+                        found.add(item_id)
+        want[doc_id] = (len(have), len(hit), len(found), hashlib.sha256(",".join(sorted(found)).encode()).hexdigest(), bool(hit))
+    report = phrase_index.contamination_report(spark.createDataFrame(docs, "doc_id long, text string"),
+                                               spark.createDataFrame(items, "item_id string, text string"), size=5)
+    assert {r.doc_id: (r.n_words, r.n_hit, r.n_items, r.items_sha256, r.contaminated) for r in report.collect()} == want
+
+
+def test_long_white_space_gives_the_same_tokens(spark):
+    rank_file = os.path.join(os.environ["TOKENIZER_DIR"], token_spans.RANK_FILE)
+    encoding = token_spans._encoding(rank_file)
+    for text in ("a" + " " * 5000 + "b c", "a" + "\n" * 1500 + "b", " " * 1200, "q" + " \n" * 900 + "\tz", "it's " + "\t" * 2000):
+        assert encoding.encode(text) == encoding.texts.encode_ordinary(text)
+    long = spark.createDataFrame([(1, "a" + " " * 2_000_000 + "b")], "doc_id long, text string")
+    assert token_spans.section_tokens(long, rank_file).first().n_tokens > 1
+
+
+def test_pipeline_stages_keep_columns_named_like_their_own(spark):
+    docs = spark.createDataFrame([(1, "one two three", "s", 5, 6, 7), (2, "four five", None, 5, 6, 7)],
+                                 "doc_id long, text string, source string, id int, mix_id int, mix_taken int")
+    items = spark.createDataFrame([("x", "four five")], "item_id string, text string")
+    assert [(r.doc_id, r.id) for r in phrase_index.drop_contaminated(docs, items).collect()] == [(1, 5)]
+    mixed = mixture.mixed_documents(docs)
+    assert mixed.columns == ["doc_id", "text", "source", "id", "mix_id", "mix_size", "mix_taken"]
+    assert {(r.doc_id, r.mix_id, r.mix_size) for r in mixed.collect()} <= {(1, 6, 3), (2, 6, 2)}
