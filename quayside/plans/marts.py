@@ -158,6 +158,13 @@ def user_category_counters_job(spark: SparkSession, tables_dir: str) -> DataFram
     return category_counter_mart(deltas, v.table("h_user"))
 
 
+def product_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The product counter mart over all enriched order messages."""
+    stage = _stage(spark, tables_dir)
+    v = vault.Vault(stage)
+    return product_counter_mart(product_deltas(counter_lines(_stage_keyed(stage))), v.table("h_user"), v.table("h_product"))
+
+
 def product_counters_from_vault_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     stage = _stage(spark, tables_dir)
     v = vault.Vault(stage)

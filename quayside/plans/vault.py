@@ -281,8 +281,8 @@ def parse_keyed_topic(messages: DataFrame) -> DataFrame:
 def order_line_hub_keys(stage: DataFrame, hubs: dict[str, DataFrame]) -> DataFrame:
     """Look up each order line's five business keys in the hubs; absent keys give null.
 
-    Small hubs are broadcast after a size check; the order hub, which grows
-    with the data, is joined by a shuffle on the order id.
+    Spark broadcasts the hubs that are small and joins the others, such as the
+    order hub, by a shuffle on their key.
     """
     p = F.col("payload")
     lines = stage.select("partition", "offset", "object_id",

@@ -5,17 +5,19 @@ the stream keeps HLL sketches (Apache DataSketches, ``hll_sketch_agg``)
 per (run date, currency): an input row seen twice, or replayed after a
 failure, leaves a sketch unchanged. Small groups stay in the sketch's list
 mode, which counts them all but exactly; large ones use 2^LG_K buckets.
-The converted total is an exact decimal sum. The rate table is static and
-broadcast after a size check.
+The converted total is a sum of doubles. The rate table is static.
 
 The query runs in update mode: every micro-batch writes only the groups it
-changed to ``<out>/batch_id=<n>``; the current table is the latest row of
-each group over those folders. The checkpoint holds the sketches, so a
-restart resumes where it stopped.
+changed to ``<out>/batch_id=<n>``; the current table is the row of each group
+that was written last, by whatever stream. The checkpoint holds the sketches,
+so a restart resumes where it stopped, and a stream with a new checkpoint that
+reads everything again replaces what an earlier one wrote.
 """
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -58,7 +60,7 @@ def start_metrics_stream(transactions: DataFrame, currencies: DataFrame, out_pat
         batch_id = run_batch_id(batch, batch_id)
         rows = batch.select("date_update", "currency_from", F.col("_total").cast("double").alias("amount_total"),
                             "cnt_transactions", "cnt_accounts_make_transactions",
-                            F.lit(batch_id).alias("_batch"))
+                            F.lit(time.time_ns()).alias("written_at"))
         write_batch_once(rows, out_path, batch_id)
 
     writer = agg.writeStream.outputMode("update").foreachBatch(on_batch).option("checkpointLocation", checkpoint)
@@ -75,7 +77,7 @@ def current_metrics(spark: SparkSession, out_path: str) -> DataFrame:
         return spark.createDataFrame([], OUTPUT_SCHEMA)
     stored = spark.read.parquet(out_path).drop("batch_id")
     latest = latest_by_key(stored, ["date_update", "currency_from"],
-                           ["amount_total", "cnt_transactions", "cnt_accounts_make_transactions"], F.col("_batch"))
+                           ["amount_total", "cnt_transactions", "cnt_accounts_make_transactions"], F.col("written_at"))
     return latest.select(
         "date_update", "currency_from", "amount_total", "cnt_transactions",
         (F.col("cnt_transactions") / F.col("cnt_accounts_make_transactions")).alias("avg_transactions_per_account"),

@@ -6,6 +6,7 @@ import pytest
 
 from quayside.plans import banking
 from quayside.streaming import metrics
+from tests.test_reruns_and_bad_input import DAY, RATE, transactions
 
 
 def test_stream_with_restart_and_replay_stays_within_bounds(spark, sf001, tmp_path):
@@ -45,3 +46,14 @@ def test_duplicated_rows_leave_the_sketches_unchanged(spark, sf001):
         o = once[(r.date_update, r.currency_from)]
         assert (r.cnt_transactions, r.cnt_accounts_make_transactions) == \
             (o.cnt_transactions, o.cnt_accounts_make_transactions)
+
+
+def test_a_rebuild_into_the_same_folder_replaces_the_rows(spark, tmp_path):
+    rates = spark.createDataFrame([], RATE)
+    for run, amount in enumerate((5, 3, 9)):  # made-up payments; each rebuild has a checkpoint of its own
+        topic = str(tmp_path / f"tx{run}")
+        paid = transactions(spark, (420, amount, DAY))
+        paid.write.parquet(topic)
+        metrics.start_metrics_stream(spark.readStream.schema(paid.schema).parquet(topic), rates, str(tmp_path / "out"),
+                                     str(tmp_path / f"cp{run}")).awaitTermination()
+        assert [r.amount_total for r in metrics.current_metrics(spark, str(tmp_path / "out")).collect()] == [amount]
