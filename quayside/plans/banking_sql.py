@@ -164,3 +164,50 @@ SELECT CAST(date_update AS DATE) AS rate_date, currency_code, currency_code_with
 FROM currencies
 WHERE currency_code IS NOT NULL AND currency_code_with IS NOT NULL
 GROUP BY 1, 2, 3 HAVING COUNT(*) > 1"""
+
+ACTIVE_ACCOUNTS_SQL = "WITH " + STAGED_TRANSACTIONS_CTE + """,
+payers AS (
+    SELECT DISTINCT currency_code, CAST(transaction_dt AS DATE) AS day, account_number_from AS account
+    FROM staged WHERE status IN ('done', 'chargeback') AND account_number_from > 0
+),
+days AS (SELECT DISTINCT currency_code, day FROM payers)
+SELECT d.currency_code, d.day, COUNT(DISTINCT CASE WHEN p.day = d.day THEN p.account END) AS accounts_day,
+       COUNT(DISTINCT CASE WHEN p.day > d.day - 7 THEN p.account END) AS accounts_7_days,
+       COUNT(DISTINCT p.account) AS accounts_30_days
+FROM days d JOIN payers p ON p.currency_code = d.currency_code AND p.day <= d.day AND p.day > d.day - 30
+GROUP BY 1, 2"""
+
+REJECTED_METRICS_REPAIR_SQL = "WITH " + CONVERTED_CTE + ", m AS (" + _METRICS_SELECT + """
+    GROUP BY 1, 2),
+earlier AS (
+    SELECT m.date_update, m.currency_from, c.currency_with_div AS rate, c.date_update AS rate_dt,
+           row_number() OVER (PARTITION BY m.date_update, m.currency_from ORDER BY c.date_update DESC, c.currency_with_div) AS place
+    FROM m JOIN currencies c ON c.currency_code = m.currency_from AND c.currency_code_with = 420
+         AND c.currency_with_div IS NOT NULL AND CAST(c.date_update AS DATE) < m.date_update - 1
+    WHERE m.amount_total IS NULL
+),
+amounts AS (
+    SELECT CAST(transaction_dt AS DATE) + 1 AS date_update, currency_code AS currency_from,
+           SUM(CASE WHEN status = 'chargeback' THEN -amount ELSE amount END) AS amount
+    FROM staged WHERE status IN ('done', 'chargeback') AND account_number_from > 0 GROUP BY 1, 2
+)
+SELECT m.date_update, m.currency_from, CAST(a.amount AS DOUBLE) * e.rate AS amount_total, m.cnt_transactions,
+       m.avg_transactions_per_account, m.cnt_accounts_make_transactions, e.rate, e.rate_dt
+FROM m JOIN amounts a USING (date_update, currency_from)
+LEFT JOIN earlier e ON e.date_update = m.date_update AND e.currency_from = m.currency_from AND e.place = 1
+WHERE m.amount_total IS NULL"""
+
+PAYMENTS_AWAITING_RATES_SQL = "WITH " + CONVERTED_CTE + """,
+first AS (
+    SELECT currency_code, CAST(date_update AS DATE) AS day, MIN(date_update) AS first_rate_dt
+    FROM currencies WHERE currency_code_with = 420 AND currency_with_div IS NOT NULL GROUP BY 1, 2
+),
+waits AS (
+    SELECT CAST(t.transaction_dt AS DATE) AS day, t.currency_code, COUNT(*) AS payments, MIN(first_rate_dt) AS first_rate_dt,
+           COUNT(CASE WHEN t.transaction_dt < first_rate_dt THEN 1 END) AS waited,
+           MAX(CASE WHEN t.transaction_dt < first_rate_dt THEN epoch_us(first_rate_dt) - epoch_us(t.transaction_dt) END) / 1e6 AS longest_wait
+    FROM staged t LEFT JOIN first f ON f.currency_code = t.currency_code AND f.day = CAST(t.transaction_dt AS DATE)
+    WHERE t.status IN ('done', 'chargeback') AND t.account_number_from > 0 AND t.currency_code <> 420 GROUP BY 1, 2
+)
+SELECT w.*, (SELECT CAST(SUM(term) AS DOUBLE) FROM conv c WHERE c.tx_day = w.day AND c.currency_code = w.currency_code) AS amount_total
+FROM waits w"""

@@ -345,3 +345,16 @@ SELECT restaurant_id, item_id, COUNT(*) AS entries, COUNT(DISTINCT name) AS dist
        COUNT(DISTINCT category) AS distinct_categories, arg_min(name, position) AS first_name,
        arg_min(category, position) AS first_category
 FROM menus WHERE item_id IS NOT NULL GROUP BY 1, 2 HAVING COUNT(*) > 1"""
+
+ORDER_STATE_HISTORY_SQL = "WITH " + STAGE_CTE + """,
+final AS (
+    SELECT object_id AS order_id, "timestamp" AS arrived, status, cost, payment FROM stage
+    QUALIFY row_number() OVER (PARTITION BY object_id, "timestamp" ORDER BY "partition" DESC, "offset" DESC) = 1
+),
+compared AS (
+    SELECT *, row_number() OVER o = 1 OR status IS DISTINCT FROM lag(status) OVER o
+              OR cost IS DISTINCT FROM lag(cost) OVER o OR payment IS DISTINCT FROM lag(payment) OVER o AS changed
+    FROM final WINDOW o AS (PARTITION BY order_id ORDER BY arrived)
+)
+SELECT order_id, arrived AS valid_from, lead(arrived) OVER (PARTITION BY order_id ORDER BY arrived) AS valid_to, status, cost, payment
+FROM compared WHERE changed"""

@@ -94,7 +94,8 @@ def run_batch_id(batch: DataFrame, batch_id: int) -> int:
     return (crc32(query.encode()) >> 1 << 31) + batch_id if query else batch_id
 
 
-def write_batch_once(df: DataFrame, table_path: str, batch_id: int, rows_per_file: int | None = None) -> str:
+def write_batch_once(df: DataFrame, table_path: str, batch_id: int, rows_per_file: int | None = None,
+                     partition_by: str | None = None) -> str:
     """Write one micro-batch's rows to ``<table>/batch_id=<n>`` unless they are there.
 
     The files appear in one step, by renaming a hidden folder, so a reader or
@@ -103,7 +104,8 @@ def write_batch_once(df: DataFrame, table_path: str, batch_id: int, rows_per_fil
     target = f"{table_path.rstrip('/')}/batch_id={batch_id}"
     if not path_exists(df.sparkSession, target):
         attempt = f"{table_path.rstrip('/')}/_attempt-{uuid.uuid4().hex}"
-        writer = df.hint("rebalance").write  # one file for a small batch: following streams count files
+        keys = [partition_by] if partition_by else []
+        writer = df.hint("rebalance", *keys).write.partitionBy(*keys)  # one file for a small batch: following streams count files
         (writer.option("maxRecordsPerFile", rows_per_file) if rows_per_file else writer).parquet(attempt)
         rename_folder(df.sparkSession, attempt, target)
     return target
