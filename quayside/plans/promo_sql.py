@@ -68,3 +68,16 @@ SELECT adv_campaign_id, COUNT(*) AS messages, COUNT(DISTINCT adv_campaign_dateti
        arg_max(adv_campaign_datetime_end, ("timestamp", "partition", "offset")) AS latest_end
 FROM decoded_all WHERE adv_campaign_id IS NOT NULL
 GROUP BY 1 HAVING COUNT(DISTINCT adv_campaign_datetime_end) > 1"""
+
+CAMPAIGN_NOTIFY_ONCE_SQL = "WITH " + DECODED_CTE + """,
+moments AS (
+    SELECT *, greatest(adv_campaign_datetime_start + 1, CAST(ceil(epoch_us("timestamp") / 1000000.0) AS BIGINT)) AS notify_at
+    FROM decoded_all WHERE adv_campaign_id IS NOT NULL AND adv_campaign_datetime_start IS NOT NULL
+),
+told AS (
+    SELECT adv_campaign_id, client_id, restaurant_id, adv_campaign_content, notify_at, row_number() OVER (
+        PARTITION BY adv_campaign_id, client_id ORDER BY notify_at, "timestamp", "partition", "offset") AS place
+    FROM moments JOIN subscribers_restaurants USING (restaurant_id)
+    WHERE notify_at < adv_campaign_datetime_end AND client_id IS NOT NULL
+)
+SELECT * EXCLUDE (place) FROM told WHERE place = 1"""
