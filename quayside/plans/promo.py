@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.json import is_json_object, utf8
@@ -145,8 +145,9 @@ def client_campaign_load(decoded: DataFrame, subscribers: DataFrame, first_day:
     """How many campaigns and restaurants address each client on each day of a period.
 
     A campaign runs in the whole seconds strictly between its start and end.
-    Messages are first reduced to distinct (day, restaurant, campaign) rows, so
-    repeated deliveries and revisions don't reach the join with subscriptions.
+    Subscriptions meet one row per day and restaurant, which holds the number
+    of its campaigns. Only the few campaigns that name several restaurants are
+    joined one by one, since a client of two of them counts such a campaign once.
     """
     epoch, day_seconds = dt.date(1970, 1, 1), 86400
     opening, closing = (first_day - epoch).days * day_seconds, ((last_day - epoch).days + 1) * day_seconds - 1
@@ -158,9 +159,17 @@ def client_campaign_load(decoded: DataFrame, subscribers: DataFrame, first_day:
     running = decoded.where(bounds & named & (first <= last)).select(
         "restaurant_id", "adv_campaign_id", F.explode(days).alias("day")).distinct()
     clients = subscriber_dedup(subscribers).where(F.col("client_id").isNotNull() & F.col("restaurant_id").isNotNull())
-    addressed = lookup_join(clients, running, ["restaurant_id"], "inner")
-    return addressed.groupBy(F.date_from_unix_date(F.col("day").cast("int")).alias("day"), "client_id").agg(
-        F.count_distinct("adv_campaign_id").alias("campaigns"), F.count_distinct("restaurant_id").alias("restaurants"))
+    campaign = Window.partitionBy("adv_campaign_id")
+    running = running.withColumn("shared", F.min("restaurant_id").over(campaign) != F.max("restaurant_id").over(campaign))
+    per_day = running.groupBy("restaurant_id", "day").agg(F.count_if(~F.col("shared")).alias("own"))
+    client_day = ["day", "client_id"]
+    addressed = lookup_join(clients, per_day, ["restaurant_id"], "inner").groupBy(*client_day).agg(
+        F.sum("own").alias("own"), F.count(F.lit(1)).alias("restaurants"))
+    shared = lookup_join(clients, running.where("shared").drop("shared"), ["restaurant_id"], "inner").groupBy(*client_day).agg(
+        F.count_distinct("adv_campaign_id").alias("others"))
+    return addressed.join(shared, client_day, "left").select(
+        F.date_from_unix_date(F.col("day").cast("int")).alias("day"), "client_id",
+        (F.col("own") + F.coalesce("others", F.lit(0))).alias("campaigns"), "restaurants")
 
 
 # ---------------------------------------------------------------- jobs over a data folder

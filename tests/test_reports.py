@@ -82,6 +82,14 @@ def test_clients_addressed_per_day(spark):
         (first, "u", 1, 1), (second, "u", 2, 2), (second, "v", 1, 1)]
 
 
+def test_a_campaign_of_two_restaurants_counts_once_for_a_client(spark):
+    sent = spark.createDataFrame([("r", "both", 0, 9), ("s", "both", 0, 9), ("s", "one", 0, 9)],
+                                 "restaurant_id string, adv_campaign_id string, adv_campaign_datetime_start long, adv_campaign_datetime_end long")
+    follow = spark.createDataFrame([("u", "r"), ("u", "s"), ("v", "r")], "client_id string, restaurant_id string")
+    day = dt.date(1970, 1, 1)
+    assert rows(promo.client_campaign_load(sent, follow, day, day)) == [(day, "u", 2, 2), (day, "v", 1, 1)]
+
+
 def test_document_members_of_other_types_are_null(spark):
     entries = spark.createDataFrame([
         ("r", '{"name": 5, "menu": [{"_id": "a", "name": 7, "price": "12.5"}, 3, {"_id": "a", "name": "é ", "category": "x", "price": 1.25}]}'),
