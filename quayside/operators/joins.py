@@ -1,8 +1,8 @@
 """Joins against dimension tables (rates, restaurants, campaigns) whose keys may be hot.
 
-The fact side is salted by a hash of its row and the dimension copied once
-per salt value, so a hot key is spread over many tasks instead of one. Spark
-decides by size in bytes whether to broadcast the dimension.
+A dimension that Spark broadcasts needs no care: no row of the fact side
+moves. Otherwise the fact side is salted and the dimension copied once per
+salt value, so a hot key is spread over many tasks instead of one.
 """
 
 from __future__ import annotations
@@ -15,6 +15,12 @@ from pyspark.sql import functions as F
 DEFAULT_SALT_BUCKETS = 32
 
 
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether Spark broadcasts ``df`` in a join, by the optimizer's estimate of its size."""
+    estimate = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return estimate <= df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def salted_join(fact: DataFrame, dim: DataFrame, on: Sequence[str], how: str = "left",
                 buckets: int = DEFAULT_SALT_BUCKETS) -> DataFrame:
     """Equi-join that spreads each key of ``fact`` over ``buckets`` tasks.
@@ -33,8 +39,10 @@ def lookup_join(fact: DataFrame, dim: DataFrame, on: Sequence[str], how: str = "
                 salt_buckets: int = DEFAULT_SALT_BUCKETS) -> DataFrame:
     """Join ``fact`` with a dimension whose keys are hot, spread by :func:`salted_join`.
 
-    ``salt_buckets=0`` says that no key is hot: a plain join. Either way
-    Spark broadcasts the dimension if its bytes allow it, when it plans or
-    once it has seen the shuffled size.
+    A dimension small enough to broadcast is joined as it is: its salted copies
+    have the same estimated size, but would fill the driver's memory.
+    ``salt_buckets=0`` asks for a plain join in any case, for dimensions with one
+    row per key: Spark splits a hot key's rows by itself once they are many.
     """
-    return salted_join(fact, dim, on, how, salt_buckets) if salt_buckets else fact.join(dim, list(on), how)
+    plain = not salt_buckets or fits_broadcast(dim)
+    return fact.join(dim, list(on), how) if plain else salted_join(fact, dim, on, how, salt_buckets)

@@ -47,7 +47,7 @@ def blocked_funds_trace(staged: DataFrame) -> DataFrame:
         if moved.isEmpty():
             break
         newly = (F.col("sent_at") > F.col("marked_at")) & (F.col("before").isNull() | (F.col("sent_at") <= F.col("before")))
-        reached = (lookup_join(transfers, moved.withColumnRenamed("account_number", "sender"), ["sender"], "inner").where(newly)
+        reached = (lookup_join(transfers, moved.withColumnRenamed("account_number", "sender"), ["sender"], "inner", salt_buckets=0).where(newly)
                    .groupBy(F.col("receiver").alias("account_number")).agg(F.min("sent_at").alias("reached_at")))
         moved = (reached.join(marks, "account_number", "left")
                  .where(F.col("marked_at").isNull() | (F.col("reached_at") < F.col("marked_at")))
@@ -56,7 +56,7 @@ def blocked_funds_trace(staged: DataFrame) -> DataFrame:
     own = rows.where(F.col("status") == "blocked").select(
         F.col("sender").alias("account_number"), F.col("sent_at").alias("marked_at"), F.lit(True).alias("own")).distinct()
     marking = transfers.join(marks.select(F.col("account_number").alias("receiver"), F.col("marked_at").alias("sent_at")), ["receiver", "sent_at"])
-    senders = (lookup_join(marking, marks.withColumnRenamed("account_number", "sender"), ["sender"], "inner")
+    senders = (lookup_join(marking, marks.withColumnRenamed("account_number", "sender"), ["sender"], "inner", salt_buckets=0)
                .where(F.col("marked_at") < F.col("sent_at"))
                .groupBy(F.col("receiver").alias("account_number")).agg(F.min("sender").alias("by")))
     return (marks.join(own, ["account_number", "marked_at"], "left").join(senders, "account_number", "left")

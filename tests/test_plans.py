@@ -78,6 +78,17 @@ def test_salted_join_spreads_a_hot_key(spark):
     assert hot_tasks > 1
 
 
+def test_a_dimension_that_is_broadcast_is_not_copied(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from quayside.operators.joins import lookup_join
+    spark.range(50_000).select(F.col("id").alias("k"), F.lit("x").alias("name")).write.parquet(str(tmp_path / "dim"))
+    fact = spark.range(100_000).select((F.col("id") % 7).alias("k"), F.col("id").alias("v"))
+    joined = lookup_join(fact, spark.read.parquet(str(tmp_path / "dim")), ["k"], "inner")
+    assert "BroadcastHashJoin" in executed_plan(joined) and "Generate explode" not in executed_plan(joined)
+    assert joined.count() == 100_000
+
+
 def test_upsert_keeps_the_latest_values_including_nulls(spark):
     from quayside.operators.latest import upsert
     target = spark.createDataFrame([(1, "a", 1), (2, "b", 1)], "k int, v string, seq int")
