@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_SALT_BUCKETS = 32
+GROUP_ROWS = 1000
 
 
 def fits_broadcast(df: DataFrame) -> bool:
@@ -46,3 +47,19 @@ def lookup_join(fact: DataFrame, dim: DataFrame, on: Sequence[str], how: str = "
     """
     plain = not salt_buckets or fits_broadcast(dim)
     return fact.join(dim, list(on), how) if plain else salted_join(fact, dim, on, how, salt_buckets)
+
+
+def spread_join(fact: DataFrame, dim: DataFrame, on: Sequence[str], group_rows: int = GROUP_ROWS) -> DataFrame:
+    """Inner join of two sides that both repeat their keys, such as subscriptions and campaigns of restaurants.
+
+    The ``fact`` rows of a key are dealt into groups of about ``group_rows``, and
+    its ``dim`` rows are copied to each group. So a frequent key is spread over
+    many tasks, while the other keys' rows are not copied.
+    """
+    columns = [*fact.columns, *[c for c in dim.columns if c not in on]]
+    if fits_broadcast(dim):
+        return fact.join(dim, list(on)).select(columns)
+    groups = fact.groupBy(*on).agg(F.ceil(F.count(F.lit(1)) / group_rows).cast("int").alias("_groups"))
+    dealt = fact.join(groups, list(on)).withColumn("_group", F.pmod(F.xxhash64(*fact.columns), "_groups").cast("int"))
+    copied = dim.join(groups, list(on)).withColumn("_group", F.explode(F.sequence(F.lit(0), F.col("_groups") - 1)))
+    return copied.drop("_groups").join(dealt.drop("_groups"), [*on, "_group"]).select(columns)

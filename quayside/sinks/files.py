@@ -95,17 +95,21 @@ def run_batch_id(batch: DataFrame, batch_id: int) -> int:
 
 
 def write_batch_once(df: DataFrame, table_path: str, batch_id: int, rows_per_file: int | None = None,
-                     partition_by: str | None = None) -> str:
+                     partition_by: str | None = None, rebalance: bool = True) -> str:
     """Write one micro-batch's rows to ``<table>/batch_id=<n>`` unless they are there.
 
     The files appear in one step, by renaming a hidden folder, so a reader or
-    a following stream never sees those of an interrupted attempt.
+    a following stream never sees those of an interrupted attempt. Rows are
+    shuffled into files of even size, one for a small batch; without
+    ``rebalance`` they stay as they are, which suits aggregated rows, whose small
+    partitions Spark has joined already, and rows read from such files.
     """
     target = f"{table_path.rstrip('/')}/batch_id={batch_id}"
     if not path_exists(df.sparkSession, target):
         attempt = f"{table_path.rstrip('/')}/_attempt-{uuid.uuid4().hex}"
         keys = [partition_by] if partition_by else []
-        writer = df.hint("rebalance", *keys).write.partitionBy(*keys)  # one file for a small batch: following streams count files
+        rows = df.hint("rebalance", *keys) if rebalance else df  # one file for a small batch: following streams count files
+        writer = rows.write.partitionBy(*keys)
         (writer.option("maxRecordsPerFile", rows_per_file) if rows_per_file else writer).parquet(attempt)
         rename_folder(df.sparkSession, attempt, target)
     return target

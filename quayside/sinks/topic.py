@@ -22,15 +22,17 @@ def broker_message(messages: DataFrame) -> DataFrame:
 
 
 def publish(messages: DataFrame, batch_id: int, path: str | None = None,
-            kafka_options: Mapping[str, str] | None = None, messages_per_file: int | None = None) -> None:
+            kafka_options: Mapping[str, str] | None = None, messages_per_file: int | None = None,
+            rebalance: bool = True) -> None:
     """Write ``messages`` (a ``value`` column and optionally ``key``) to the topic.
 
     Kafka delivery is at-least-once; the folder form writes each batch once. A
     stream that takes one file per batch gets at most ``messages_per_file``.
+    ``rebalance`` as in :func:`write_batch_once`.
     """
     if is_kafka(kafka_options):
         broker_message(messages).write.format("kafka").options(**dict(kafka_options)).save()
         return
     if path is None:
         raise ValueError("a topic needs a path or Kafka options")
-    write_batch_once(messages, path, batch_id, messages_per_file)
+    write_batch_once(messages, path, batch_id, messages_per_file, rebalance=rebalance)

@@ -13,11 +13,11 @@ import datetime as dt
 import time
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quayside.operators.joins import lookup_join
+from quayside.operators.joins import spread_join
 from quayside.plans import promo
 from quayside.session import fresh_area
 from quayside.sinks.files import child_folders, write_batch_once
@@ -80,14 +80,15 @@ class CampaignNotices:
         fresh = F.lit(True) if clock is None else (F.col("first.notify_at") > clock) | (F.col("batch_id") > seen)
         due = self._notices(moments.where(fresh & (F.col("first.notify_at") <= now)))
         number = max(sent, default=-1) + 1
-        write_batch_once(due.join(self._read("sent", SENT), ["adv_campaign_id", "client_id"], "left_anti"), f"{self.root}/sent", number)
+        unsent = due.join(self._read("sent", SENT), ["adv_campaign_id", "client_id"], "left_anti") if sent else due
+        write_batch_once(unsent, f"{self.root}/sent", number, rebalance=False)
         self._send(number)
         done = [(max(now, clock or now), max(self._numbers("moments"), default=-1))]
         write_batch_once(self.spark.createDataFrame(done, "clock long, seen long"), f"{self.root}/runs", number)
 
     def _send(self, number: int) -> None:
         notices = self._read("sent", SENT).where(F.col("batch_id") == number)
-        publish(notices.select(F.to_json(F.struct(*NOTICE)).alias("value")), number, f"{self.root}/topic", self.kafka)
+        publish(notices.select(F.to_json(F.struct(*NOTICE)).alias("value")), number, f"{self.root}/topic", self.kafka, None, False)
 
     def _numbers(self, table: str) -> set[int]:
         return {int(name.split("=")[1]) for name in child_folders(self.spark, f"{self.root}/{table}") if name.startswith("batch_id=")}
@@ -98,11 +99,20 @@ class CampaignNotices:
         return self.spark.read.schema(schema).parquet(f"{self.root}/{table}")
 
     def _notices(self, moments: DataFrame) -> DataFrame:
+        """Each campaign and client once.
+
+        Only a campaign that names several restaurants can reach a client twice,
+        so only the notices of such campaigns are gathered by client.
+        """
         moments = moments.groupBy("adv_campaign_id", "restaurant_id").agg(F.min("first").alias("first"))
-        reached = lookup_join(self.clients, moments, ["restaurant_id"], "inner")
+        campaign = Window.partitionBy("adv_campaign_id")
+        moments = moments.withColumn("shared", F.min("restaurant_id").over(campaign) != F.max("restaurant_id").over(campaign))
+        told = F.struct("restaurant_id", "first.adv_campaign_content", "first.notify_at")
         order = F.struct(*[F.col(f"first.{name}") for name in ("notify_at", *POSITION)])
-        told = F.min_by(F.struct("restaurant_id", "first.adv_campaign_content", "first.notify_at"), order)
-        return reached.groupBy("adv_campaign_id", "client_id").agg(told.alias("told")).select("adv_campaign_id", "client_id", "told.*")
+        once = spread_join(self.clients, moments.where("NOT shared"), ["restaurant_id"]).select("adv_campaign_id", "client_id", told.alias("told"))
+        several = (spread_join(self.clients, moments.where("shared"), ["restaurant_id"]).groupBy("adv_campaign_id", "client_id")
+                   .agg(F.min_by(told, order).alias("told")))
+        return once.union(several).select("adv_campaign_id", "client_id", "told.*")
 
     def notices(self) -> DataFrame:
         """Each campaign and client once, with the first moment that all messages so far allow, due or not."""

@@ -69,6 +69,20 @@ def test_an_interrupted_run_is_finished_once(spark, tmp_path, monkeypatch):
         assert spark.read.parquet(f"{root}/topic").count() == 1
 
 
+def test_notices_of_one_restaurant_are_not_gathered_by_client(spark, tmp_path):
+    topic, root = str(tmp_path / "topic"), str(tmp_path / "out")
+    spark.createDataFrame([message(0, campaign("two", "r2", MARCH + 7, MARCH + 9999)), message(1, campaign("two", "r1", MARCH + 7, MARCH + 9999)),
+                           *[message(n, campaign(f"a{n}", "r1", MARCH - 5, MARCH + 9999)) for n in range(2, 52)]],
+                          BROKER_SCHEMA).coalesce(1).write.parquet(topic)
+    subscribers = spark.createDataFrame([(n, f"c{n}", "r1") for n in range(2000)] + [(2000, "c1", "r2")], SUBS_SCHEMA)
+    notices = campaign_notices.CampaignNotices(spark, root, subscribers)
+    campaign_notices.write_batch_once(campaign_notices.first_moments(spark.read.parquet(topic)), f"{root}/moments", 0)
+    out = notices.notices()
+    got = {(r.adv_campaign_id, r.client_id): (r.restaurant_id, r.notify_at - MARCH) for r in out.collect()}
+    assert len(got) == out.count() == 51 * 2000 and got["two", "c1"] == ("r2", 8) and got["two", "c2"] == ("r1", 60)
+    assert out._jdf.queryExecution().optimizedPlan().toString().lstrip().startswith("Union")
+
+
 def test_order_and_size_of_batches_change_nothing(spark, data_root, tmp_path):
     tables_dir = os.path.join(data_root, "sf0.001")
     read_table(spark, tables_dir, "campaign_messages").repartition(4, F.rand(5)).write.parquet(str(tmp_path / "topic"))

@@ -89,6 +89,24 @@ def test_a_dimension_that_is_broadcast_is_not_copied(spark, tmp_path):
     assert joined.count() == 100_000
 
 
+def test_spread_join_copies_only_for_frequent_keys(spark):
+    from pyspark.sql import functions as F
+
+    from quayside.operators.joins import spread_join
+    fact = spark.range(3000).select(F.when(F.col("id") < 2900, 0).otherwise(F.col("id")).alias("k"), F.col("id").alias("v"))
+    dim = spark.range(6000).select((F.col("id") % 3000).alias("k"), F.col("id").alias("name"))
+    want = sorted(map(tuple, fact.join(dim, "k").select("k", "v", "name").collect()))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = spread_join(fact, dim, ["k"], group_rows=100)
+        assert sorted(map(tuple, joined.collect())) == want and joined.columns == ["k", "v", "name"]
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        assert spread_join(fact, dim, ["k"], group_rows=100).where("k = 0").select(F.spark_partition_id()).distinct().count() > 1
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_upsert_keeps_the_latest_values_including_nulls(spark):
     from quayside.operators.latest import upsert
     target = spark.createDataFrame([(1, "a", 1), (2, "b", 1)], "k int, v string, seq int")
