@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.json import is_json_object, utf8
-from quayside.operators.joins import lookup_join
+from quayside.operators.joins import spread_join
 from quayside.sources.tables import read_table
 
 # The eight declared campaign fields, all nullable; times are epoch seconds.
@@ -80,15 +80,15 @@ def restaurant_subscriber_counts(subscribers: DataFrame) -> DataFrame:
 def pair_with_subscribers(active: DataFrame, subscribers: DataFrame, distinct: bool = False) -> DataFrame:
     """Inner join of active messages with distinct subscriptions on restaurant id.
 
-    One restaurant can hold a tenth of all subscriptions, so the subscriber
-    rows are salted over many tasks and the messages copied to each salt.
+    One restaurant can hold a tenth of all subscriptions, so its subscriber
+    rows are dealt to several tasks and its messages copied to each of them.
     ``distinct=True`` says the subscriptions are already one row per pair
     (as the stream's cached table is), which saves a shuffle per batch.
     """
     subs = subscribers if distinct else subscriber_dedup(subscribers)
     subs = subs.where(F.col("restaurant_id").isNotNull())
     msgs = active.where(F.col("restaurant_id").isNotNull())
-    return lookup_join(subs, msgs, ["restaurant_id"], "inner")
+    return spread_join(subs, msgs, ["restaurant_id"])
 
 
 def notifications(active: DataFrame, subscribers: DataFrame, now: int | Column | None = REPORT_INSTANT,
@@ -120,7 +120,7 @@ def campaign_reach(active: DataFrame, subscribers: DataFrame) -> DataFrame:
     with_id = active.where(F.col("adv_campaign_id").isNotNull())
     messages = with_id.groupBy("adv_campaign_id").agg(F.count(F.lit(1)).alias("messages"))
     pairs = with_id.where(F.col("restaurant_id").isNotNull()).select("adv_campaign_id", "restaurant_id").distinct()
-    reached = lookup_join(subs, pairs, ["restaurant_id"], "inner")
+    reached = spread_join(subs, pairs, ["restaurant_id"])
     clients = reached.groupBy("adv_campaign_id").agg(F.count_distinct("client_id").alias("notified_clients"))
     return messages.join(clients, "adv_campaign_id", "inner")
 
@@ -145,9 +145,10 @@ def client_campaign_load(decoded: DataFrame, subscribers: DataFrame, first_day:
     """How many campaigns and restaurants address each client on each day of a period.
 
     A campaign runs in the whole seconds strictly between its start and end.
-    Subscriptions meet one row per day and restaurant, which holds the number
-    of its campaigns. Only the few campaigns that name several restaurants are
-    joined one by one, since a client of two of them counts such a campaign once.
+    Subscriptions meet one row per restaurant, which holds the number of its
+    campaigns on each day. Only campaigns that name several restaurants are joined
+    one by one, since a client of two of them counts such a campaign once. Rows
+    move to their client with the days still in one list, and are counted there.
     """
     epoch, day_seconds = dt.date(1970, 1, 1), 86400
     opening, closing = (first_day - epoch).days * day_seconds, ((last_day - epoch).days + 1) * day_seconds - 1
@@ -162,14 +163,14 @@ def client_campaign_load(decoded: DataFrame, subscribers: DataFrame, first_day:
     campaign = Window.partitionBy("adv_campaign_id")
     running = running.withColumn("shared", F.min("restaurant_id").over(campaign) != F.max("restaurant_id").over(campaign))
     per_day = running.groupBy("restaurant_id", "day").agg(F.count_if(~F.col("shared")).alias("own"))
-    client_day = ["day", "client_id"]
-    addressed = lookup_join(clients, per_day, ["restaurant_id"], "inner").groupBy(*client_day).agg(
-        F.sum("own").alias("own"), F.count(F.lit(1)).alias("restaurants"))
-    shared = lookup_join(clients, running.where("shared").drop("shared"), ["restaurant_id"], "inner").groupBy(*client_day).agg(
-        F.count_distinct("adv_campaign_id").alias("others"))
-    return addressed.join(shared, client_day, "left").select(
-        F.date_from_unix_date(F.col("day").cast("int")).alias("day"), "client_id",
-        (F.col("own") + F.coalesce("others", F.lit(0))).alias("campaigns"), "restaurants")
+    own = per_day.groupBy("restaurant_id").agg(F.collect_list(F.struct("day", "own")).alias("days")).withColumn("shared_id", F.lit(None).cast("string"))
+    others = running.where("shared").groupBy("restaurant_id", F.col("adv_campaign_id").alias("shared_id")).agg(
+        F.collect_list(F.struct("day", F.lit(0).cast("long").alias("own"))).alias("days"))
+    addressed = [spread_join(clients, part, ["restaurant_id"]).select("client_id", "shared_id", "days") for part in (own, others)]
+    counted = addressed[0].union(addressed[1]).repartition("client_id").select("client_id", "shared_id", F.inline("days")).groupBy("client_id", "day").agg(
+        F.sum("own").alias("own"), F.count_if(F.col("shared_id").isNull()).alias("restaurants"), F.count_distinct("shared_id").alias("others"))
+    return counted.select(F.date_from_unix_date(F.col("day").cast("int")).alias("day"), "client_id",
+                          (F.col("own") + F.col("others")).alias("campaigns"), "restaurants")
 
 
 # ---------------------------------------------------------------- jobs over a data folder

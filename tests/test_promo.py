@@ -131,3 +131,8 @@ def test_stream_in_batches_with_restart_equals_batch(spark, sf001, tmp_path):
     assert all("feedback" not in m and None not in m.values() for m in published)
     last = delivered.agg({"batch_id": "max"}).first()[0]
     assert spark.read.parquet(sinks.snapshot_path).count() == delivered.where(f"batch_id = {last}").count()
+
+
+def test_campaign_days_are_counted_where_their_client_is(spark, data_root):
+    plan = promo.client_campaign_load_job(spark, os.path.join(data_root, "sf0.01"))._jdf.queryExecution().executedPlan().toString()
+    assert "Generate inline(days" in plan.split("Exchange", 1)[0]
