@@ -132,10 +132,10 @@ class OrderDimensions:
 def enrich(decoded: DataFrame, dims: OrderDimensions) -> DataFrame:
     """Enrich every decoded message; ``reason`` is null for the accepted ones.
 
-    One user has few orders, so users are looked up with a plain join. A
-    restaurant can have a large share of them: its row, which holds the whole
-    menu, is joined salted. Items are then looked up inside each message,
-    where the first menu entry of an id counts.
+    Users and restaurants are looked up with plain joins. A restaurant's row
+    holds the whole menu, so it isn't copied to several tasks in advance; Spark
+    splits the orders of a restaurant with a large share of them. Items are then
+    looked up inside each message, where the first menu entry of an id counts.
     """
     msgs = decoded.select(
         "partition", "offset", "timestamp", "object_id", "object_type",
@@ -145,7 +145,7 @@ def enrich(decoded: DataFrame, dims: OrderDimensions) -> DataFrame:
         F.col("payload.order_items").alias("items"),
     )
     with_user = lookup_join(msgs, dims.users, ["_user_id"], "left", salt_buckets=0)
-    with_rest = lookup_join(with_user, dims.restaurants, ["_restaurant_id"], "left")
+    with_rest = lookup_join(with_user, dims.restaurants, ["_restaurant_id"], "left", salt_buckets=0)
 
     def place(item: Column) -> Column:
         """Position of the item's first entry on the menu, from 1; 0 if the menu lacks it."""

@@ -202,7 +202,7 @@ def write_reduced(messages: DataFrame, lines: DataFrame, root: str, batch_id: in
         try:
             for spec in specs:
                 rows = reduced.select(*spec.business_keys, *spec.attributes, SEQ)
-                write_batch_once(rows, f"{root}/{spec.name}", batch_id)
+                write_batch_once(rows, f"{root}/{spec.name}", batch_id, rebalance=False)
         finally:
             if shared:
                 reduced.unpersist()

@@ -73,7 +73,7 @@ def compact(spark: SparkSession, table_path: str, reduce: Callable[[DataFrame],
         return
     attempt = f"{snapshots_path(table_path)}/_attempt-{uuid.uuid4().hex}"
     rows = _rows(spark, state)
-    reduce(rows).select(*rows.columns).hint("rebalance").write.parquet(f"{attempt}/rows")
+    reduce(rows).select(*rows.columns).write.parquet(f"{attempt}/rows")
     folded = [(number,) for number in sorted(state.folded | state.open_batches.keys())]
     spark.createDataFrame(folded, "batch_id long").coalesce(1).write.parquet(f"{attempt}/folded")
     rename_folder(spark, attempt, f"{snapshots_path(table_path)}/{state.number + 1}")

@@ -101,7 +101,7 @@ def start_staging(spark: SparkSession, raw: DataFrame, entries: DataFrame, chain
             run_concurrently([
                 lambda: write_batch_once(orders.malformed_order_messages(batch), chain.path("order_malformed"),
                                          batch_id),
-                lambda: write_batch_once(latest_landing(landed), chain.path("order_events"), batch_id),
+                lambda: write_batch_once(latest_landing(landed), chain.path("order_events"), batch_id, rebalance=False),
                 lambda: write_batch_once(orders.enrichment_rejects(enriched_all), chain.path("order_rejects"),
                                          batch_id),
                 lambda: publish(orders.enriched_topic_messages(stage, keep=list(orders.SEQUENCE)), batch_id,
@@ -173,9 +173,9 @@ def start_marts(spark: SparkSession, chain: OrderChain, available_now: bool = Tr
         try:
             run_concurrently([
                 lambda: write_batch_once(marts.product_deltas(lines), chain.path("marts/user_product_counters"),
-                                         batch_id),
+                                         batch_id, rebalance=False),
                 lambda: write_batch_once(marts.category_deltas(lines), chain.path("marts/user_category_counters"),
-                                         batch_id),
+                                         batch_id, rebalance=False),
             ])
         finally:
             lines.unpersist()

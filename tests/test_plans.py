@@ -107,6 +107,15 @@ def test_spread_join_copies_only_for_frequent_keys(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+def test_menus_are_not_copied_for_the_lookup(spark, sf001):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = orders.compute_stage(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "_restaurant_found" in plan and "_join_salt" not in plan
+
+
 def test_upsert_keeps_the_latest_values_including_nulls(spark):
     from quayside.operators.latest import upsert
     target = spark.createDataFrame([(1, "a", 1), (2, "b", 1)], "k int, v string, seq int")
