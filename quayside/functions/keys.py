@@ -14,12 +14,13 @@ _SEPARATOR = "\u001f"
 
 
 def uuid_text(hex32: Column) -> Column:
-    """Format 32 hex digits as 8-4-4-4-12."""
-    return F.concat_ws(
-        "-",
-        F.substring(hex32, 1, 8), F.substring(hex32, 9, 4), F.substring(hex32, 13, 4),
-        F.substring(hex32, 17, 4), F.substring(hex32, 21, 12),
-    )
+    """Format 32 hex digits as 8-4-4-4-12.
+
+    The hyphens are put in one by one, last first, so ``hex32`` is computed only once.
+    """
+    for position in (21, 17, 13, 9):
+        hex32 = F.overlay(hex32, F.lit("-"), position, 0)
+    return hex32
 
 
 def surrogate_key(entity: str, *business_key: Column) -> Column:

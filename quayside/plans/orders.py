@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.functions.json import is_json_object, utf8
+from quayside.functions.json import is_json_object, utf8, with_document
 from quayside.operators.joins import lookup_join
 from quayside.operators.latest import arrival_order, latest_by_key
 from quayside.sources.documents import restaurant_documents, restaurant_menus, user_profiles
@@ -43,20 +43,28 @@ def _time_text(col):
     return parse_cursor_text(col)
 
 
+def parse_order_messages(messages: DataFrame) -> DataFrame:
+    """Every message with key and value as text and the parsed value ``doc``, null unless it is a complete JSON object."""
+    # Kafka gives a zone-aware arrival time; tables and folder topics keep UTC wall-clock time.
+    rows = messages.select(
+        "partition", "offset", F.col("timestamp").cast("timestamp_ntz").alias("timestamp"),
+        utf8(F.col("key")).alias("key"), utf8(F.col("value")).alias("value"))
+    value = F.col("value")
+    return with_document(rows, "doc", F.when(is_json_object(value), F.from_json(value, ORDER_SCHEMA)))
+
+
 def decode_order_messages(messages: DataFrame) -> DataFrame:
     """Well-formed order messages: a complete JSON object with an integer ``object_id``.
 
     Keeps the transport columns, the decoded fields, and the payload member
     as JSON text (undeclared members included) for the landing table.
     """
-    value = utf8(F.col("value"))
-    doc = F.from_json(value, ORDER_SCHEMA)
-    # Kafka gives a zone-aware arrival time; tables and folder topics keep UTC wall-clock time.
-    rows = messages.select(
-        "partition", "offset", F.col("timestamp").cast("timestamp_ntz").alias("timestamp"),
-        utf8(F.col("key")).alias("key"),
-        F.when(is_json_object(value), doc).alias("doc"), value.alias("value_text"))
-    rows = rows.where(F.col("doc.object_id").isNotNull())
+    return well_formed_orders(parse_order_messages(messages))
+
+
+def well_formed_orders(parsed: DataFrame) -> DataFrame:
+    """:func:`decode_order_messages` for messages that are parsed already."""
+    rows = parsed.where(F.col("doc.object_id").isNotNull())
     p = F.col("doc.payload")
     payload = F.struct(
         p.getField("restaurant").alias("restaurant"), _time_text(p.getField("date")).alias("date"),
@@ -69,16 +77,18 @@ def decode_order_messages(messages: DataFrame) -> DataFrame:
         F.col("doc.object_id").alias("object_id"), F.col("doc.object_type").alias("object_type"),
         _time_text(F.col("doc.sent_dttm")).alias("sent_dttm"),
         F.when(p.isNotNull(), payload).alias("payload"),
-        F.get_json_object("value_text", "$.payload").alias("payload_json"),
+        F.get_json_object("value", "$.payload").alias("payload_json"),
     )
 
 
 def malformed_order_messages(messages: DataFrame) -> DataFrame:
     """Messages that are not a JSON object or lack an integer ``object_id``."""
-    value = utf8(F.col("value"))
-    object_id = F.from_json(value, "object_id bigint").getField("object_id")
-    bad = ~is_json_object(value) | object_id.isNull()
-    return messages.where(bad).select("partition", "offset", utf8(F.col("key")).alias("key"), value.alias("value"))
+    return malformed_orders(parse_order_messages(messages))
+
+
+def malformed_orders(parsed: DataFrame) -> DataFrame:
+    """:func:`malformed_order_messages` for messages that are parsed already."""
+    return parsed.where(F.col("doc.object_id").isNull()).select("partition", "offset", "key", "value")
 
 
 def order_events_landing(decoded: DataFrame) -> DataFrame:
@@ -147,16 +157,16 @@ def enrich(decoded: DataFrame, dims: OrderDimensions) -> DataFrame:
     with_user = lookup_join(msgs, dims.users, ["_user_id"], "left", salt_buckets=0)
     with_rest = lookup_join(with_user, dims.restaurants, ["_restaurant_id"], "left", salt_buckets=0)
 
-    def place(item: Column) -> Column:
-        """Position of the item's first entry on the menu, from 1; 0 if the menu lacks it."""
-        return F.array_position("_menu_ids", item["id"])
+    def menu_entry(item: Column) -> Column:
+        """The item's first entry on the menu; null if the menu lacks it."""
+        return F.get("_menu", (F.array_position("_menu_ids", item["id"]) - 1).cast("int"))
 
-    def product(item: Column) -> Column:
-        entry = F.get("_menu", (place(item) - 1).cast("int"))
+    def product(item: Column, entry: Column) -> Column:
         return F.struct(item["id"].alias("id"), item["price"].alias("price"), item["quantity"].alias("quantity"),
                         entry["name"].alias("name"), entry["category"].alias("category"))
 
-    missing_item = F.exists("items", lambda item: F.coalesce(place(item), F.lit(0)) == 0)
+    with_rest = with_rest.withColumn("_entries", F.transform("items", menu_entry))  # each menu is searched once per item
+    missing_item = F.exists("_entries", lambda entry: entry.isNull())
     reason = (F.when(F.col("_user_id").isNull() | F.col("_user_found").isNull(), F.lit("unknown_user"))
               .when(F.col("_restaurant_id").isNull() | F.col("_restaurant_found").isNull(), F.lit("unknown_restaurant"))
               .when(missing_item, F.lit("unknown_item")))
@@ -165,7 +175,7 @@ def enrich(decoded: DataFrame, dims: OrderDimensions) -> DataFrame:
         F.struct(F.col("_restaurant_id").alias("id"), F.col("_restaurant_name").alias("name")).alias("restaurant"),
         F.struct(F.col("_user_id").alias("id"), F.col("_user_name").alias("name"),
                  F.col("_user_login").alias("login")).alias("user"),
-        F.coalesce(F.transform("items", product), F.array()).alias("products"),
+        F.coalesce(F.zip_with("items", "_entries", product), F.array()).alias("products"),
     )
     return with_rest.select("partition", "offset", "timestamp", "object_id", "object_type",
                          payload.alias("payload"), reason.alias("reason"))
@@ -195,8 +205,7 @@ def parse_enriched_topic(messages: DataFrame) -> DataFrame:
     """Read published enriched messages back into rows (``value`` JSON to columns)."""
     schema = f"object_id bigint, object_type string, payload {ENRICHED_PAYLOAD}"
     doc = F.from_json(F.col("value"), schema, {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"})
-    return messages.select("partition", "offset", "timestamp", doc.getField("object_id").alias("object_id"),
-                           doc.getField("object_type").alias("object_type"), doc.getField("payload").alias("payload"))
+    return with_document(messages, "_doc", doc).select("partition", "offset", "timestamp", "_doc.object_id", "_doc.object_type", "_doc.payload")
 
 
 # ---------------------------------------------------------------- jobs over a data folder

@@ -19,6 +19,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.functions.json import with_document
 from quayside.functions.keys import surrogate_key
 from quayside.operators.joins import lookup_join
 from quayside.plans import orders
@@ -274,8 +275,7 @@ KEYED_PAYLOAD = ("struct<order_id: string, user_id: string, products: array<stru
 
 def parse_keyed_topic(messages: DataFrame) -> DataFrame:
     doc = F.from_json(F.col("value"), f"object_id bigint, object_type string, payload {KEYED_PAYLOAD}")
-    return messages.select("partition", "offset", "timestamp", doc.getField("object_id").alias("object_id"),
-                           doc.getField("object_type").alias("object_type"), doc.getField("payload").alias("payload"))
+    return with_document(messages, "_doc", doc).select("partition", "offset", "timestamp", "_doc.object_id", "_doc.object_type", "_doc.payload")
 
 
 def order_line_hub_keys(stage: DataFrame, hubs: dict[str, DataFrame]) -> DataFrame:

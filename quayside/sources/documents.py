@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.json import has_member, is_json_object
+from quayside.functions.json import has_member, is_json_object, with_document
 from quayside.sources.settings import parse_cursor_text
 
 # Types under which a parsed document holds a JSON number.
@@ -31,8 +31,8 @@ def user_profiles(entries: DataFrame) -> DataFrame:
     """One row per user document: id (the entry key), name, login, update time."""
     value = F.col("value")
     users = entries.where(is_json_object(value) & has_member(value, "name") & ~has_member(value, "menu"))
-    doc = F.try_parse_json(value)
-    return users.select(
+    doc = F.col("_doc")
+    return with_document(users, "_doc", F.try_parse_json(value)).select(
         F.col("key").alias("user_id"),
         _text(doc, "name").alias("name"),
         _text(doc, "login").alias("login"),
@@ -47,9 +47,9 @@ def restaurant_documents(entries: DataFrame) -> DataFrame:
     is missing or wrongly typed or the element is no object.
     """
     value = F.col("value")
-    docs = entries.where(is_json_object(value) & has_member(value, "menu")) \
-        .select("key", F.try_parse_json(value).alias("doc"))
-    docs = docs.select("key", "doc", F.try_variant_get("doc", "$.menu", "array<variant>").alias("elements"))
+    docs = entries.where(is_json_object(value) & has_member(value, "menu")).select("key", "value")
+    docs = with_document(docs, "doc", F.try_parse_json(value))
+    docs = with_document(docs, "elements", F.try_variant_get("doc", "$.menu", "array<variant>"))
     menu = F.transform("elements", lambda e: F.struct(
         _text(e, "_id").alias("item_id"), _text(e, "name").alias("name"), _text(e, "category").alias("category"),
         _member(e, "price", NUMBER_TYPES, "decimal(19,5)").alias("price")))

@@ -92,14 +92,14 @@ def start_staging(spark: SparkSession, raw: DataFrame, entries: DataFrame, chain
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         batch_id = run_batch_id(batch, batch_id)
-        batch.persist()
-        decoded = orders.decode_order_messages(batch).persist()
+        parsed = orders.parse_order_messages(batch).persist()
+        decoded = orders.well_formed_orders(parsed)
         enriched_all = orders.enrich(decoded, dims).persist()
         try:
             landed = decoded.withColumn("_seq", arrival_order(*orders.SEQUENCE))
             stage = orders.orders_stage(enriched_all)
             run_concurrently([
-                lambda: write_batch_once(orders.malformed_order_messages(batch), chain.path("order_malformed"),
+                lambda: write_batch_once(orders.malformed_orders(parsed), chain.path("order_malformed"),
                                          batch_id),
                 lambda: write_batch_once(latest_landing(landed), chain.path("order_events"), batch_id, rebalance=False),
                 lambda: write_batch_once(orders.enrichment_rejects(enriched_all), chain.path("order_rejects"),
@@ -108,7 +108,7 @@ def start_staging(spark: SparkSession, raw: DataFrame, entries: DataFrame, chain
                                 chain.enriched_topic, topic_kafka, chain.messages_per_file),
             ])
         finally:
-            for df in (enriched_all, decoded, batch):
+            for df in (enriched_all, parsed):
                 df.unpersist()
 
     query = _start(raw, on_batch, chain.checkpoint("staging"), available_now, processing_time)
