@@ -157,6 +157,9 @@ VAULT_TABLES: dict[str, VaultTable] = {t.name: t for t in [
                keys=(_hub_key("h_order_pk"), ("hk_order_status_pk", "order_status", ("h_order_pk",)))),
 ]}
 
+# The latest line of each product as some restaurant offers it in some category.
+OFFERS = VaultTable("_offers", "line", ("product_id", "restaurant_id", "category_name"), ("product_name",))
+
 HUBS = ("h_user", "h_product", "h_category", "h_restaurant", "h_order")
 
 # Hub key columns of link and satellite tables, and the hub holding each.
@@ -190,13 +193,17 @@ def write_reduced(messages: DataFrame, lines: DataFrame, root: str, batch_id: in
     """Write all fourteen tables' reduced rows as batch ``batch_id``, one shuffle per group.
 
     Groups run as concurrent jobs; inside a group the shared reduction is
-    cached for its tables' writes and released after them.
+    cached for its tables' writes and released after them. Product lines are
+    reduced to the offers first, which are far fewer: tables whose keys an offer
+    has are reductions of them.
     """
+    offers = OFFERS.reduce(lines).persist()
+
     def write_group(keys: tuple[str, str | tuple[str, ...]], specs: list[VaultTable]) -> None:
         grain, business_keys = keys
         attributes = tuple(dict.fromkeys(a for spec in specs for a in spec.attributes))
         combined = VaultTable("_group", grain, business_keys, attributes)
-        reduced = combined.reduce(combined.rows(messages, lines))
+        reduced = combined.reduce(combined.rows(messages, offers if set(business_keys) <= set(OFFERS.business_keys) else lines))
         shared = len(specs) > 1
         if shared:
             reduced = reduced.persist()
@@ -208,7 +215,10 @@ def write_reduced(messages: DataFrame, lines: DataFrame, root: str, batch_id: in
             if shared:
                 reduced.unpersist()
 
-    run_concurrently([lambda k=k, g=g: write_group(k, g) for k, g in reduction_groups().items()])
+    try:
+        run_concurrently([lambda k=k, g=g: write_group(k, g) for k, g in reduction_groups().items()])
+    finally:
+        offers.unpersist()
 
 
 class Vault:
