@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import random
 
-from quayside.plans.recommendations import numbered, product_recommendations
+import pytest
+
+from quayside.plans import recommendations
+from quayside.plans.recommendations import best_new_products, numbered, product_recommendations
+from quayside.session import fresh_area
 
 SCHEMA = "user_business_id string, product_business_id string, order_cnt long"
 
@@ -41,3 +45,45 @@ def test_customers_with_nearly_everything_and_no_counters(spark):
 def test_numbers_have_no_gaps(spark):
     keys = spark.range(5000).selectExpr("concat('k', id % 3000) AS key")
     assert sorted(r.number for r in numbered(keys, "key", "number").collect()) == list(range(3000))
+
+
+def _best_of_all(customers, products, count):
+    """Every product scored for every customer."""
+    rows = []
+    for user, taste, ordered in customers:
+        scores = sorted((-sum(a * b for a, b in zip(taste, features)), item) for item, features in products if item not in ordered)
+        rows += [(user, rank, item, -score) for rank, (score, item) in enumerate(scores[:count], 1)]
+    return rows
+
+
+def _compared_customers(monkeypatch):
+    """The number of customers compared with a block, for each time that blocks are searched."""
+    sizes, compared = [], recommendations._compared
+    monkeypatch.setattr(recommendations, "_compared", lambda asking, *rest: sizes.append(asking.count()) or compared(asking, *rest))
+    return sizes
+
+
+@pytest.mark.parametrize("kind", ["falling lengths", "equal lengths", "equal products", "one block"])
+def test_blocks_give_the_best_of_all_products(spark, monkeypatch, kind):
+    monkeypatch.setattr(recommendations, "BLOCK_PRODUCTS", 1000 if kind == "one block" else 16)
+    monkeypatch.setattr(recommendations, "PART_CUSTOMERS", 7)
+    draw = random.Random(3)
+    def vector(size):  # sixteenths, so that all sums are exact and many scores are equal
+        return [float(draw.choice((-1, 1)) * size) if kind == "equal lengths" else draw.randint(-16, 16) * size / 16 for _ in range(3)]
+    products = [(item, [0.5, -1.0, 0.25] if kind == "equal products" else vector(1 if kind == "equal lengths" else 2.0 ** -(item % 7))) for item in range(150)]
+    customers = [(user, vector(1), draw.sample(range(150), draw.choice((1, 5, 60)))) for user in range(40)]
+    customers += [(40, vector(1), list(range(150))), (41, vector(1), list(range(3, 150))), (42, [0.0] * 3, [0, 2])]
+    got = best_new_products(spark.createDataFrame(customers, "user int, features array<float>, ordered array<int>"),
+                            spark.createDataFrame(products, "item int, features array<float>"), 5, fresh_area(spark, "best"))
+    assert sorted(map(tuple, got.collect())) == _best_of_all(customers, products, 5)
+
+
+def test_customers_are_not_compared_with_products_that_cannot_be_among_their_best(spark, monkeypatch):
+    monkeypatch.setattr(recommendations, "BLOCK_PRODUCTS", 20)
+    sizes = _compared_customers(monkeypatch)
+    products = [(item, [1.0 if item < 18 else 0.01, 0.001 * item]) for item in range(400)]
+    customers = [(user, [1.0, 0.0], [user % 400]) for user in range(100)]
+    got = best_new_products(spark.createDataFrame(customers, "user int, features array<float>, ordered array<int>"),
+                            spark.createDataFrame(products, "item int, features array<float>"), 5, fresh_area(spark, "best"))
+    assert got.count() == 500
+    assert sizes[0] == 100 and sizes[1] < 100  # of 1,900 that the other 19 blocks would take
